@@ -69,7 +69,7 @@ def parse_date_text(c: str | Column) -> Column:
     y = F.regexp_extract(t, DATE_PATTERN, 1)
     m = F.lpad(F.regexp_extract(t, DATE_PATTERN, 2), 2, "0")
     d = F.lpad(F.regexp_extract(t, DATE_PATTERN, 3), 2, "0")
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def parse_bool_text(c: str | Column) -> Column:
@@ -81,7 +81,7 @@ def parse_bool_text(c: str | Column) -> Column:
 def parse_iso_date_arg(c: str | Column) -> Column:
     """Date from strict ``YYYY-MM-DD`` text naming a real day; else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def to_date_bound(value) -> _dt.date | None:

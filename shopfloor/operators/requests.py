@@ -144,8 +144,9 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
         part = base.groupBy(*_shape_keys(base, has_m, has_s), S.DATE).agg(F.sum("n").alias("n"))
         counts = part if counts is None else counts.unionByName(part)
     keys = ["has_m", "has_s", "km", "ks", S.DATE]
-    on = [filter_days[k].eqNullSafe(counts[k]) for k in keys]
-    per_day = filter_days.join(counts, on, "inner").select(filter_days["*"], counts["n"])
+    fd, ct = filter_days.alias("fd"), counts.alias("ct")
+    on = [F.col(f"fd.{k}").eqNullSafe(F.col(f"ct.{k}")) for k in keys]
+    per_day = fd.join(ct, on, "inner").select("fd.*", F.col("ct.n").alias("n"))
     w_days = Window.partitionBy("fkey").orderBy(F.col(S.DATE).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     needed = per_day.withColumn("before", F.sum("n").over(w_days) - F.col("n")).where(F.col("before") < limit) \
@@ -159,8 +160,10 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     w_group = Window.partitionBy("has_m", "has_s", "km", "ks", S.DATE).orderBy(*order)
     heads = heads.withColumn("pos", F.row_number().over(w_group)).where(F.col("pos") <= limit).drop("pos")
 
-    on = [needed[k].eqNullSafe(heads[k]) for k in keys]
-    candidates = needed.join(heads, on, "inner").select(needed["fkey"], *[heads[c] for c in S.ENRICHED_COLUMNS])
+    nd, hd = needed.alias("nd"), heads.alias("hd")
+    on = [F.col(f"nd.{k}").eqNullSafe(F.col(f"hd.{k}")) for k in keys]
+    candidates = nd.join(hd, on, "inner").select(F.col("nd.fkey").alias("fkey"),
+                                                 *[F.col(f"hd.{c}").alias(c) for c in S.ENRICHED_COLUMNS])
     w_final = Window.partitionBy("fkey").orderBy(*order)
     return (
         candidates.withColumn("rank", F.row_number().over(w_final).cast("int"))
