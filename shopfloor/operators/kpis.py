@@ -55,7 +55,8 @@ def kpi_by_operator(log: DataFrame) -> DataFrame:
     )
 
 
-def _trend_measures():
+def trend_measures():
+    """Daily production, mean defects and mean efficiency, as aggregate expressions."""
     return [
         F.sum(S.QUANTITY).cast("bigint").alias("Production_journaliere"),
         F.avg(S.DEFECTS).alias("Defauts_moyens"),
@@ -69,12 +70,12 @@ def daily_trend(log: DataFrame) -> DataFrame:
     Days without cycles are absent. The sort runs after aggregation, on one
     row per day.
     """
-    return log.groupBy(S.DATE).agg(*_trend_measures()).orderBy(F.col(S.DATE).asc_nulls_first())
+    return log.groupBy(S.DATE).agg(*trend_measures()).orderBy(F.col(S.DATE).asc_nulls_first())
 
 
 def daily_trend_by_machine(log: DataFrame) -> DataFrame:
     """Per (machine, day) pair present: production, mean defects, mean efficiency."""
-    return log.groupBy(S.MACHINE, S.DATE).agg(*_trend_measures())
+    return log.groupBy(S.MACHINE, S.DATE).agg(*trend_measures())
 
 
 def global_stats(log: DataFrame) -> DataFrame:
