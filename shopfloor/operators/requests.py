@@ -185,3 +185,97 @@ def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEAR
     answers = search_many(filters, log, limit)
     out = keyed.select("request_id", "fkey").join(answers, "fkey", "inner")
     return out.select("request_id", "rank", *S.ENRICHED_COLUMNS), rejected
+
+
+# Routes whose response is the same report for every request.
+REPORT_ROUTES = ["/kpi/machines", "/kpi/shifts", "/kpi/operators", "/kpi/trends", "/kpi/global",
+                 "/machines/", "/health/"]
+ALERTS_ROUTE = "/kpi/alerts"
+
+
+def _json_array(report: DataFrame, sort_first: str | None = None) -> DataFrame:
+    """A bounded report as one JSON array text (rows sorted by their first column)."""
+    cols = report.columns
+    rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in cols])))
+    return report.agg(F.to_json(rows, {"ignoreNullFields": "false"}).alias("body"),
+                      F.count(F.lit(1)).alias("items"))
+
+
+def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None = None) -> DataFrame:
+    """Recompute the response of every logged request, one row per request.
+
+    Columns: ``request_id``, ``endpoint``, ``status`` (200, 400 for invalid
+    search dates, 404 for unknown machines), ``items`` (elements in the
+    response) and ``body`` (the JSON response text). Reports that are the
+    same for every request of a route are computed once and joined to their
+    requests. The alert list grows with the log, so it is never folded into
+    one value: it is written once as JSON Lines to ``alerts_path`` and its
+    requests carry that path in ``body_path`` instead of a body.
+    """
+    from shopfloor.operators import kpis
+    from shopfloor.operators.alerts import alerts as alert_rows
+    from shopfloor.sources.json_export import to_json_lines
+
+    reports = {
+        "/kpi/machines": kpis.kpi_by_machine(log),
+        "/kpi/shifts": kpis.kpi_by_shift(log),
+        "/kpi/operators": kpis.kpi_by_operator(log),
+        "/kpi/trends": kpis.daily_trend(log),
+        "/machines/": kpis.list_machines(log),
+    }
+    bodies = None
+    for route, report in reports.items():
+        b = _json_array(report).select(F.lit(route).alias("endpoint"), "items", "body")
+        bodies = b if bodies is None else bodies.unionByName(b)
+    for route, obj in [("/kpi/global", kpis.global_stats(log)), ("/health/", kpis.record_count(log))]:
+        b = obj.select(F.lit(route).alias("endpoint"), F.lit(1).cast("bigint").alias("items"),
+                       F.to_json(F.struct(*obj.columns), {"ignoreNullFields": "false"}).alias("body"))
+        bodies = bodies.unionByName(b)
+    # Seven one-row bodies: a fixed-size table, safe to broadcast.
+    fixed = requests.join(F.broadcast(bodies), "endpoint", "inner").select(
+        "request_id", "endpoint", F.lit(200).alias("status"), "items", "body",
+        F.lit(None).cast("string").alias("body_path"))
+
+    alerts_req = requests.where(F.col("endpoint") == F.lit(ALERTS_ROUTE))
+    if alerts_path is not None:
+        alert_list = alert_rows(log)
+        to_json_lines(alert_list).write.mode("errorifexists").text(alerts_path)
+        n_alerts = log.sparkSession.read.text(alerts_path).count()
+    else:
+        n_alerts = None
+    alerts_out = alerts_req.select(
+        "request_id", "endpoint", F.lit(200).alias("status"), F.lit(n_alerts).cast("bigint").alias("items"),
+        F.lit(None).cast("string").alias("body"), F.lit(alerts_path).cast("string").alias("body_path"))
+
+    req = details_requests(requests)
+    summary = machine_details_all(log.where(F.col(S.MACHINE).isNotNull()))
+    det = req.join(summary, req["machine_id"] == summary[S.MACHINE], "left")
+    found = det[S.MACHINE].isNotNull()
+    detail_obj = F.to_json(F.struct(F.col("machine_id").alias("machine"),
+                                    *[summary[c] for c in summary.columns if c != S.MACHINE]),
+                           {"ignoreNullFields": "false"})
+    details_out = det.select(
+        "request_id", F.lit(DETAILS_ENDPOINT).alias("endpoint"),
+        F.when(found, 200).otherwise(404).alias("status"),
+        F.when(found, 1).otherwise(0).cast("bigint").alias("items"),
+        F.when(found, detail_obj).otherwise(F.lit('{"error":"machine not found"}')).alias("body"),
+        F.lit(None).cast("string").alias("body_path"))
+
+    answers, rejected = batch_search_requests(requests, log)
+    search_req = requests.where(F.col("endpoint") == F.lit(SEARCH_ENDPOINT)).select("request_id")
+    per_request = answers.groupBy("request_id").agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct("rank", *S.ENRICHED_COLUMNS))),
+                  {"ignoreNullFields": "false"}).alias("body"),
+        F.count(F.lit(1)).alias("items"))
+    search_out = (
+        search_req.join(per_request, "request_id", "left")
+        .join(rejected.withColumn("bad", F.lit(True)), "request_id", "left")
+        .select(
+            "request_id", F.lit(SEARCH_ENDPOINT).alias("endpoint"),
+            F.when(F.col("bad"), 400).otherwise(200).alias("status"),
+            F.when(F.col("bad"), 0).otherwise(F.coalesce(F.col("items"), F.lit(0))).cast("bigint").alias("items"),
+            F.when(F.col("bad"), F.to_json(F.struct(F.col("reason").alias("error"))))
+            .otherwise(F.coalesce(F.col("body"), F.lit("[]"))).alias("body"),
+            F.lit(None).cast("string").alias("body_path"))
+    )
+    return fixed.unionByName(alerts_out).unionByName(details_out).unionByName(search_out)

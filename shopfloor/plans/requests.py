@@ -25,3 +25,10 @@ def batch_search_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  read_enriched_log(spark, data_dir))
     rejected.write.mode("errorifexists").parquet(new_run_dir(spark, "rejected-search-requests"))
     return answers
+
+
+def replay_api_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recomputed response of every logged request, of every route."""
+    run = new_run_dir(spark, "replay")
+    return rq.replay_requests(read_table(spark, data_dir, API_REQUESTS), read_enriched_log(spark, data_dir),
+                              alerts_path=f"{run}/alerts")
