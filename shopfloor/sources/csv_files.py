@@ -30,6 +30,16 @@ CSV_OPTIONS = {
 
 RAW_TEXT_COLUMNS = S.LOG_COLUMNS + [S.COMMENT]
 
+# On read, only an unquoted empty field is NULL; a quoted empty field ("") is
+# empty text. Spark maps the reader's null marker to NULL, so it is set to a
+# character that cannot occur in delivered text.
+READ_NULL_MARKER = "\u0000"
+
+
+def csv_read_options() -> dict[str, str]:
+    """Reader options for delivered CSV: the shared dialect, all text, NULL only for empty fields."""
+    return {**CSV_OPTIONS, "inferSchema": "false", "nullValue": READ_NULL_MARKER}
+
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Read one delivery (a folder or file of CSV files sharing one header layout).
@@ -43,6 +53,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .option("inferSchema", "false")
         .option("enforceSchema", "false")
+        .option("nullValue", READ_NULL_MARKER)
         .csv(path)
     )
 

@@ -23,16 +23,16 @@ def open_line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     source = fs.stream_source_path(spark, path)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        from shopfloor.sources.csv_files import CSV_OPTIONS
-        reader = reader.options(**CSV_OPTIONS).option("inferSchema", "false")
+        from shopfloor.sources.csv_files import csv_read_options
+        reader = reader.options(**csv_read_options())
     schema = reader.load(source).schema
     missing = S.missing_columns(schema.fieldNames())
     if missing:
         raise S.MissingColumnsError(path, missing)
     stream = spark.readStream.format(fmt).schema(schema)
     if fmt == "csv":
-        from shopfloor.sources.csv_files import CSV_OPTIONS
-        stream = stream.options(**CSV_OPTIONS)
+        from shopfloor.sources.csv_files import csv_read_options
+        stream = stream.options(**csv_read_options())
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return stream.load(source)
