@@ -146,18 +146,25 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     keys = ["has_m", "has_s", "km", "ks", S.DATE]
     fd, ct = filter_days.alias("fd"), counts.alias("ct")
     on = [F.col(f"fd.{k}").eqNullSafe(F.col(f"ct.{k}")) for k in keys]
-    per_day = fd.join(ct, on, "inner").select("fd.*", F.col("ct.n").alias("n"))
+    # The exploded side grows with filters times days, which static estimates
+    # do not see; a shuffle join is planned and adaptive execution may still
+    # broadcast a side once its real size is known.
+    per_day = fd.join(ct.hint("shuffle_hash"), on, "inner").select("fd.*", F.col("ct.n").alias("n"))
     w_days = Window.partitionBy("fkey").orderBy(F.col(S.DATE).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     needed = per_day.withColumn("before", F.sum("n").over(w_days) - F.col("n")).where(F.col("before") < limit) \
         .drop("n", "before")
 
-    # Step 2: the head of every (shape key, day) group, limited inside each task first.
+    # Step 2: the head of every needed (shape key, day) group. The log is first
+    # cut to the groups some filter needs, then limited inside each task.
+    groups = needed.select(*keys).distinct()
     heads = None
     for has_m, has_s in shapes:
         part = log.select(*_shape_keys(log, has_m, has_s), *S.ENRICHED_COLUMNS)
         heads = part if heads is None else heads.unionByName(part)
-    w_group = Window.partitionBy("has_m", "has_s", "km", "ks", S.DATE).orderBy(*order)
+    hs, gs = heads.alias("hs"), groups.alias("gs")
+    heads = hs.join(gs, [F.col(f"hs.{k}").eqNullSafe(F.col(f"gs.{k}")) for k in keys], "left_semi")
+    w_group = Window.partitionBy(*keys).orderBy(*order)
     heads = heads.withColumn("pos", F.row_number().over(w_group)).where(F.col("pos") <= limit).drop("pos")
 
     nd, hd = needed.alias("nd"), heads.alias("hd")

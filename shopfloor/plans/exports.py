@@ -14,7 +14,7 @@ from shopfloor.sources import versions
 from shopfloor.sources.csv_files import read_back_production_csv, write_production_csv
 from shopfloor.sources.json_export import read_json_lines, write_json_lines
 from shopfloor.sources.log_store import load_or_generate, read_log_table, write_log_partitioned
-from shopfloor.sources.tables import PRODUCTION_LOG, read_enriched_log, read_log, table_path
+from shopfloor.sources.tables import PRODUCTION_LOG, read_enriched_log, read_log, spread, table_path
 from shopfloor.sources.workspace import new_run_dir
 
 # Dashboard report folders and the report each holds.
@@ -32,7 +32,7 @@ DASHBOARD_REPORTS = {
 
 def write_production_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as headered CSV to a new folder and return it read back and typed."""
-    path = write_production_csv(read_log(spark, data_dir), new_run_dir(spark, "production-csv"))
+    path = write_production_csv(spread(read_log(spark, data_dir)), new_run_dir(spark, "production-csv"))
     return read_back_production_csv(spark, path)
 
 

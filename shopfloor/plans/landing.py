@@ -10,7 +10,7 @@ from shopfloor import operators as op
 from shopfloor import schema as S
 from shopfloor.sources import versions
 from shopfloor.sources.log_store import ENRICHED_SCHEMA, read_partitioned, write_partitioned
-from shopfloor.sources.tables import PRODUCTION_LOG, PRODUCTION_RAW, SHIFT_SHEETS, read_table
+from shopfloor.sources.tables import PRODUCTION_LOG, PRODUCTION_RAW, SHIFT_SHEETS, read_table, spread
 from shopfloor.sources.workspace import new_run_dir
 
 INGESTED_SCHEMA = T.StructType(
@@ -29,7 +29,7 @@ REJECT_SCHEMA = T.StructType(
 
 def normalize_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines with their ten log columns typed; bad values become NULL."""
-    return op.normalize_types(read_table(spark, data_dir, PRODUCTION_RAW))
+    return op.normalize_types(spread(read_table(spark, data_dir, PRODUCTION_RAW)))
 
 
 def write_rejects(rejects: DataFrame, path: str) -> str:
@@ -40,7 +40,7 @@ def write_rejects(rejects: DataFrame, path: str) -> str:
 
 def normalize_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine report of delivered fields that fail to parse, written to a quarantine table."""
-    path = write_rejects(op.normalize_rejects(read_table(spark, data_dir, PRODUCTION_RAW)),
+    path = write_rejects(op.normalize_rejects(spread(read_table(spark, data_dir, PRODUCTION_RAW))),
                          new_run_dir(spark, "quarantine"))
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
@@ -87,7 +87,7 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 def ingest_production_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-load the delivered lines of a data folder; returns the written table read back."""
     run = new_run_dir(spark, "ingest")
-    t_path, _ = ingest_lines(read_table(spark, data_dir, PRODUCTION_RAW), f"{run}/log", f"{run}/quarantine")
+    t_path, _ = ingest_lines(spread(read_table(spark, data_dir, PRODUCTION_RAW)), f"{run}/log", f"{run}/quarantine")
     return read_ingested(spark, t_path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import requests as rq
-from shopfloor.sources.tables import API_REQUESTS, read_enriched_log, read_log, read_table
+from shopfloor.sources.tables import API_REQUESTS, read_enriched_log, read_log, read_table, spread
 from shopfloor.sources.workspace import new_run_dir
 
 
@@ -22,7 +22,7 @@ def batch_machine_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_search_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to every logged search; requests with invalid dates go to a quarantine table."""
     answers, rejected = rq.batch_search_requests(read_table(spark, data_dir, API_REQUESTS),
-                                                 read_enriched_log(spark, data_dir))
+                                                 spread(read_enriched_log(spark, data_dir)))
     rejected.write.mode("errorifexists").parquet(new_run_dir(spark, "rejected-search-requests"))
     return answers
 
@@ -30,5 +30,5 @@ def batch_search_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_api_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recomputed response of every logged request, of every route."""
     run = new_run_dir(spark, "replay")
-    return rq.replay_requests(read_table(spark, data_dir, API_REQUESTS), read_enriched_log(spark, data_dir),
+    return rq.replay_requests(read_table(spark, data_dir, API_REQUESTS), spread(read_enriched_log(spark, data_dir)),
                               alerts_path=f"{run}/alerts")

@@ -14,6 +14,18 @@ SHIFT_SHEETS = "shift_sheets"
 ALERT_THRESHOLDS = "alert_thresholds"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over every core before heavy per-row work.
+
+    A large table already scans as many partitions as the cluster has cores
+    and is returned unchanged (no shuffle). A table stored as a few big row
+    groups scans as a few splits, which would leave most cores idle during
+    parsing or writing; it is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -35,7 +35,13 @@ def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoints: str
     fields. Late lines are written like any other.
     """
     S.require_log_columns(lines, "arriving lines")
-    log_q = append_files(typed_lines(lines), table, f"{checkpoints}/log", partition_by=S.DATE, trigger=trigger)
+    # Cluster each micro-batch by day (plus a small salt for a hot day) so a
+    # batch writes a bounded number of files per day.
+    typed = typed_lines(lines)
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(S.SOURCE_FILE, S.LINE_NO), F.lit(4))
+    clustered = typed.repartition(n, F.col(S.DATE), salt)
+    log_q = append_files(clustered, table, f"{checkpoints}/log", partition_by=S.DATE, trigger=trigger)
     rej_q = append_files(op.normalize_rejects(lines), quarantine, f"{checkpoints}/quarantine", trigger=trigger)
     return [log_q, rej_q]
 
