@@ -83,7 +83,7 @@ def parse_search_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def _shape_keys(df: DataFrame, has_m, has_s) -> list:
+def _shape_keys(has_m: bool, has_s: bool) -> list:
     """Grouping keys of a filter shape: the machine and shift only when the shape filters on them."""
     return [
         F.lit(has_m).alias("has_m"),
@@ -93,7 +93,6 @@ def _shape_keys(df: DataFrame, has_m, has_s) -> list:
     ]
 
 
-SHAPES = [(True, True), (True, False), (False, True), (False, False)]
 
 
 def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
@@ -141,7 +140,7 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     base = log.groupBy(S.MACHINE, S.SHIFT, S.DATE).agg(F.count(F.lit(1)).alias("n"))
     counts = None
     for has_m, has_s in shapes:
-        part = base.groupBy(*_shape_keys(base, has_m, has_s), S.DATE).agg(F.sum("n").alias("n"))
+        part = base.groupBy(*_shape_keys(has_m, has_s), S.DATE).agg(F.sum("n").alias("n"))
         counts = part if counts is None else counts.unionByName(part)
     keys = ["has_m", "has_s", "km", "ks", S.DATE]
     fd, ct = filter_days.alias("fd"), counts.alias("ct")
@@ -160,7 +159,7 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     groups = needed.select(*keys).distinct()
     heads = None
     for has_m, has_s in shapes:
-        part = log.select(*_shape_keys(log, has_m, has_s), *S.ENRICHED_COLUMNS)
+        part = log.select(*_shape_keys(has_m, has_s), *S.ENRICHED_COLUMNS)
         heads = part if heads is None else heads.unionByName(part)
     hs, gs = heads.alias("hs"), groups.alias("gs")
     heads = hs.join(gs, [F.col(f"hs.{k}").eqNullSafe(F.col(f"gs.{k}")) for k in keys], "left_semi")
@@ -194,13 +193,10 @@ def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEAR
     return out.select("request_id", "rank", *S.ENRICHED_COLUMNS), rejected
 
 
-# Routes whose response is the same report for every request.
-REPORT_ROUTES = ["/kpi/machines", "/kpi/shifts", "/kpi/operators", "/kpi/trends", "/kpi/global",
-                 "/machines/", "/health/"]
 ALERTS_ROUTE = "/kpi/alerts"
 
 
-def _json_array(report: DataFrame, sort_first: str | None = None) -> DataFrame:
+def _json_array(report: DataFrame) -> DataFrame:
     """A bounded report as one JSON array text (rows sorted by their first column)."""
     cols = report.columns
     rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in cols])))
@@ -219,22 +215,21 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
     one value: it is written once as JSON Lines to ``alerts_path`` and its
     requests carry that path in ``body_path`` instead of a body.
     """
-    from shopfloor.operators import kpis
     from shopfloor.operators.alerts import alerts as alert_rows
+    from shopfloor.operators.dashboard import dashboard_aggregates, reports_from_aggregates
     from shopfloor.sources.json_export import to_json_lines
 
-    reports = {
-        "/kpi/machines": kpis.kpi_by_machine(log),
-        "/kpi/shifts": kpis.kpi_by_shift(log),
-        "/kpi/operators": kpis.kpi_by_operator(log),
-        "/kpi/trends": kpis.daily_trend(log),
-        "/machines/": kpis.list_machines(log),
-    }
+    # Every fixed report comes from one grouping-sets pass over the log.
+    reports = reports_from_aggregates(dashboard_aggregates(log))
+    lists = {"/kpi/machines": "kpi_machines", "/kpi/shifts": "kpi_shifts", "/kpi/operators": "kpi_operators",
+             "/kpi/trends": "kpi_trends", "/machines/": "machines"}
+    objects = {"/kpi/global": "kpi_global", "/health/": "health"}
     bodies = None
-    for route, report in reports.items():
-        b = _json_array(report).select(F.lit(route).alias("endpoint"), "items", "body")
+    for route, name in lists.items():
+        b = _json_array(reports[name]).select(F.lit(route).alias("endpoint"), "items", "body")
         bodies = b if bodies is None else bodies.unionByName(b)
-    for route, obj in [("/kpi/global", kpis.global_stats(log)), ("/health/", kpis.record_count(log))]:
+    for route, name in objects.items():
+        obj = reports[name]
         b = obj.select(F.lit(route).alias("endpoint"), F.lit(1).cast("bigint").alias("items"),
                        F.to_json(F.struct(*obj.columns), {"ignoreNullFields": "false"}).alias("body"))
         bodies = bodies.unionByName(b)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor import operators as op
+from shopfloor.operators.dashboard import dashboard_aggregates, reports_from_aggregates
 from shopfloor.sources import versions
 from shopfloor.sources.csv_files import read_back_production_csv, write_production_csv
 from shopfloor.sources.json_export import read_json_lines, write_json_lines
@@ -17,17 +18,9 @@ from shopfloor.sources.log_store import load_or_generate, read_log_table, write_
 from shopfloor.sources.tables import PRODUCTION_LOG, read_enriched_log, read_log, spread, table_path
 from shopfloor.sources.workspace import new_run_dir
 
-# Dashboard report folders and the report each holds.
-DASHBOARD_REPORTS = {
-    "kpi_machines": op.kpi_by_machine,
-    "kpi_shifts": op.kpi_by_shift,
-    "kpi_operators": op.kpi_by_operator,
-    "kpi_trends": op.daily_trend,
-    "kpi_alerts": op.alerts,
-    "kpi_global": op.global_stats,
-    "machines": op.list_machines,
-    "health": op.record_count,
-}
+# Dashboard report folders, in publication order.
+DASHBOARD_REPORTS = ["kpi_machines", "kpi_shifts", "kpi_operators", "kpi_trends", "kpi_alerts", "kpi_global",
+                     "machines", "health"]
 
 
 def write_production_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,21 +50,25 @@ def load_or_generate_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dashboard(log: DataFrame, base: str) -> tuple[str, DataFrame]:
     """Write every dashboard report as JSON Lines into one new version under ``base``.
 
-    All reports derive from the same ``log`` DataFrame, whose input files
-    were listed once when it was created, so they describe one snapshot. The
-    version is published only after every report is written: readers keep
-    the previous reports until the whole refresh succeeds. Returns the
-    version path and one row per report with the number of rows written.
+    The log is read twice in all: once for a grouping-sets aggregate that
+    holds every grouped report (stored in the version as ``_aggregates``,
+    which also cuts the lineage) and once for the alert list. Both passes
+    use the same ``log`` DataFrame, whose input files were listed once when
+    it was created, so all reports describe one snapshot. The version is
+    published only after every report is written: readers keep the previous
+    reports until the whole refresh succeeds. Returns the version path and
+    one row per report with the number of rows written.
     """
     spark = log.sparkSession
     path = versions.new_version(base)
-    written = []
-    for name, report in DASHBOARD_REPORTS.items():
-        write_json_lines(report(log), f"{path}/{name}")
-        written.append(name)
-    versions.publish(spark, path, "\n".join(written))
+    dashboard_aggregates(log).write.mode("errorifexists").parquet(f"{path}/_aggregates")
+    reports = reports_from_aggregates(spark.read.parquet(f"{path}/_aggregates"))
+    reports["kpi_alerts"] = op.alerts(log)
+    for name in DASHBOARD_REPORTS:
+        write_json_lines(reports[name], f"{path}/{name}")
+    versions.publish(spark, path, "\n".join(DASHBOARD_REPORTS))
     counts = None
-    for name in written:
+    for name in DASHBOARD_REPORTS:
         c = read_json_lines(spark, f"{path}/{name}").agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("report"), "rows")
         counts = c if counts is None else counts.unionByName(c)

@@ -47,6 +47,3 @@ def enriched_lines(lines: DataFrame) -> DataFrame:
     """Typed and enriched arriving lines without lineage, as the log reports expect."""
     return typed_lines(lines).select(*S.ENRICHED_COLUMNS)
 
-
-def line_count(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.count(F.lit(1)).alias("n"))
