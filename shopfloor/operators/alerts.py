@@ -88,46 +88,38 @@ def alerts_by_profile(log: DataFrame, profiles: DataFrame) -> DataFrame:
 def alert_counts_by_profile(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per profile: alerting cycles and all cycles, also for profiles where nothing alerts.
 
-    With a handful of profiles, every count comes from one pass over the log
-    (one conditional count per profile) and the result is joined back to the
-    profile table. Larger profile tables use a join then a grouped count.
+    With up to ``MAX_INLINE_PROFILES`` profiles (read on the driver, after a
+    size check), every count comes from one pass over the log with one
+    conditional count per profile, and no row is paired with a profile.
+    Larger profile tables count the rows of ``alerts_by_profile`` instead.
     """
     profiles = profiles.select(*PROFILE_COLUMNS)
-    rows = profiles.select("profile_id", "max_defect_rate", "max_downtime", "min_efficiency").collect() \
-        if profiles.count() <= MAX_INLINE_PROFILES else None
-    if rows is not None:
-        counts = [
-            F.count_if(alert_flag(r["max_defect_rate"], r["max_downtime"], r["min_efficiency"]))
-            .cast("bigint").alias(f"p{i}")
-            for i, r in enumerate(rows)
-        ]
-        totals = log.agg(F.count(F.lit(1)).alias("cycles"), *counts)
-        ids = F.array(*[
-            F.struct(F.lit(r["profile_id"]).cast("int").alias("profile_id"), F.col(f"p{i}").alias("alert_cycles"))
-            for i, r in enumerate(rows)
-        ]) if rows else F.array().cast("array<struct<profile_id:int,alert_cycles:bigint>>")
-        per_profile = totals.select("cycles", F.inline(ids))
+    if profiles.count() <= MAX_INLINE_PROFILES:
+        counts = _inline_profile_counts(log, profiles.collect())
+        cycles = F.col("cycles")
     else:
-        cycles = log.count()
-        per_profile = (
-            alerts_by_profile(log, profiles).groupBy("profile_id")
-            .agg(F.count(F.lit(1)).alias("alert_cycles"))
-            .withColumn("cycles", F.lit(cycles).cast("bigint"))
-        )
+        counts = alerts_by_profile(log, profiles).groupBy("profile_id").agg(F.count(F.lit(1)).alias("alert_cycles"))
+        cycles = F.lit(log.agg(F.count(F.lit(1)).alias("n")).first()["n"])
     return (
-        profiles.join(per_profile, "profile_id", "left")
-        .select(
-            F.col("profile_id").cast("int").alias("profile_id"),
-            "profile_name",
-            F.coalesce(F.col("alert_cycles"), F.lit(0)).cast("bigint").alias("alert_cycles"),
-            F.col("cycles").cast("bigint").alias("cycles"),
-        )
-    ) if rows is not None else (
-        profiles.join(per_profile.drop("cycles"), "profile_id", "left")
+        profiles.join(counts, "profile_id", "left")
         .select(
             F.col("profile_id").cast("int").alias("profile_id"),
             "profile_name",
             F.coalesce(F.col("alert_cycles"), F.lit(0)).cast("bigint").alias("alert_cycles"),
-            F.lit(cycles).cast("bigint").alias("cycles"),
+            cycles.cast("bigint").alias("cycles"),
         )
     )
+
+
+def _inline_profile_counts(log: DataFrame, rows: list) -> DataFrame:
+    """``profile_id``, ``alert_cycles``, ``cycles`` for a few profiles, from one aggregate of the log."""
+    counts = [
+        F.count_if(alert_flag(r["max_defect_rate"], r["max_downtime"], r["min_efficiency"])).cast("bigint").alias(f"p{i}")
+        for i, r in enumerate(rows)
+    ]
+    totals = log.agg(F.count(F.lit(1)).alias("cycles"), *counts)
+    pairs = F.array(*[
+        F.struct(F.lit(r["profile_id"]).cast("int").alias("profile_id"), F.col(f"p{i}").alias("alert_cycles"))
+        for i, r in enumerate(rows)
+    ]) if rows else F.array().cast("array<struct<profile_id:int,alert_cycles:bigint>>")
+    return totals.select("cycles", F.inline(pairs))

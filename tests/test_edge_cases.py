@@ -105,6 +105,38 @@ def test_alerts_by_profile(spark, edge_log):
     assert {r["profile_id"]: r["count"] for r in pairs} == {1: 5, 3: 8}
 
 
+def test_alert_counts_with_many_profiles(spark, edge_log, monkeypatch):
+    import importlib
+
+    alerts_module = importlib.import_module("shopfloor.operators.alerts")
+
+    monkeypatch.setattr(alerts_module, "MAX_INLINE_PROFILES", 1)
+    profiles = spark.createDataFrame(
+        [(1, "defaut", 5.0, 60, 80.0), (2, "none", 1000.0, 100000, -1e9)],
+        "profile_id int, profile_name string, max_defect_rate double, max_downtime int, min_efficiency double")
+    got = {r["profile_id"]: (r["alert_cycles"], r["cycles"])
+           for r in alerts_module.alert_counts_by_profile(op.enrich(edge_log), profiles).collect()}
+    assert got == {1: (5, 8), 2: (0, 8)}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_dirty_values_under_both_ansi_modes(spark, edge_log, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        log = op.enrich(edge_log)
+        assert rounded([tuple(r) for r in op.global_stats(log).collect()]) == [(6100, 182, 77.708333, 4, 3, 8)]
+        assert op.alerts(log).count() == 5
+        raw = spark.createDataFrame([("abc", "12.7", "3000000000", "x", "2025-02-30")],
+                                    "a string, b string, c string, d string, e string")
+        from shopfloor.functions.parsing import parse_date_text, parse_double_text, parse_int_text
+        got = raw.select(parse_int_text("a"), parse_int_text("b"), parse_int_text("c"),
+                         parse_double_text("d"), parse_date_text("e")).collect()[0]
+        assert tuple(got) == (None, 12, None, None, None)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_search_semantics(edge_log):
     log = op.enrich(edge_log)
     assert op.search(log, machine="").count() == 8
