@@ -9,11 +9,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL text of ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     """Names of every report with a SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
 
 from __future__ import annotations
 
