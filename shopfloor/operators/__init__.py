@@ -22,6 +22,7 @@ from shopfloor.operators.kpis import (
     global_stats,
     kpi_by_machine,
     kpi_by_machine_for_period,
+    kpi_by_machine_shift,
     kpi_by_operator,
     kpi_by_operator_for_period,
     kpi_by_shift,
@@ -53,6 +54,7 @@ __all__ = [
     "global_stats",
     "kpi_by_machine",
     "kpi_by_machine_for_period",
+    "kpi_by_machine_shift",
     "kpi_by_operator",
     "kpi_by_operator_for_period",
     "kpi_by_shift",

@@ -189,3 +189,18 @@ def daily_trend_for_period(log: DataFrame, date_from=None, date_to=None) -> Data
 def period_global_stats(log: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Plant-wide totals over an inclusive date range (NULL dates excluded)."""
     return global_stats(filter_date_range(log, date_from, date_to))
+
+
+def kpi_by_machine_shift(log: DataFrame) -> DataFrame:
+    """Per (machine, shift) pair present: production, mean defects, downtime, defect rate, efficiency, cycles.
+
+    Compares a machine's shifts across the whole plant in one report.
+    """
+    return log.groupBy(S.MACHINE, S.SHIFT).agg(
+        _production_total(),
+        F.avg(S.DEFECTS).alias("Defauts_moyens"),
+        F.avg(S.DOWNTIME).alias("Temps_arret_moyen"),
+        F.avg(S.DEFECT_RATE).alias("Taux_defaut_moyen"),
+        F.avg(S.EFFICIENCY).alias("Efficacite_moyenne"),
+        F.count(F.lit(1)).alias("cycles"),
+    )

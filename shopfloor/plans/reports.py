@@ -175,3 +175,17 @@ def period_global_stats_job(spark: SparkSession, data_dir: str,
                             date_from: str | _dt.date = "2025-07-01", date_to: str | _dt.date = "2025-09-30") -> DataFrame:
     """Plant-wide totals of one quarter."""
     return op.period_global_stats(read_enriched_log(spark, data_dir), date_from, date_to)
+
+
+def kpi_by_machine_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs of every (machine, shift) pair."""
+    return op.kpi_by_machine_shift(read_enriched_log(spark, data_dir))
+
+
+def sheet_kpi_by_machine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine KPIs over the hand-kept shift sheets, mapped onto the log schema."""
+    from shopfloor.operators.enrich import enrich
+    from shopfloor.operators.sheets import sheets_as_log
+    from shopfloor.sources.tables import SHIFT_SHEETS
+
+    return op.kpi_by_machine(enrich(sheets_as_log(read_table(spark, data_dir, SHIFT_SHEETS))))
