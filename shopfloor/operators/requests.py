@@ -136,12 +136,16 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     filter_days = f.select("fkey", "has_m", "has_s", F.col("m").alias("km"), F.col("s").alias("ks"),
                            F.explode(days).alias(S.DATE))
 
-    # Step 1: rows per (shape key, day), from one partial aggregate of the log.
-    base = log.groupBy(S.MACHINE, S.SHIFT, S.DATE).agg(F.count(F.lit(1)).alias("n"))
-    counts = None
-    for has_m, has_s in shapes:
-        part = base.groupBy(*_shape_keys(has_m, has_s), S.DATE).agg(F.sum("n").alias("n"))
-        counts = part if counts is None else counts.unionByName(part)
+    # Step 1: rows per (shape key, day), every shape from one grouping-sets aggregate.
+    sets = [[c for c, keep in ((S.MACHINE, has_m), (S.SHIFT, has_s)) if keep] + [S.DATE] for has_m, has_s in shapes]
+    # grouping_id() bits over (machine, shift, date): 4 when machine is rolled up, 2 for shift.
+    counts = log.groupingSets(sets, S.MACHINE, S.SHIFT, S.DATE) \
+        .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")) \
+        .select(
+            (F.col("gid").bitwiseAND(F.lit(4)) == 0).alias("has_m"),
+            (F.col("gid").bitwiseAND(F.lit(2)) == 0).alias("has_s"),
+            F.col(S.MACHINE).alias("km"), F.col(S.SHIFT).alias("ks"), S.DATE, "n",
+        )
     keys = ["has_m", "has_s", "km", "ks", S.DATE]
     fd, ct = filter_days.alias("fd"), counts.alias("ct")
     on = [F.col(f"fd.{k}").eqNullSafe(F.col(f"ct.{k}")) for k in keys]
@@ -157,10 +161,9 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     # Step 2: the head of every needed (shape key, day) group. The log is first
     # cut to the groups some filter needs, then limited inside each task.
     groups = needed.select(*keys).distinct()
-    heads = None
-    for has_m, has_s in shapes:
-        part = log.select(*_shape_keys(has_m, has_s), *S.ENRICHED_COLUMNS)
-        heads = part if heads is None else heads.unionByName(part)
+    # One scan: each row is emitted once per shape in use, keyed for that shape.
+    shape_keys = F.array(*[F.struct(*_shape_keys(has_m, has_s)) for has_m, has_s in shapes])
+    heads = log.select(F.inline(shape_keys), *S.ENRICHED_COLUMNS)
     hs, gs = heads.alias("hs"), groups.alias("gs")
     heads = hs.join(gs, [F.col(f"hs.{k}").eqNullSafe(F.col(f"gs.{k}")) for k in keys], "left_semi")
     w_group = Window.partitionBy(*keys).orderBy(*order)
