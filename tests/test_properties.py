@@ -25,7 +25,7 @@ ARG_DATES = [None, "", "2025-01-02", "2025-01-03", "2025-01-05", "junk", "2025-1
 request = st.tuples(st.sampled_from(MACHINES + [""]), st.sampled_from(SHIFTS + [""]),
                     st.sampled_from(ARG_DATES), st.sampled_from(ARG_DATES))
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 @SETTINGS
