@@ -9,6 +9,7 @@ extra spellings (``1d``, ``Infinity``, hex) are refused on purpose.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,8 +99,6 @@ def to_date_bound(value) -> _dt.date | None:
     if isinstance(value, _dt.date):
         return value
     if isinstance(value, str):
-        import re
-
         if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
             try:
                 return _dt.date.fromisoformat(value)

@@ -28,8 +28,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-RAW_TEXT_COLUMNS = S.LOG_COLUMNS + [S.COMMENT]
-
 # On read, only an unquoted empty field is NULL; a quoted empty field ("") is
 # empty text. Spark maps the reader's null marker to NULL, so it is set to a
 # character that cannot occur in delivered text.
