@@ -150,12 +150,13 @@ def record_count(log: DataFrame) -> DataFrame:
 def machine_exists(log: DataFrame, machines: list[str]) -> DataFrame:
     """For each requested machine id, whether some row has exactly that machine.
 
-    The ids form a small driver-side table (its size is the argument list).
+    The ids form a small literal table (its size is the argument list).
     The log is filtered with ``isin`` (pushed into the scan) and reduced to
     its distinct matching ids before the lookup, so one scan answers every id.
     """
     spark = log.sparkSession
-    wanted = spark.createDataFrame([(m,) for m in machines], f"{S.MACHINE} string")
+    ids_array = F.array(*[F.lit(m).cast("string") for m in machines]) if machines else F.array().cast("array<string>")
+    wanted = spark.range(1).select(F.explode(ids_array).alias(S.MACHINE))
     ids = [m for m in machines if m is not None]
     present = (
         log.where(F.col(S.MACHINE).isin(ids)).select(S.MACHINE).distinct().withColumn("found", F.lit(True))
