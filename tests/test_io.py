@@ -131,3 +131,17 @@ def test_generator_is_independent_of_partitioning(spark):
     assert stats[0] >= dt.date(2024, 1, 1) and stats[1] <= dt.date(2024, 1, 31)
     assert 800 <= stats[2] and stats[3] <= 1200 and stats[4] == 6
     assert stats[5] >= 18.0 and stats[6] <= 80.0
+
+
+def test_kpi_json_job_parses_back_to_the_report(spark, data_root):
+    from compare import same_rows
+
+    from shopfloor.plans.exports import export_kpi_json_job
+    from shopfloor.sources.tables import read_enriched_log
+
+    d = os.path.join(data_root, "odd")
+    lines = [json.loads(r["json"]) for r in export_kpi_json_job(spark, d).collect()]
+    report = op.kpi_by_machine(read_enriched_log(spark, d))
+    assert all(list(obj) == report.columns for obj in lines)
+    ok, msg = same_rows([tuple(obj.values()) for obj in lines], [tuple(r) for r in report.collect()])
+    assert ok, msg
