@@ -145,3 +145,12 @@ def test_kpi_json_job_parses_back_to_the_report(spark, data_root):
     assert all(list(obj) == report.columns for obj in lines)
     ok, msg = same_rows([tuple(obj.values()) for obj in lines], [tuple(r) for r in report.collect()])
     assert ok, msg
+
+
+def test_load_or_generate_csv_store(spark, scratch):
+    path = os.path.join(scratch, "log-csv")
+    gen = load_or_generate(spark, path, fmt="csv", rows=50, seed=3, end_date="2024-02-29")
+    again = load_or_generate(spark, path, fmt="csv", rows=7, seed=9)
+    assert gen.count() == 50 and rows(again) == rows(gen)
+    expected = op.enrich(generate_production(spark, rows=50, seed=3, end_date="2024-02-29"))
+    assert rows(gen) == rows(expected)
