@@ -2,15 +2,8 @@
 
 from __future__ import annotations
 
-from shopfloor.plans import exports, incremental, landing, reports, requests
-from shopfloor.streaming import jobs as streaming
-
-MODULES = [reports, requests, landing, exports, incremental, streaming]
+from shopfloor.plans.catalog import jobs
 
 
 def job_for(name: str):
-    for module in MODULES:
-        fn = getattr(module, f"{name}_job", None)
-        if fn is not None:
-            return fn
-    raise KeyError(name)
+    return jobs()[name]
