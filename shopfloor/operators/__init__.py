@@ -19,6 +19,7 @@ from shopfloor.operators.kpis import (
     daily_trend,
     daily_trend_by_machine,
     daily_trend_for_period,
+    downtime_by_machine_week,
     global_stats,
     kpi_by_machine,
     kpi_by_machine_for_period,
@@ -47,6 +48,7 @@ __all__ = [
     "daily_trend",
     "daily_trend_by_machine",
     "daily_trend_for_period",
+    "downtime_by_machine_week",
     "enrich",
     "filter_date_range",
     "filter_machine",

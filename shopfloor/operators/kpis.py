@@ -205,3 +205,19 @@ def kpi_by_machine_shift(log: DataFrame) -> DataFrame:
         F.avg(S.EFFICIENCY).alias("Efficacite_moyenne"),
         F.count(F.lit(1)).alias("cycles"),
     )
+
+
+def downtime_by_machine_week(log: DataFrame) -> DataFrame:
+    """Per machine and week (weeks start on Monday): cycles, total and mean downtime, share of cycles with downtime.
+
+    For maintenance planning. Cycles without a date form their own NULL
+    week; cycles with unknown downtime count as cycles but not in the
+    downtime figures.
+    """
+    week = F.date_trunc("week", F.col(S.DATE)).cast("date").alias("week")
+    return log.groupBy(S.MACHINE, week).agg(
+        F.count(F.lit(1)).alias("cycles"),
+        F.sum(S.DOWNTIME).cast("bigint").alias("downtime_total"),
+        F.avg(S.DOWNTIME).alias("downtime_mean"),
+        (F.count_if(F.col(S.DOWNTIME) > 0) / F.count(F.lit(1))).alias("share_with_downtime"),
+    )

@@ -189,3 +189,8 @@ def sheet_kpi_by_machine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopfloor.sources.tables import SHIFT_SHEETS
 
     return op.kpi_by_machine(enrich(sheets_as_log(read_table(spark, data_dir, SHIFT_SHEETS))))
+
+
+def downtime_by_machine_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly downtime figures of every machine."""
+    return op.downtime_by_machine_week(read_log(spark, data_dir))

@@ -73,6 +73,20 @@ def start_kpi_by_machine(lines: DataFrame, base: str, checkpoint: str, trigger:
     return snapshot_each_epoch(op.kpi_by_machine(enriched_lines(lines)), base, checkpoint, trigger=trigger)
 
 
+def _alert_share(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("alert_share", F.col("alert_cycles").cast("double") / F.col("cycles").cast("double"))
+
+
+def start_alert_counts_by_machine(lines: DataFrame, base: str, checkpoint: str,
+                                  trigger: dict | None = None, **thresholds) -> StreamingQuery:
+    """Maintain per-machine cycle and alert counts under ``base`` as lines arrive (one state row per machine)."""
+    counts = enriched_lines(lines).groupBy(S.MACHINE).agg(
+        F.count(F.lit(1)).alias("cycles"),
+        F.count_if(F.coalesce(alert_condition(**thresholds), F.lit(False))).cast("bigint").alias("alert_cycles"),
+    )
+    return snapshot_each_epoch(counts, base, checkpoint, finish=_alert_share, trigger=trigger)
+
+
 def _global_from_pairs(pairs: DataFrame) -> DataFrame:
     """Plant-wide totals from the per (machine, operator) running partials."""
     return pairs.agg(
@@ -151,6 +165,13 @@ def stream_kpi_by_machine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{run}/kpi")
 
 
+def stream_alert_counts_by_machine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain per-machine alert counts from the delivered lines; return their final state."""
+    run = new_run_dir(spark, "stream-alert-counts")
+    _run([start_alert_counts_by_machine(_raw_lines(spark, data_dir), f"{run}/counts", f"{run}/checkpoint")])
+    return read_snapshot(spark, f"{run}/counts")
+
+
 def stream_global_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain plant-wide totals from the delivered lines; return their final state."""
     run = new_run_dir(spark, "stream-global")

@@ -96,6 +96,7 @@ def test_alert_counts(edge_log):
 
 def test_alerts_by_profile(spark, edge_log):
     log = op.enrich(edge_log)
+    # Threshold profiles made up for the test.
     profiles = spark.createDataFrame(
         [(1, "defaut", 5.0, 60, 80.0), (2, "none", 1000.0, 100000, -1e9), (3, "strict", 0.5, 0, 101.0)],
         "profile_id int, profile_name string, max_defect_rate double, max_downtime int, min_efficiency double")
@@ -159,6 +160,7 @@ def test_repeats_keep_consecutive_ranks(edge_log):
 
 
 def test_filters_compare_exactly(spark):
+    # Key spellings made up for the test.
     rows = [("A001",), ("a001",), ("A001 ",), (" A001",), (None,)]
     log = spark.createDataFrame(rows, "machine string")
     assert op.filter_machine(log, "A001").count() == 1
