@@ -17,27 +17,22 @@ ENRICHED_SCHEMA = T.StructType(
 )
 
 
-# Rows of one partition key are spread over at most this many writer tasks.
-KEY_SALT = 8
-
-
 def cluster_by_key(df: DataFrame, key: str = S.DATE) -> DataFrame:
-    """Range-partition rows by (key, salt) so each writer task holds a few consecutive keys.
+    """Group rows by ``key`` for writing, so each key lands in few files.
 
-    Each key then lands in few files instead of one per input task, and the
-    salt (a hash of the row) lets the range boundaries split a key that holds
-    a large share of the rows across several tasks.
+    A rebalance hint hash-partitions by key without a sampling pass;
+    adaptive execution then splits partitions above its advisory size (a
+    key holding a large share of the rows is written by several tasks) and
+    merges small ones.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(KEY_SALT))
-    return df.repartitionByRange(n, F.col(key), salt)
+    return df.hint("rebalance", key)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = S.DATE) -> str:
     """Write ``df`` as Parquet partitioned by ``partition_by`` into the new folder ``path``.
 
     NULL keys get their own partition. Rows are first clustered by key so
-    the table gets a bounded number of files per key, written in parallel.
+    the table gets few files per key, written in parallel.
     """
     cluster_by_key(df, partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     return path
