@@ -200,3 +200,14 @@ def test_approx_global_stats_close_to_exact(spark):
     assert exact["nombre_operateurs"] == 38
     for c in ("production_totale", "defauts_totaux", "cycles_totaux"):
         assert approx[c] == exact[c]
+
+
+def test_search_ignores_partitioning(spark, data_root):
+    import os
+
+    from shopfloor.sources.tables import read_enriched_log
+
+    log = read_enriched_log(spark, os.path.join(data_root, "odd"))
+    one = [tuple(r) for r in op.search(log.coalesce(1), shift="Nuit", date_to="2025-06-30").collect()]
+    many = [tuple(r) for r in op.search(log.repartition(7), shift="Nuit", date_to="2025-06-30").collect()]
+    assert one == many and len(one) == 100
