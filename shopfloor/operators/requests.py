@@ -106,11 +106,13 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     1. Rows per (shape key, day) are counted once. Each filter is paired with
        the days of its range (at most the calendar span of the data) and a
        running count keeps the days needed to reach ``limit`` rows.
-    2. The log's first ``limit`` rows of every (shape key, day) are kept
-       with a per-group limit, which Spark applies in each task before the
-       shuffle (``WindowGroupLimit``), so a hot machine or day never lands
-       whole in one task. Each filter joins only its needed days, so it sees
-       at most about ``2 * limit`` candidate rows before the final ranking.
+    2. The log is cut (semi-join) to the (shape key, day) groups some filter
+       needs, and the first ``limit`` rows of each group are kept with a
+       per-group limit that Spark applies in each task before the shuffle
+       (``WindowGroupLimit``), so a hot machine or day never lands whole in
+       one task. Each filter joins only its needed days: fewer than
+       ``limit`` rows before its last day plus at most ``limit`` from that
+       day, so under ``2 * limit`` candidates reach the final ranking.
     """
     order = search_order()
     log = log.select(*S.ENRICHED_COLUMNS)
