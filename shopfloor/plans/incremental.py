@@ -24,14 +24,15 @@ TREND_COLUMNS = [S.DATE, "Production_journaliere", "Defauts_moyens", "Efficacite
 PARTIALS = ["qty_sum", "def_sum", "def_n", "eff_sum", "eff_n"]
 
 
-def trend_partials(enriched: DataFrame) -> DataFrame:
-    """Per day: the sums and counts from which the daily trend is computed."""
-    return enriched.groupBy(S.DATE).agg(
-        F.sum(S.QUANTITY).cast("bigint").alias("qty_sum"),
-        F.sum(S.DEFECTS).cast("bigint").alias("def_sum"),
-        F.count(S.DEFECTS).alias("def_n"),
-        F.sum(S.EFFICIENCY).alias("eff_sum"),
-        F.count(S.EFFICIENCY).alias("eff_n"),
+def _row_partials(enriched: DataFrame) -> DataFrame:
+    """Each cycle as a partial: its own sums and counts, ready to be added to a day's."""
+    return enriched.select(
+        S.DATE,
+        F.col(S.QUANTITY).cast("bigint").alias("qty_sum"),
+        F.col(S.DEFECTS).cast("bigint").alias("def_sum"),
+        F.col(S.DEFECTS).isNotNull().cast("bigint").alias("def_n"),
+        F.col(S.EFFICIENCY).alias("eff_sum"),
+        F.col(S.EFFICIENCY).isNotNull().cast("bigint").alias("eff_n"),
     )
 
 
@@ -65,16 +66,17 @@ def merge_window(lines: DataFrame, base: str, window_id: str) -> str:
     done = applied_windows(spark, current)
     if window_id in done:
         return current
-    new = trend_partials(op.enrich(op.normalize_types(lines)))
+    rows = _row_partials(op.enrich(op.normalize_types(lines)))
     if current is not None:
-        old = spark.read.parquet(current).select(S.DATE, *PARTIALS)
-        new = old.unionByName(new).groupBy(S.DATE).agg(
-            F.sum("qty_sum").cast("bigint").alias("qty_sum"),
-            F.sum("def_sum").cast("bigint").alias("def_sum"),
-            F.sum("def_n").alias("def_n"),
-            F.sum("eff_sum").alias("eff_sum"),
-            F.sum("eff_n").alias("eff_n"),
-        )
+        rows = spark.read.parquet(current).select(S.DATE, *PARTIALS).unionByName(rows)
+    # One aggregate folds the stored partials and the new rows together.
+    new = rows.groupBy(S.DATE).agg(
+        F.sum("qty_sum").cast("bigint").alias("qty_sum"),
+        F.sum("def_sum").cast("bigint").alias("def_sum"),
+        F.sum("def_n").cast("bigint").alias("def_n"),
+        F.sum("eff_sum").alias("eff_sum"),
+        F.sum("eff_n").cast("bigint").alias("eff_n"),
+    )
     path = versions.new_version(base)
     _with_report_columns(new).coalesce(1).write.mode("errorifexists").parquet(path)
     return versions.publish(spark, path, "\n".join(done + [window_id]))
