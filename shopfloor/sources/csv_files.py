@@ -62,13 +62,19 @@ def read_production_csv(spark: SparkSession, paths: str | list[str]) -> DataFram
     Deliveries may order their columns differently; each is read with its
     own header and the results are combined by name. Columns beyond the log
     schema are carried through unchanged (a column missing from a delivery
-    reads as NULL there). ``line_no`` is returned as an int when present.
+    reads as NULL there). ``line_no`` is returned as an int when present;
+    a delivery without ``source_file`` gets the path of each line's file.
     """
     if isinstance(paths, str):
         paths = [paths]
-    parts = [read_delivery(spark, p) for p in paths]
-    for p, df in zip(paths, parts):
+    parts = []
+    for p in paths:
+        df = read_delivery(spark, p)
         S.require_log_columns(df, p)
+        if S.SOURCE_FILE not in df.columns:
+            # Lineage for files that do not carry it: the path of the file each line came from.
+            df = df.withColumn(S.SOURCE_FILE, F.col("_metadata.file_path"))
+        parts.append(df)
     lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     lead = [c for c in (S.SOURCE_FILE, S.LINE_NO) if c in lines.columns]
     rest = [c for c in lines.columns if c not in lead and c not in S.LOG_COLUMNS]

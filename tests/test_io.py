@@ -57,8 +57,8 @@ def test_csv_binds_by_header_name(spark, scratch):
     df.select(*cols).write.options(**CSV_OPTIONS).csv(a)
     df.select(*reversed(cols)).write.options(**CSV_OPTIONS).csv(b)
     got = read_production_csv(spark, [a, b])
-    assert got.columns == cols
-    assert [tuple(r) for r in got.collect()] == [data[0], data[0]]
+    assert got.columns == [S.SOURCE_FILE] + cols
+    assert [tuple(r)[1:] for r in got.select(S.SOURCE_FILE, *cols).collect()] == [data[0], data[0]]
 
 
 def test_csv_mixed_layout_in_one_delivery_fails(spark, scratch):
@@ -154,3 +154,13 @@ def test_load_or_generate_csv_store(spark, scratch):
     assert gen.count() == 50 and rows(again) == rows(gen)
     expected = op.enrich(generate_production(spark, rows=50, seed=3, end_date="2024-02-29"))
     assert rows(gen) == rows(expected)
+
+
+def test_csv_without_lineage_gets_file_paths(spark, scratch):
+    cols = S.LOG_COLUMNS
+    df = spark.createDataFrame([tuple(str(i) for i in range(10))], ", ".join(f"{c} string" for c in cols))
+    folder = os.path.join(scratch, "plain")
+    df.write.options(**CSV_OPTIONS).csv(folder)
+    got = read_production_csv(spark, folder).collect()
+    assert got[0][S.SOURCE_FILE].endswith(".csv") and "plain" in got[0][S.SOURCE_FILE]
+    assert tuple(got[0][c] for c in cols) == tuple(str(i) for i in range(10))
