@@ -56,14 +56,27 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_lineage(lines: DataFrame) -> DataFrame:
+    """Lines with ``source_file`` and ``line_no``, for files that do not carry them.
+
+    ``source_file`` becomes the path of the file each line came from; a
+    line number cannot be recovered from a split file, so it stays NULL.
+    """
+    if S.SOURCE_FILE not in lines.columns:
+        lines = lines.withColumn(S.SOURCE_FILE, F.col("_metadata.file_path"))
+    if S.LINE_NO not in lines.columns:
+        lines = lines.withColumn(S.LINE_NO, F.lit(None).cast("int"))
+    return lines
+
+
 def read_production_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Delivered production lines from one or more deliveries, bound by header name.
 
     Deliveries may order their columns differently; each is read with its
     own header and the results are combined by name. Columns beyond the log
     schema are carried through unchanged (a column missing from a delivery
-    reads as NULL there). ``line_no`` is returned as an int when present;
-    a delivery without ``source_file`` gets the path of each line's file.
+    reads as NULL there). ``line_no`` is returned as an int; a delivery
+    without lineage columns gets them from ``with_lineage``.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -71,10 +84,7 @@ def read_production_csv(spark: SparkSession, paths: str | list[str]) -> DataFram
     for p in paths:
         df = read_delivery(spark, p)
         S.require_log_columns(df, p)
-        if S.SOURCE_FILE not in df.columns:
-            # Lineage for files that do not carry it: the path of the file each line came from.
-            df = df.withColumn(S.SOURCE_FILE, F.col("_metadata.file_path"))
-        parts.append(df)
+        parts.append(with_lineage(df))
     lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     lead = [c for c in (S.SOURCE_FILE, S.LINE_NO) if c in lines.columns]
     rest = [c for c in lines.columns if c not in lead and c not in S.LOG_COLUMNS]
@@ -106,5 +116,5 @@ def write_production_csv(log: DataFrame, path: str) -> str:
 
 
 def read_back_production_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A folder written by ``write_production_csv``, typed again as a log."""
-    return normalize_types(read_production_csv(spark, path))
+    """A folder written by ``write_production_csv``, typed again as a log (the ten columns)."""
+    return normalize_types(read_production_csv(spark, path)).select(*S.LOG_COLUMNS)

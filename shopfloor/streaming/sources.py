@@ -34,7 +34,8 @@ def open_line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         stream = stream.options(**csv_read_options())
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return stream.load(source)
+    from shopfloor.sources.csv_files import with_lineage
+    return with_lineage(stream.load(source))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:

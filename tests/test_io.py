@@ -57,8 +57,8 @@ def test_csv_binds_by_header_name(spark, scratch):
     df.select(*cols).write.options(**CSV_OPTIONS).csv(a)
     df.select(*reversed(cols)).write.options(**CSV_OPTIONS).csv(b)
     got = read_production_csv(spark, [a, b])
-    assert got.columns == [S.SOURCE_FILE] + cols
-    assert [tuple(r)[1:] for r in got.select(S.SOURCE_FILE, *cols).collect()] == [data[0], data[0]]
+    assert got.columns == [S.SOURCE_FILE, S.LINE_NO] + cols
+    assert [tuple(r) for r in got.select(*cols).collect()] == [data[0], data[0]]
 
 
 def test_csv_mixed_layout_in_one_delivery_fails(spark, scratch):
@@ -163,4 +163,5 @@ def test_csv_without_lineage_gets_file_paths(spark, scratch):
     df.write.options(**CSV_OPTIONS).csv(folder)
     got = read_production_csv(spark, folder).collect()
     assert got[0][S.SOURCE_FILE].endswith(".csv") and "plain" in got[0][S.SOURCE_FILE]
+    assert got[0][S.LINE_NO] is None
     assert tuple(got[0][c] for c in cols) == tuple(str(i) for i in range(10))
