@@ -88,3 +88,20 @@ def test_stream_refuses_wrong_layout(spark, data_root, scratch):
     sheets.write.parquet(folder)
     with pytest.raises(S.MissingColumnsError):
         open_line_stream(spark, folder)
+
+
+def test_csv_landing_stream(spark, arrivals, scratch):
+    from shopfloor.sources.csv_files import CSV_OPTIONS
+
+    raw, batches, landing = arrivals
+    cols = [S.SOURCE_FILE, S.LINE_NO] + S.LOG_COLUMNS + [S.COMMENT]
+    table, quarantine, ck = (os.path.join(scratch, x) for x in ("log", "quarantine", "ck"))
+    for i, batch in enumerate(batches[:2]):
+        batch.select(*cols).coalesce(1).write.options(**CSV_OPTIONS).csv(os.path.join(landing, f"part-{i:03d}"))
+        lines = open_line_stream(spark, landing + "/*", fmt="csv")
+        for q in J.start_ingest(lines, table, quarantine, ck):
+            q.awaitTermination()
+    got = read_ingested(spark, table)
+    sent = batches[0].unionByName(batches[1])
+    ok, msg = same_rows(spark_rows(got), spark_rows(typed(sent).select(*got.columns)))
+    assert ok, msg
