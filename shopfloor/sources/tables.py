@@ -14,16 +14,22 @@ SHIFT_SHEETS = "shift_sheets"
 ALERT_THRESHOLDS = "alert_thresholds"
 
 
+# Inputs scanning as fewer partitions than this (and than the cores) are spread.
+SPREAD_BELOW = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an under-split input over every core before heavy per-row work.
 
-    A large table already scans as many partitions as the cluster has cores
-    and is returned unchanged (no shuffle). A table stored as a few big row
-    groups scans as a few splits, which would leave most cores idle during
-    parsing or writing; it is redistributed round-robin.
+    A table stored as a few big row groups scans as a few splits, which
+    would leave most cores idle during parsing or writing; it is
+    redistributed round-robin. Anything already split into ``SPREAD_BELOW``
+    partitions or more (every large table) is returned unchanged, so no
+    shuffle is added where the scan is already parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    n = df.rdd.getNumPartitions()
+    return df.repartition(cores) if n < min(cores, SPREAD_BELOW) else df
 
 
 def table_path(data_dir: str, name: str) -> str:
