@@ -68,15 +68,17 @@ def test_replayed_run_adds_nothing(spark, arrivals, scratch):
 
 def test_running_aggregates_across_restarts(spark, arrivals, scratch):
     raw, batches, landing = arrivals
-    outs = {k: os.path.join(scratch, k) for k in ("trend", "kpi", "global")}
+    outs = {k: os.path.join(scratch, k) for k in ("trend", "kpi", "global", "alerts")}
     for i, batch in enumerate(batches):
         deliver(batch, landing, i)
         lines = open_line_stream(spark, landing + "/*")
         J.start_daily_trend(lines, outs["trend"], outs["trend"] + "-ck").awaitTermination()
         J.start_kpi_by_machine(lines, outs["kpi"], outs["kpi"] + "-ck").awaitTermination()
         J.start_global_stats(lines, outs["global"], outs["global"] + "-ck").awaitTermination()
+        J.start_alert_counts_by_machine(lines, outs["alerts"], outs["alerts"] + "-ck").awaitTermination()
     log = typed(raw).select(*S.ENRICHED_COLUMNS)
-    for key, report in (("trend", op.daily_trend), ("kpi", op.kpi_by_machine), ("global", op.global_stats)):
+    for key, report in (("trend", op.daily_trend), ("kpi", op.kpi_by_machine), ("global", op.global_stats),
+                        ("alerts", op.alert_counts_by_machine)):
         got = J.read_snapshot(spark, outs[key])
         ok, msg = same_rows(spark_rows(got), spark_rows(report(log)))
         assert ok, f"{key}: {msg}"
