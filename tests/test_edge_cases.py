@@ -211,3 +211,18 @@ def test_search_ignores_partitioning(spark, data_root):
     one = [tuple(r) for r in op.search(log.coalesce(1), shift="Nuit", date_to="2025-06-30").collect()]
     many = [tuple(r) for r in op.search(log.repartition(7), shift="Nuit", date_to="2025-06-30").collect()]
     assert one == many and len(one) == 100
+
+
+def test_approx_global_stats_on_stored_log(spark, data_root):
+    import os
+
+    from shopfloor.sources.tables import read_enriched_log
+
+    log = read_enriched_log(spark, os.path.join(data_root, "odd"))
+    approx = op.approx_global_stats(log).collect()[0]
+    exact = op.global_stats(log).collect()[0]
+    for c in ("nombre_machines", "nombre_operateurs"):
+        assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
+    for c in ("production_totale", "defauts_totaux", "cycles_totaux"):
+        assert approx[c] == exact[c]
+    assert abs(approx["efficacite_globale"] - exact["efficacite_globale"]) < 1e-9
