@@ -5,7 +5,7 @@ hashes of its word shingles have it. Documents whose fingerprints differ in
 few bits are near copies. To find such pairs without comparing all of them,
 distinct fingerprints are spread over the leaves of a vantage-point tree.
 Each level of the tree measures the Hamming distance to a vantage point on
-a slice of the bits of its own and parts the fingerprints at the median. Two
+a slice of the bits of its own and parts the fingerprints into two halves. Two
 fingerprints at distance r differ by at most r over all slices together, so
 by the triangle inequality a fingerprint needs to cross only the borders
 whose distances add up to r or less; it is sent to those leaves as a visitor.
@@ -30,10 +30,10 @@ from shopfloor.llm.tables import stored, whole_text
 
 SEED = 42
 LANES = np.uint64(0x0101010101010101)
-# Fingerprints that a leaf holds on average, and the most that one task compares at once.
-LEAF_ROWS, BLOCK_ROWS = 2048, 16384
-# Fingerprints from which the tree takes its vantage points and medians.
-TREE_SAMPLE = 4096
+# Fingerprints that live in a leaf on average, and the most, visitors included, that one task compares at once.
+LEAF_ROWS, BLOCK_ROWS = 512, 1 << 17
+# Fingerprints from which the tree takes its vantage points and cuts, and the points tried for each level.
+TREE_SAMPLE, TRIES = 4096, 16
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -107,7 +107,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     depth = min(32, max(0, math.ceil(math.log2(max(1, total) / LEAF_ROWS))))
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE).collect() if depth else []
     levels = tree_levels(np.array([r[0] for r in sample], np.int64).view(np.uint64), depth)
-    routed = prints.mapInArrow(partial(_route, levels=levels, max_bits=max_bits), "leaf long, fingerprint long")
+    routed = prints.mapInArrow(partial(_route, levels=levels, max_bits=max_bits), "leaf long, fingerprint long, lives_here boolean")
     sizes = routed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     blocks = (
@@ -115,7 +115,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("other") != F.col("own")) | (F.col("blocks") == 1))
-        .select("leaf", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "fingerprint")
+        .select("leaf", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "fingerprint", "lives_here")
     )
     return blocks.groupBy("leaf", "x", "y").applyInPandas(partial(_forest, max_bits=max_bits), "a long, b long")
 
@@ -125,11 +125,12 @@ def tree_levels(sample: np.ndarray, depth: int) -> list[tuple[int, int, int]]:
     levels = []
     for k in range(depth):
         low, high = 64 * k // depth, 64 * (k + 1) // depth
-        mask = (1 << high) - (1 << low)
-        vantage = int(sample[k % len(sample)])
-        cut = int(np.median(_distance(sample, vantage, mask)))
-        # A median at the far end of the slice would leave the outer side empty.
-        levels.append((vantage, mask, min(cut, high - low - 1)))
+        mask, best = (1 << high) - (1 << low), (2.0, 0, 0)
+        for vantage in map(int, sample[k * TRIES % len(sample) :][:TRIES]):
+            inner = np.cumsum(np.bincount(_distance(sample, vantage, mask), minlength=high - low + 1)) / len(sample)
+            cut = int(np.abs(inner[:-1] - 0.5).argmin())
+            best = min(best, (abs(inner[cut] - 0.5), vantage, cut))
+        levels.append((best[1], mask, best[2]))
     return levels
 
 
@@ -138,7 +139,7 @@ def _distance(prints: np.ndarray, vantage: int, mask: int) -> np.ndarray:
 
 
 def leaves(prints: np.ndarray, levels: list[tuple[int, int, int]], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint's own leaf and the later leaves that may hold others within ``max_bits``: row indexes, leaves."""
+    """Each fingerprint's own leaf, then the later leaves that may hold others within ``max_bits``: row indexes, leaves."""
     row, leaf, spent = np.arange(len(prints)), np.zeros(len(prints), np.int64), np.zeros(len(prints), np.int64)
     for vantage, mask, cut in levels:
         far = _distance(prints[row], vantage, mask)
@@ -156,22 +157,26 @@ def _route(batches: Iterator[pa.RecordBatch], levels: list[tuple[int, int, int]]
     for batch in batches:
         prints = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         row, leaf = leaves(prints.view(np.uint64), levels, max_bits)
-        yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(prints[row])], ["leaf", "fingerprint"])
+        lives_here = np.arange(len(row)) < len(prints)
+        yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(prints[row]), pa.array(lives_here)], ["leaf", "fingerprint", "lives_here"])
 
 
 def _forest(group: pd.DataFrame, max_bits: int) -> pd.DataFrame:
-    prints = np.unique(group["fingerprint"].to_numpy(np.int64)).view(np.uint64)
-    near = partial(_near_any, max_bits=max_bits)
-    # Most fingerprints have no neighbour; the search below starts from the others.
-    alone = np.concatenate([near(prints[k : k + 256], prints, per_row=True) for k in range(0, len(prints), 256)] or [[]])
-    left = prints[alone > 1]
-    a, b = [], []
+    """Links that join the fingerprints of a leaf as its pairs do; pairs of two visitors belong to other leaves."""
+    prints, lives_here = group["fingerprint"].to_numpy(np.int64).view(np.uint64), group["lives_here"].to_numpy(bool)
+    linked = np.zeros(len(prints), bool)
+    for rows in np.array_split(np.flatnonzero(lives_here), len(prints) // 256 + 1):
+        close = _close(prints[rows], prints, max_bits)
+        linked[rows] |= close.sum(axis=1) > 1
+        linked |= close.any(axis=0) & ~lives_here
+    # Most fingerprints have no neighbour; the search starts from the others.
+    left, a, b = prints[linked], [], []
     while len(left):
         root, frontier, left = left[0], left[:1], left[1:]
         while len(frontier) and len(left):
             hit = np.zeros(len(left), bool)
             for k in range(0, len(frontier), 256):
-                hit[~hit] = near(frontier[k : k + 256], left[~hit])
+                hit[~hit] = _close(frontier[k : k + 256], left[~hit], max_bits).any(axis=0)
             frontier, left = left[hit], left[~hit]
             a.append(frontier)
             b.append(np.full(len(frontier), root))
@@ -179,10 +184,8 @@ def _forest(group: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": found[0], "b": found[1]})
 
 
-def _near_any(some: np.ndarray, others: np.ndarray, max_bits: int, per_row: bool = False) -> np.ndarray:
-    """How many of ``others`` lie near each of ``some``; or whether each of ``others`` lies near any of ``some``."""
-    close = np.bitwise_count(some[:, None] ^ others[None, :]) <= max_bits
-    return close.sum(axis=1) if per_row else close.any(axis=0)
+def _close(some: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
+    return np.bitwise_count(some[:, None] ^ others[None, :]) <= max_bits
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
