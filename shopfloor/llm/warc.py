@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.exact_dedup import repeat_filter, with_repeat_flag
 from shopfloor.llm.tables import whole_text
 
 BLANK = "\r\n\r\n"
@@ -51,9 +52,12 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     repeated = (
         rows.where(long).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     )
-    joined = rows.join(repeated.select("digest", "original"), "digest", "left").withColumn(
+    # Pages whose payload surely occurs once stay where they are; only the others are shuffled.
+    flagged = with_repeat_flag(rows, *repeat_filter(rows.select("digest")))
+    single = flagged.where(~F.col("may_repeat")).withColumn("original", F.lit(None).cast(repeated.schema["original"].dataType))
+    joined = flagged.where("may_repeat").join(repeated.select("digest", "original"), "digest", "left").withColumn(
         "original", F.when(F.col("page_id") != F.col("original"), F.col("original"))
-    )
+    ).unionByName(single)
     size = rows.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     joined.select(_record(date)).write.option("lineSep", BLANK).option(
         "maxRecordsPerFile", max(1, int(FILE_BYTES / (size + 600)))
