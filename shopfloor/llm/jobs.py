@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash, toxicity, url_filter, warc
+from shopfloor.llm.tables import training_sample
 from shopfloor.llm.url_examples import labelled_urls
 from shopfloor.sources.tables import read_table
 from shopfloor.sources.workspace import new_run_dir
@@ -26,16 +27,17 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with a row in ``labels``."""
+def labelled_documents(spark: SparkSession, data_dir: str, use: Column | None = None, max_rows: int = 4000) -> DataFrame:
+    """A training sample of documents with a row in ``labels``, of those whose doc_id meets ``use``."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    return read_table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain")).join(labels, "doc_id")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
+    return training_sample(docs, labels if use is None else labels.where(use), max_rows)
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from four fifths of the labels."""
     held = held_out(5, 0)
-    model = toxicity.fit_toxicity(labelled_documents(spark, data_dir).where(~held))
+    model = toxicity.fit_toxicity(labelled_documents(spark, data_dir, ~held))
     scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, name="score")
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -43,7 +45,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learnt from three quarters of the labels."""
     held = held_out(4, 2)
-    model = quality.fit_quality(labelled_documents(spark, data_dir).where(~held))
+    model = quality.fit_quality(labelled_documents(spark, data_dir, ~held))
     scored = quality.with_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, name="score")
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -95,7 +97,7 @@ def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the languages match their target weights."""
-    labelled = labelled_documents(spark, data_dir)
+    labelled = labelled_documents(spark, data_dir, max_rows=2000)
     return mixing.document_rates(read_table(spark, data_dir, "documents"), labelled, DOMAIN_WEIGHTS)
 
 

@@ -68,13 +68,12 @@ def train(texts: list[str], domain: list[str], domains: tuple[str, ...], steps:
     return DomainModel(domains, weights)
 
 
-def fit_domains(labelled: DataFrame, domains: tuple[str, ...], max_rows: int = 2000, max_chars: int = 50_000) -> DomainModel:
-    """Train on ``text`` and ``domain`` of at most ``max_rows`` rows, chosen by their texts' hashes.
+def fit_domains(labelled: DataFrame, domains: tuple[str, ...]) -> DomainModel:
+    """Train on ``text`` and ``domain`` of a bounded sample, such as ``training_sample`` takes.
 
-    Rows of other domains or none, and texts over ``max_chars`` characters, are not used for training.
+    Rows of other domains or none are not used.
     """
-    usable = labelled.select(whole_text().alias("text"), "domain").where(F.col("domain").isin(*domains) & (F.length("text") <= max_chars))
-    rows = usable.orderBy(F.xxhash64("text"), "domain").limit(max_rows).collect()
+    rows = sorted(labelled.where(F.col("domain").isin(*domains)).select(whole_text(), "domain").collect())
     return train([r[0] for r in rows], [r[1] for r in rows], domains)
 
 

@@ -132,14 +132,12 @@ def _slopes(model: QualityModel, values: list[np.ndarray], chunk: np.ndarray, la
     return [table.astype(np.float32), np.einsum("bf,bfw->wf", back, window), back.sum(axis=0), strongest.T @ error, error.sum(keepdims=True)]
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 3000, max_chars: int = 50_000) -> QualityModel:
-    """Train on ``text`` and ``quality`` (0 or 1) of at most ``max_rows`` rows, chosen by their texts' hashes.
+def fit_quality(labelled: DataFrame) -> QualityModel:
+    """Train on ``text`` and ``quality`` (0 or 1) of a bounded sample, such as ``training_sample`` takes.
 
-    Rows with a NULL label, and texts over ``max_chars`` characters, are not used for training.
+    Rows with a NULL label are not used.
     """
-    usable = labelled.select(whole_text().alias("text"), F.col("quality").cast("double").alias("quality"))
-    usable = usable.where(F.col("quality").isNotNull() & (F.length("text") <= max_chars))
-    rows = usable.orderBy(F.xxhash64("text"), "quality").limit(max_rows).collect()
+    rows = sorted(labelled.where(F.col("quality").isNotNull()).select(whole_text(), F.col("quality").cast("int")).collect())
     return train([r[0] for r in rows], np.array([r[1] for r in rows]))
 
 

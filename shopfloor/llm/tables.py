@@ -29,3 +29,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` saved in the shared checkpoint folder: for small tables inside loops."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int = 50_000) -> DataFrame:
+    """``docs`` with the columns of ``labels`` for at most ``max_rows`` labelled ``doc_id``, chosen by their hashes.
+
+    The choice is made among the labels alone, so no text moves but those of
+    the sample. Documents over ``max_chars`` characters are left out of it.
+    """
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.where(F.length("text") <= max_chars).join(F.broadcast(picked), "doc_id")

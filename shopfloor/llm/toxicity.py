@@ -141,14 +141,12 @@ class _Softmax:
         return scores, float(self.bias[1] - self.bias[0])
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 4000, max_chars: int = 50_000) -> ToxicityModel:
-    """Train on ``text`` and ``toxic`` (0 or 1) of at most ``max_rows`` rows, chosen by their texts' hashes.
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Train on ``text`` and ``toxic`` (0 or 1) of a bounded sample, such as ``training_sample`` takes.
 
-    Rows with a NULL label, and texts over ``max_chars`` characters, are not used for training.
+    Rows with a NULL label are not used.
     """
-    usable = labelled.select(whole_text().alias("text"), F.col("toxic").cast("double").alias("toxic"))
-    usable = usable.where(F.col("toxic").isNotNull() & (F.length("text") <= max_chars))
-    rows = usable.orderBy(F.xxhash64("text"), "toxic").limit(max_rows).collect()
+    rows = sorted(labelled.where(F.col("toxic").isNotNull()).select(whole_text(), F.col("toxic").cast("int")).collect())
     return train([r[0] for r in rows], np.array([r[1] for r in rows]))
 
 
