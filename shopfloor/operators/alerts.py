@@ -23,9 +23,6 @@ from shopfloor.operators.filters import filter_date_range, filter_machine
 ALERT_COLUMNS = [S.DATE, S.MACHINE, S.SHIFT, S.OPERATOR, S.DEFECT_RATE, S.DOWNTIME, S.EFFICIENCY]
 PROFILE_COLUMNS = ["profile_id", "profile_name", "max_defect_rate", "max_downtime", "min_efficiency"]
 
-# Profiles are expanded into per-profile aggregate expressions up to this many;
-# beyond it the counts come from a join, which scales with the profile table.
-MAX_INLINE_PROFILES = 64
 # A threshold table is broadcast only when it has at most this many rows.
 MAX_BROADCAST_PROFILES = 100_000
 
@@ -88,38 +85,18 @@ def alerts_by_profile(log: DataFrame, profiles: DataFrame) -> DataFrame:
 def alert_counts_by_profile(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per profile: alerting cycles and all cycles, also for profiles where nothing alerts.
 
-    With up to ``MAX_INLINE_PROFILES`` profiles (read on the driver, after a
-    size check), every count comes from one pass over the log with one
-    conditional count per profile, and no row is paired with a profile.
-    Larger profile tables count the rows of ``alerts_by_profile`` instead.
+    The log is first counted by its three measures; only those counts, far
+    fewer than the cycles, are tested against the profiles.
     """
+    measures = log.groupBy(S.DEFECT_RATE, S.DOWNTIME, S.EFFICIENCY).agg(F.count("*").alias("n"))
     profiles = profiles.select(*PROFILE_COLUMNS)
-    if profiles.count() <= MAX_INLINE_PROFILES:
-        counts = _inline_profile_counts(log, profiles.collect())
-        cycles = F.col("cycles")
-    else:
-        counts = alerts_by_profile(log, profiles).groupBy("profile_id").agg(F.count(F.lit(1)).alias("alert_cycles"))
-        cycles = F.lit(log.agg(F.count(F.lit(1)).alias("n")).first()["n"])
-    return (
-        profiles.join(counts, "profile_id", "left")
-        .select(
-            F.col("profile_id").cast("int").alias("profile_id"),
-            "profile_name",
-            F.coalesce(F.col("alert_cycles"), F.lit(0)).cast("bigint").alias("alert_cycles"),
-            cycles.cast("bigint").alias("cycles"),
-        )
+    p = _profiles_broadcastable(profiles)
+    cond = alert_condition(p["max_defect_rate"], p["max_downtime"], p["min_efficiency"],
+                           rate=measures[S.DEFECT_RATE], downtime=measures[S.DOWNTIME], score=measures[S.EFFICIENCY])
+    counts = measures.join(p, cond).groupBy("profile_id").agg(F.sum("n").alias("alert_cycles"))
+    return profiles.join(counts, "profile_id", "left").select(
+        F.col("profile_id").cast("int").alias("profile_id"),
+        "profile_name",
+        F.coalesce("alert_cycles", F.lit(0)).cast("bigint").alias("alert_cycles"),
+        F.lit(log.count()).cast("bigint").alias("cycles"),
     )
-
-
-def _inline_profile_counts(log: DataFrame, rows: list) -> DataFrame:
-    """``profile_id``, ``alert_cycles``, ``cycles`` for a few profiles, from one aggregate of the log."""
-    counts = [
-        F.count_if(alert_flag(r["max_defect_rate"], r["max_downtime"], r["min_efficiency"])).cast("bigint").alias(f"p{i}")
-        for i, r in enumerate(rows)
-    ]
-    totals = log.agg(F.count(F.lit(1)).alias("cycles"), *counts)
-    pairs = F.array(*[
-        F.struct(F.lit(r["profile_id"]).cast("int").alias("profile_id"), F.col(f"p{i}").alias("alert_cycles"))
-        for i, r in enumerate(rows)
-    ]) if rows else F.array().cast("array<struct<profile_id:int,alert_cycles:bigint>>")
-    return totals.select("cycles", F.inline(pairs))

@@ -45,6 +45,15 @@ def kpi_by_shift(log: DataFrame) -> DataFrame:
     )
 
 
+def kpi_by_plant(log: DataFrame) -> DataFrame:
+    """Per plant of a group-wide log: total production, mean defects and mean efficiency."""
+    return log.groupBy("plant").agg(
+        _production_total(),
+        F.avg(S.DEFECTS).alias("Defauts_moyens"),
+        F.avg(S.EFFICIENCY).alias("Efficacite_moyenne"),
+    )
+
+
 def kpi_by_operator(log: DataFrame) -> DataFrame:
     """Per operator: production, mean defects, mean efficiency and cycles worked (rows)."""
     return log.groupBy(S.OPERATOR).agg(

@@ -70,3 +70,24 @@ def normalize_rejects(raw: DataFrame) -> DataFrame:
         .where(F.col("rejected"))
         .drop("rejected")
     )
+
+
+def audit_deliveries(raw: DataFrame) -> DataFrame:
+    """Per delivered file: its lines, redelivered and missing ones, rejected fields, arrival times and longest delay.
+
+    A line delivered again counts once everywhere but in ``repeated_rows``.
+    """
+    S.require_log_columns(raw, "delivered lines")
+    rejected = sum((~is_blank(F.col(c)) & parser(F.col(c)).isNull()).cast("int") for c, parser in PARSERS.items())
+    delay = F.datediff(F.to_date(S.RECEIVED_AT), PARSERS[S.DATE](F.col(S.DATE)))
+    lines = raw.groupBy(S.SOURCE_FILE, F.col(S.LINE_NO).cast("int").alias(S.LINE_NO)).agg(
+        F.count("*").alias("rows"), F.max(rejected).alias("rejected"), F.min(S.RECEIVED_AT).alias("first"),
+        F.max(S.RECEIVED_AT).alias("last"), F.max(delay).alias("delay"),
+    )
+    return lines.groupBy(S.SOURCE_FILE).agg(
+        F.count(S.LINE_NO).alias("lines"),
+        (F.sum("rows") - F.count("*")).alias("repeated_rows"),
+        F.greatest(F.lit(0), F.max(S.LINE_NO) - 1 - F.count_if(F.col(S.LINE_NO) >= 2)).cast("bigint").alias("missing_lines"),
+        F.sum("rejected").cast("bigint").alias("rejected_fields"),
+        F.min("first").alias("first_received"), F.max("last").alias("last_received"), F.max("delay").cast("int").alias("max_delay_days"),
+    )

@@ -3,14 +3,12 @@
 The trend table keeps, next to its report columns, the mergeable partials
 behind each mean (sums and counts), so a new batch of lines is folded in
 without rereading earlier lines. Each refresh writes a new published version
-that records which arrival windows it contains; rerunning a window that is
-already in the table changes nothing.
+that records the arrival time up to which it holds every line; a refresh
+takes only later lines, so running it again changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,26 +44,33 @@ def _with_report_columns(partials: DataFrame) -> DataFrame:
     )
 
 
-def applied_windows(spark: SparkSession, version: str | None) -> list[str]:
-    """Arrival windows already folded into a trend table version."""
-    if version is None:
-        return []
-    text = fs.read_marker(spark, f"{version}/{versions.MARKER}")
-    return [w for w in text.split("\n") if w]
+def arrival_mark(spark: SparkSession, version: str | None) -> str | None:
+    """The arrival time up to which a trend table version holds every line; None for no version."""
+    return None if version is None else fs.read_marker(spark, f"{version}/{versions.MARKER}") or None
 
 
-def merge_window(lines: DataFrame, base: str, window_id: str) -> str:
-    """Fold the delivered ``lines`` of arrival window ``window_id`` into the trend under ``base``.
+def merge_arrivals(lines: DataFrame, base: str, until: str | None = None) -> str | None:
+    """Fold the ``lines`` that arrived since the last refresh into the trend under ``base``.
 
-    Days the window touches are recomputed from the stored partials plus
-    the new ones; other days are carried over as they are. Returns the
-    current version path (unchanged when the window was already applied).
+    ``until`` (a timestamp as text) leaves lines that arrived after it to a
+    later refresh; by default all are taken. Times are compared by Spark, as
+    the column's own type. Lines with the very time of the stored mark count
+    as taken, so a refresh must not run while lines of one instant are still
+    being stored. Each day's means come from its stored sums plus the new
+    ones. Returns the current version's path, unchanged without new lines.
     """
     spark = lines.sparkSession
     current = versions.latest(spark, base)
-    done = applied_windows(spark, current)
-    if window_id in done:
+    mark, kind = arrival_mark(spark, current), lines.schema[S.RECEIVED_AT].dataType
+    for bound, after in ((mark, True), (until, False)):
+        if bound is not None:
+            at = F.lit(bound).cast(kind)
+            lines = lines.where(F.col(S.RECEIVED_AT) > at if after else F.col(S.RECEIVED_AT) <= at)
+    last = lines.agg(F.max(S.RECEIVED_AT).cast("string")).first()[0]
+    if last is None:
         return current
+    # Lines that arrive while this refresh runs are left to the next one.
+    lines = lines.where(F.col(S.RECEIVED_AT) <= F.lit(last).cast(kind))
     rows = _row_partials(op.enrich(op.normalize_types(lines)))
     if current is not None:
         rows = spark.read.parquet(current).select(S.DATE, *PARTIALS).unionByName(rows)
@@ -78,8 +83,8 @@ def merge_window(lines: DataFrame, base: str, window_id: str) -> str:
         F.sum("eff_n").cast("bigint").alias("eff_n"),
     )
     path = versions.new_version(base)
-    _with_report_columns(new).coalesce(1).write.mode("errorifexists").parquet(path)
-    return versions.publish(spark, path, "\n".join(done + [window_id]))
+    _with_report_columns(new).write.mode("errorifexists").parquet(path)
+    return versions.publish(spark, path, last)
 
 
 def read_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -90,22 +95,16 @@ def read_trend(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*TREND_COLUMNS).orderBy(F.col(S.DATE).asc_nulls_first())
 
 
-def month_windows(lines: DataFrame) -> list[tuple[str, _dt.datetime, _dt.datetime]]:
-    """The calendar months of arrival present in ``lines``, as (id, start, end) in time order."""
-    months = [r[0] for r in lines.select(F.date_trunc("month", S.RECEIVED_AT).alias("m")).distinct()
-              .orderBy("m").collect()]
-    out = []
-    for m in months:
-        end = (m.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
-        out.append((m.strftime("%Y-%m"), m, end))
-    return out
+def quarter_ends(lines: DataFrame) -> list[str]:
+    """The last microsecond of each calendar quarter in which lines arrived, in time order."""
+    end = F.date_trunc("quarter", S.RECEIVED_AT) + F.expr("INTERVAL '3' MONTH") - F.expr("INTERVAL '0.000001' SECOND")
+    return [r[0] for r in lines.select(end.cast("string").alias("end")).distinct().orderBy("end").collect() if r[0]]
 
 
 def incremental_daily_trend_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a trend table month by month of arrival; return it after the last month."""
+    """Refresh a trend table quarter by quarter of arrival; return it after the last one."""
     lines = read_table(spark, data_dir, PRODUCTION_RAW)
     base = f"{new_run_dir(spark, 'trend-merge')}/trend"
-    for window_id, start, end in month_windows(lines):
-        window = lines.where((F.col(S.RECEIVED_AT) >= F.lit(start)) & (F.col(S.RECEIVED_AT) < F.lit(end)))
-        merge_window(window, base, window_id)
+    for end in quarter_ends(lines):
+        merge_arrivals(lines, base, end)
     return read_trend(spark, base)

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor import operators as op
 from shopfloor import schema as S
+from shopfloor.operators.control import defect_control_chart, defect_drivers
+from shopfloor.operators.enrich import with_efficiency
+from shopfloor.operators.kpis import kpi_by_plant
+from shopfloor.operators.normalize import audit_deliveries
+from shopfloor.operators.sheets import merge_sheets, reconcile_sheets
 from shopfloor.sources.tables import ALERT_THRESHOLDS, read_enriched_log, read_log, read_table
+from shopfloor.sources.workspace import new_run_dir
 
 FOCUS_MACHINE = "A001"
 
@@ -194,3 +200,35 @@ def sheet_kpi_by_machine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def downtime_by_machine_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly downtime figures of every machine."""
     return op.downtime_by_machine_week(read_log(spark, data_dir))
+
+
+def kpi_by_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs of every plant of the group."""
+    return kpi_by_plant(with_efficiency(read_table(spark, data_dir, "plant_log")))
+
+
+def defect_control_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a machine's defect rate leaves its own control limits."""
+    return defect_control_chart(read_enriched_log(spark, data_dir))
+
+
+def defect_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How volume, downtime, maintenance and workshop conditions relate to defects."""
+    return defect_drivers(read_log(spark, data_dir))
+
+
+def audit_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered, missing, unreadable and late lines of every delivered file."""
+    return audit_deliveries(read_table(spark, data_dir, "production_raw"))
+
+
+def reconcile_sheets_with_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production of each machine day in the log against the hand-kept sheets."""
+    return reconcile_sheets(read_log(spark, data_dir), read_table(spark, data_dir, "shift_sheets"))
+
+
+def merge_sheets_into_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log completed with hand-kept sheets, written as a table of its own and read back."""
+    path = new_run_dir(spark, "merged-log")
+    merge_sheets(read_log(spark, data_dir), read_table(spark, data_dir, "shift_sheets")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -24,25 +24,20 @@ def new_version(base: str) -> str:
     return f"{base.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def epoch_prefix(epoch: int) -> str:
-    return f"v{int(epoch):013d}-epoch"
+def new_epoch_version(base: str, query: str, epoch: int) -> str:
+    """Path of a new attempt of stream ``query`` at writing its ``epoch`` under ``base``."""
+    return f"{new_version(base)}-{query}-{epoch}"
 
 
-def new_epoch_version(base: str, epoch: int) -> str:
-    """Path of a new attempt at writing stream epoch ``epoch`` under ``base``."""
-    return f"{base.rstrip('/')}/{epoch_prefix(epoch)}-{uuid.uuid4().hex[:8]}"
-
-
-def epoch_published(spark: SparkSession, base: str, epoch: int) -> bool:
-    """Whether some attempt at epoch ``epoch`` was fully written and published.
+def epoch_published(spark: SparkSession, base: str, query: str, epoch: int) -> bool:
+    """Whether some attempt of stream ``query`` at ``epoch`` was fully written and published.
 
     An attempt cut short by a failure leaves an unpublished folder, which
     readers ignore; the replayed epoch writes a new attempt.
     """
     base = base.rstrip("/")
-    prefix = epoch_prefix(epoch)
     return any(
-        name.startswith(prefix) and fs.exists(spark, f"{base}/{name}/{MARKER}")
+        name.endswith(f"-{query}-{epoch}") and fs.exists(spark, f"{base}/{name}/{MARKER}")
         for name in fs.list_names(spark, base)
     )
 

@@ -35,15 +35,18 @@ def snapshot_each_epoch(aggregate: DataFrame, base: str, checkpoint: str,
     Spark holds the running state in its checkpointed state store and, in
     complete mode, hands every epoch the whole current result (one row per
     key, so it stays small). Each epoch is written to a folder named by its
-    epoch id and published; an epoch replayed after a restart finds its
-    version already published and writes nothing, so nothing is counted
-    twice. ``finish`` turns the state rows into the published columns.
+    query and epoch and published. An epoch replayed after a restart finds its
+    version already published and only runs through its batch, which Spark
+    needs to renew its state. A new checkpoint is a new query, whose
+    snapshots follow the older ones. ``finish`` turns the state rows into the published columns.
     """
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if versions.epoch_published(spark, base, epoch):
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if versions.epoch_published(spark, base, query, epoch):
+            batch.write.format("noop").mode("append").save()
             return
-        path = versions.new_epoch_version(base, epoch)
+        path = versions.new_epoch_version(base, query, epoch)
         out = finish(batch) if finish else batch
         out.write.mode("errorifexists").parquet(path)
         versions.publish(spark, path)

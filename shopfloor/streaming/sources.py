@@ -16,7 +16,8 @@ def open_line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     The schema is taken from the files already present (file footers or
     headers only, no data pass) and checked for every log column, so a
     landing folder in the wrong layout is refused before the stream starts,
-    naming the missing columns. A single file is watched through an exact
+    naming the missing columns. A CSV file that arrives later with another
+    header stops the stream and names the file. A single file is watched through an exact
     glob. ``max_files_per_trigger`` bounds each micro-batch.
     """
     source = fs.stream_source_path(spark, path)
@@ -31,7 +32,8 @@ def open_line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     stream = spark.readStream.format(fmt).schema(schema)
     if fmt == "csv":
         from shopfloor.sources.csv_files import csv_read_options
-        stream = stream.options(**csv_read_options())
+        # Fields are bound by position, so a later file with another header must fail, not load.
+        stream = stream.options(**csv_read_options()).option("enforceSchema", "false")
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", int(max_files_per_trigger))
     from shopfloor.sources.csv_files import with_lineage

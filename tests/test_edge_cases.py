@@ -106,18 +106,13 @@ def test_alerts_by_profile(spark, edge_log):
     assert {r["profile_id"]: r["count"] for r in pairs} == {1: 5, 3: 8}
 
 
-def test_alert_counts_with_many_profiles(spark, edge_log, monkeypatch):
-    import importlib
-
-    alerts_module = importlib.import_module("shopfloor.operators.alerts")
-
-    monkeypatch.setattr(alerts_module, "MAX_INLINE_PROFILES", 1)
+def test_alert_counts_with_many_profiles(spark, edge_log):
     profiles = spark.createDataFrame(
-        [(1, "defaut", 5.0, 60, 80.0), (2, "none", 1000.0, 100000, -1e9)],
+        [(k, "defaut", 5.0, 60, 80.0) if k % 2 else (k, "none", 1000.0, 100000, -1e9) for k in range(100)],
         "profile_id int, profile_name string, max_defect_rate double, max_downtime int, min_efficiency double")
     got = {r["profile_id"]: (r["alert_cycles"], r["cycles"])
-           for r in alerts_module.alert_counts_by_profile(op.enrich(edge_log), profiles).collect()}
-    assert got == {1: (5, 8), 2: (0, 8)}
+           for r in op.alert_counts_by_profile(op.enrich(edge_log), profiles).collect()}
+    assert got == {k: (5 if k % 2 else 0, 8) for k in range(100)}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -1,31 +1,40 @@
-"""Incremental daily trend: equals the full report, and a rerun window changes nothing."""
+"""Incremental daily trend: equals the full report, whenever lines arrive and wherever the job runs."""
 
 from __future__ import annotations
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from shopfloor import operators as op
 from shopfloor import schema as S
-from shopfloor.plans.incremental import merge_window, month_windows, read_trend
-from shopfloor.sources import versions
+from shopfloor.plans.incremental import merge_arrivals, quarter_ends, read_trend
 
 
-def test_windows_fold_into_the_full_trend(spark, data_root, scratch):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def python_zone(request, monkeypatch):
+    monkeypatch.setenv("TZ", request.param)
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_refreshes_add_up_to_the_full_trend(spark, data_root, scratch, python_zone):
     raw = spark.read.parquet(os.path.join(data_root, "odd", "production_raw.parquet"))
     base = os.path.join(scratch, "trend")
-    windows = month_windows(raw)
-    assert len(windows) > 1
-    for wid, start, end in windows:
-        part = raw.where((F.col(S.RECEIVED_AT) >= F.lit(start)) & (F.col(S.RECEIVED_AT) < F.lit(end)))
-        merge_window(part, base, wid)
+    ends = quarter_ends(raw)
+    assert len(ends) > 1
+    # The first refresh stops within a quarter; the lines after it arrive later.
+    first = raw.select(F.percentile_approx(F.unix_micros(F.col(S.RECEIVED_AT).cast("timestamp")), 0.1)).first()[0]
+    seen = raw.where(F.unix_micros(F.col(S.RECEIVED_AT).cast("timestamp")) <= first)
+    merge_arrivals(seen, base)
+    for end in ends:
+        merge_arrivals(raw, base, end)
     expected = op.daily_trend(op.enrich(op.normalize_types(raw)))
     ok, msg = same_rows(spark_rows(read_trend(spark, base)), spark_rows(expected), ordered=True)
     assert ok, msg
-    before = versions.latest(spark, base)
-    wid, start, end = windows[0]
-    part = raw.where((F.col(S.RECEIVED_AT) >= F.lit(start)) & (F.col(S.RECEIVED_AT) < F.lit(end)))
-    assert merge_window(part, base, wid) == before
-    assert versions.latest(spark, base) == before
+    assert merge_arrivals(raw, base) == merge_arrivals(seen, base)

@@ -22,11 +22,12 @@ def test_latest_ignores_unpublished(spark, scratch):
 
 def test_epochs_publish_once(spark, scratch):
     base = os.path.join(scratch, "snap")
-    assert not versions.epoch_published(spark, base, 4)
-    attempt = versions.new_epoch_version(base, 4)
+    assert not versions.epoch_published(spark, base, "q1", 4)
+    attempt = versions.new_epoch_version(base, "q1", 4)
     spark.range(2).write.parquet(attempt)
-    assert not versions.epoch_published(spark, base, 4)
+    assert not versions.epoch_published(spark, base, "q1", 4)
     versions.publish(spark, attempt)
-    assert versions.epoch_published(spark, base, 4)
-    assert not versions.epoch_published(spark, base, 5)
+    assert versions.epoch_published(spark, base, "q1", 4)
+    assert not versions.epoch_published(spark, base, "q1", 5)
     assert versions.latest(spark, base) == attempt
+    assert not versions.epoch_published(spark, base, "q2", 4)
