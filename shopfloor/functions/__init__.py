@@ -3,39 +3,3 @@
 Everything here is a built-in Spark expression, so it stays inside whole-stage
 code generation and never leaves the JVM.
 """
-
-from shopfloor.functions.measures import (
-    DEFAULT_MAX_DEFECT_RATE,
-    DEFAULT_MAX_DOWNTIME,
-    DEFAULT_MIN_EFFICIENCY,
-    MINUTES_PER_POINT,
-    alert_condition,
-    count_distinct_with_null,
-    defect_rate,
-    efficiency,
-)
-from shopfloor.functions.parsing import (
-    parse_bool_text,
-    parse_date_text,
-    parse_double_text,
-    parse_int_text,
-    parse_iso_date_arg,
-    strip_blank,
-)
-
-__all__ = [
-    "DEFAULT_MAX_DEFECT_RATE",
-    "DEFAULT_MAX_DOWNTIME",
-    "DEFAULT_MIN_EFFICIENCY",
-    "MINUTES_PER_POINT",
-    "alert_condition",
-    "count_distinct_with_null",
-    "defect_rate",
-    "efficiency",
-    "parse_bool_text",
-    "parse_date_text",
-    "parse_double_text",
-    "parse_int_text",
-    "parse_iso_date_arg",
-    "strip_blank",
-]

@@ -202,6 +202,9 @@ ALERTS_ROUTE = "/kpi/alerts"
 
 def _json_array(report: DataFrame) -> DataFrame:
     """A bounded report as one JSON array text (rows sorted by their first column)."""
+    from shopfloor.sources.json_export import json_safe
+
+    report = json_safe(report)
     cols = report.columns
     rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in cols])))
     return report.agg(F.to_json(rows, {"ignoreNullFields": "false"}).alias("body"),
@@ -212,7 +215,7 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
     """Recompute the response of every logged request, one row per request.
 
     Columns: ``request_id``, ``endpoint``, ``status`` (200, 400 for invalid
-    search dates, 404 for unknown machines), ``items`` (elements in the
+    search dates, 404 for unknown machines and routes), ``items`` (elements in the
     response) and ``body`` (the JSON response text). Reports that are the
     same for every request of a route are computed once and joined to their
     requests. The alert list grows with the log, so it is never folded into
@@ -221,7 +224,7 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
     """
     from shopfloor.operators.alerts import alerts as alert_rows
     from shopfloor.operators.dashboard import dashboard_aggregates, reports_from_aggregates
-    from shopfloor.sources.json_export import to_json_lines
+    from shopfloor.sources.json_export import json_safe, to_json_lines
 
     # Every fixed report comes from one grouping-sets pass over the log.
     reports = reports_from_aggregates(dashboard_aggregates(log))
@@ -233,7 +236,7 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
         b = _json_array(reports[name]).select(F.lit(route).alias("endpoint"), "items", "body")
         bodies = b if bodies is None else bodies.unionByName(b)
     for route, name in objects.items():
-        obj = reports[name]
+        obj = json_safe(reports[name])
         b = obj.select(F.lit(route).alias("endpoint"), F.lit(1).cast("bigint").alias("items"),
                        F.to_json(F.struct(*obj.columns), {"ignoreNullFields": "false"}).alias("body"))
         bodies = bodies.unionByName(b)
@@ -254,7 +257,7 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
         F.lit(None).cast("string").alias("body"), F.lit(alerts_path).cast("string").alias("body_path"))
 
     req = details_requests(requests)
-    summary = machine_details_all(log.where(F.col(S.MACHINE).isNotNull()))
+    summary = json_safe(machine_details_all(log.where(F.col(S.MACHINE).isNotNull())))
     det = req.join(summary, req["machine_id"] == summary[S.MACHINE], "left")
     found = det[S.MACHINE].isNotNull()
     detail_obj = F.to_json(F.struct(F.col("machine_id").alias("machine"),
@@ -269,7 +272,7 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
 
     answers, rejected = batch_search_requests(requests, log)
     search_req = requests.where(F.col("endpoint") == F.lit(SEARCH_ENDPOINT)).select("request_id")
-    per_request = answers.groupBy("request_id").agg(
+    per_request = json_safe(answers).groupBy("request_id").agg(
         F.to_json(F.sort_array(F.collect_list(F.struct("rank", *S.ENRICHED_COLUMNS))),
                   {"ignoreNullFields": "false"}).alias("body"),
         F.count(F.lit(1)).alias("items"))
@@ -284,4 +287,8 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
             .otherwise(F.coalesce(F.col("body"), F.lit("[]"))).alias("body"),
             F.lit(None).cast("string").alias("body_path"))
     )
-    return fixed.unionByName(alerts_out).unionByName(details_out).unionByName(search_out)
+    routes = [*lists, *objects, ALERTS_ROUTE, DETAILS_ENDPOINT, SEARCH_ENDPOINT]
+    unknown = requests.where(~F.coalesce(F.col("endpoint").isin(*routes), F.lit(False))).select(
+        "request_id", "endpoint", F.lit(404).alias("status"), F.lit(0).cast("bigint").alias("items"),
+        F.lit('{"error":"unknown route"}').alias("body"), F.lit(None).cast("string").alias("body_path"))
+    return unknown.unionByName(fixed).unionByName(alerts_out).unionByName(details_out).unionByName(search_out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _json_safe(df: DataFrame) -> DataFrame:
+def json_safe(df: DataFrame) -> DataFrame:
     """Replace NaN and infinite doubles by NULL, which JSON can express."""
     cols = []
     for f in df.schema.fields:
@@ -25,7 +25,7 @@ def to_json_lines(df: DataFrame) -> DataFrame:
     Keys are the column names in order, NULLs are written as ``null`` (never
     omitted), dates as ISO days, and NaN becomes ``null``.
     """
-    safe = _json_safe(df)
+    safe = json_safe(df)
     return safe.select(
         F.to_json(F.struct(*[F.col(f"`{c}`") for c in safe.columns]),
                   {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}).alias("json")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from shopfloor import operators as op
 from shopfloor import schema as S
 from shopfloor.operators.requests import batch_machine_exists, replay_requests
@@ -50,3 +52,15 @@ def test_replay_bodies(spark, data_root, scratch):
         checked += 1
         if checked == 25:
             break
+
+
+def test_replay_answers_unknown_routes_and_writes_nan_as_null(spark, edge_log):
+    log = op.enrich(edge_log.withColumn("temperature", F.lit(float("nan"))))
+    # Requests made up for the test.
+    asked = [(1, "/nowhere/", None, None), (2, "/machines/{id}/details", "M01", None), (3, "/search/", None, "M01"), (4, None, None, None)]
+    requests = spark.createDataFrame(
+        [(*a, None, None, None) for a in asked],
+        "request_id long, endpoint string, machine_id string, machine string, shift string, date_from string, date_to string")
+    got = {r["request_id"]: r for r in replay_requests(requests, log).collect()}
+    assert {k: r["status"] for k, r in got.items()} == {1: 404, 2: 200, 3: 200, 4: 404}
+    assert "NaN" not in got[2]["body"] + got[3]["body"] and '"temperature":null' in got[3]["body"]
