@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["production_log", "production_raw", "api_requests", "shift_sheets", "alert_thresholds"]
+TABLES = ["production_log", "production_raw", "api_requests", "shift_sheets", "plant_log", "alert_thresholds"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
