@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+# The shifts of a production day, as the clean log spells them.
+SHIFTS = ["Matin", "Apr\u00e8s-midi", "Nuit"]
+
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
@@ -35,7 +41,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_blank(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks), not only spaces."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -67,10 +73,7 @@ def parse_double_text(c: str | Column) -> Column:
 def parse_date_text(c: str | Column) -> Column:
     """Date from ``yyyy-M-d`` text, optionally followed by a time; impossible days give NULL."""
     t = strip_blank(c)
-    y = F.regexp_extract(t, DATE_PATTERN, 1)
-    m = F.lpad(F.regexp_extract(t, DATE_PATTERN, 2), 2, "0")
-    d = F.lpad(F.regexp_extract(t, DATE_PATTERN, 3), 2, "0")
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PATTERN), F.substring_index(t, " ", 1).try_cast("date"))
 
 
 def parse_bool_text(c: str | Column) -> Column:
@@ -105,3 +108,15 @@ def to_date_bound(value) -> _dt.date | None:
             except ValueError:
                 pass
     raise ValueError(f"date bound is not an ISO date (YYYY-MM-DD): {value!r}")
+
+
+def unify_machine(c: str | Column) -> Column:
+    """Machine id without surrounding white space and with a-z upper-cased; NULL if nothing is left."""
+    t = F.translate(strip_blank(c), string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(t != F.lit(""), t)
+
+
+def unify_shift(c: str | Column) -> Column:
+    """The shift that the text names when case, accents and surrounding white space are ignored; else NULL."""
+    t = F.collate(strip_blank(c), "UNICODE_CI_AI")
+    return F.coalesce(*(F.when(t == F.lit(name), F.lit(name)) for name in SHIFTS))

@@ -12,6 +12,8 @@ from shopfloor.functions.parsing import (
     parse_date_text,
     parse_double_text,
     parse_int_text,
+    unify_machine,
+    unify_shift,
 )
 
 # Parser of each typed log column; machine, shift and operator stay text.
@@ -72,6 +74,24 @@ def normalize_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """The delivered lines as a log to trust: typed, each line once, with one spelling per machine and shift.
+
+    Rows equal in ``source_file`` and ``line_no`` are copies of one line.
+    """
+    return normalize_types(raw.dropDuplicates([S.SOURCE_FILE, S.LINE_NO])).withColumns(
+        {S.MACHINE: unify_machine(S.MACHINE), S.SHIFT: unify_shift(S.SHIFT)}
+    )
+
+
+def clean_rejects(raw: DataFrame) -> DataFrame:
+    """The fields that ``clean_lines`` cannot use: those of ``normalize_rejects`` and unknown shifts, once per line."""
+    unknown = raw.where(~is_blank(S.SHIFT) & unify_shift(S.SHIFT).isNull()).select(
+        S.SOURCE_FILE, F.col(S.LINE_NO).cast("int").alias(S.LINE_NO), F.lit(S.SHIFT).alias("column_name"), F.col(S.SHIFT).alias("raw_value")
+    )
+    return normalize_rejects(raw).unionByName(unknown).dropDuplicates([S.SOURCE_FILE, S.LINE_NO, "column_name"])
+
+
 def audit_deliveries(raw: DataFrame) -> DataFrame:
     """Per delivered file: its lines, redelivered and missing ones, rejected fields, arrival times and longest delay.
 

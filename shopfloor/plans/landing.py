@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from shopfloor import operators as op
 from shopfloor import schema as S
+from shopfloor.operators.normalize import clean_lines, clean_rejects
 from shopfloor.sources import versions
 from shopfloor.sources.log_store import ENRICHED_SCHEMA, read_partitioned, write_partitioned
 from shopfloor.sources.tables import PRODUCTION_LOG, PRODUCTION_RAW, SHIFT_SHEETS, read_table, spread
@@ -16,6 +17,7 @@ INGESTED_SCHEMA = T.StructType(
     [T.StructField(S.SOURCE_FILE, T.StringType()), T.StructField(S.LINE_NO, T.IntegerType())]
     + ENRICHED_SCHEMA.fields
 )
+CLEAN_SCHEMA = T.StructType(INGESTED_SCHEMA.fields[:2] + S.LOG_SCHEMA.fields)
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField(S.SOURCE_FILE, T.StringType()),
@@ -90,6 +92,25 @@ def ingest_production_files_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_ingested(spark, t_path)
 
 
+def build_clean_log(lines: DataFrame, table_base: str, quarantine_base: str) -> tuple[str, str]:
+    """Store ``clean_lines`` partitioned by date, and the fields they cannot use in quarantine.
+
+    Both are new published versions, so a rerun replaces the log. Returns the two version paths.
+    """
+    spark = lines.sparkSession
+    q_path, t_path = versions.new_version(quarantine_base), versions.new_version(table_base)
+    versions.publish(spark, write_rejects(clean_rejects(lines), q_path))
+    versions.publish(spark, write_partitioned(clean_lines(lines), t_path))
+    return t_path, q_path
+
+
+def build_clean_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that reports can trust: delivered lines once, machine and shift spellings unified, read back as stored."""
+    run = new_run_dir(spark, "clean-log")
+    t_path, _ = build_clean_log(spread(read_table(spark, data_dir, PRODUCTION_RAW)), f"{run}/log", f"{run}/quarantine")
+    return read_partitioned(spark, t_path, CLEAN_SCHEMA)
+
+
 def search_ingested(lines: DataFrame, machine=None, shift=None, date_from=None, date_to=None,
                     limit: int = 100) -> DataFrame:
     """Search freshly delivered lines, returning every column including extra ones.
