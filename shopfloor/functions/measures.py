@@ -79,7 +79,7 @@ def count_distinct_with_null(c: str | Column) -> Column:
     return F.count_distinct(c) + _null_present(c)
 
 
-def approx_count_distinct_with_null(c: str | Column, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of the distinct values of ``c``, plus one when NULL is present."""
+def approx_count_distinct_with_null(c: str | Column, lg_registers: int = 14) -> Column:
+    """HyperLogLog estimate of the distinct values of ``c``, plus one when NULL is present."""
     c = _col(c)
-    return F.approx_count_distinct(c, rsd) + _null_present(c)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_registers)) + _null_present(c)

@@ -103,8 +103,8 @@ def global_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_global_stats(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``global_stats``, with HyperLogLog++ distinct counts (relative error ``rsd``).
+def approx_global_stats(log: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """As ``global_stats``, with HyperLogLog distinct counts from 2 ** ``lg_registers`` registers (14: error about 0.8%).
 
     Exact distinct counts shuffle every distinct value; the sketch keeps a
     fixed-size register array per task, so it stays one cheap pass on any log.
@@ -113,8 +113,8 @@ def approx_global_stats(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.sum(S.QUANTITY).cast("bigint").alias("production_totale"),
         F.sum(S.DEFECTS).cast("bigint").alias("defauts_totaux"),
         F.avg(S.EFFICIENCY).alias("efficacite_globale"),
-        approx_count_distinct_with_null(S.MACHINE, rsd).alias("nombre_machines"),
-        approx_count_distinct_with_null(S.OPERATOR, rsd).alias("nombre_operateurs"),
+        approx_count_distinct_with_null(S.MACHINE, lg_registers).alias("nombre_machines"),
+        approx_count_distinct_with_null(S.OPERATOR, lg_registers).alias("nombre_operateurs"),
         F.count(F.lit(1)).alias("cycles_totaux"),
     )
 

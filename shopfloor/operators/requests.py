@@ -14,6 +14,8 @@ from shopfloor import schema as S
 from shopfloor.functions.parsing import parse_iso_date_arg
 from shopfloor.operators.filters import SEARCH_LIMIT, search_order
 from shopfloor.operators.kpis import machine_details_all
+from shopfloor.sources.json_export import json_safe
+from shopfloor.sources.workspace import stored
 
 SEARCH_ENDPOINT = "/search/"
 DETAILS_ENDPOINT = "/machines/{id}/details"
@@ -83,103 +85,79 @@ def parse_search_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def _shape_keys(has_m: bool, has_s: bool) -> list:
-    """Grouping keys of a filter shape: the machine and shift only when the shape filters on them."""
-    return [
-        F.lit(has_m).alias("has_m"),
-        F.lit(has_s).alias("has_s"),
-        (F.col(S.MACHINE) if has_m else F.lit(None).cast("string")).alias("km"),
-        (F.col(S.SHIFT) if has_s else F.lit(None).cast("string")).alias("ks"),
-    ]
+# Days are numbered from 1970-01-01, as ``unix_date`` does. Rows without a date come first in the search
+# order, so they lie on the lowest day.
+NO_DATE, LAST_DAY = -(2**31), 2**31 - 1
 
 
+def _keyed_by_shape(log: DataFrame, shapes: list[tuple[bool, bool]]) -> DataFrame:
+    """Each log row once per filter shape, with the key that filters of that shape ask for and its ``day``.
+
+    A shape says whether a filter names a machine and a shift; a part that it does not name is empty in the key.
+    """
+    keys = F.array(*(
+        F.struct(
+            F.lit(has_m).alias("has_m"), F.lit(has_s).alias("has_s"),
+            (F.col(S.MACHINE) if has_m else F.lit("")).alias("km"), (F.col(S.SHIFT) if has_s else F.lit("")).alias("ks"),
+        )
+        for has_m, has_s in shapes
+    ))
+    day = F.coalesce(F.unix_date(S.DATE), F.lit(NO_DATE)).alias("day")
+    return log.select(F.inline(keys), day, *S.ENRICHED_COLUMNS).where(F.col("km").isNotNull() & F.col("ks").isNotNull())
 
 
 def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
     """Answer many searches at once: the first ``limit`` rows of each, in search order.
 
     ``filters`` has a key column ``fkey`` and ``m``, ``s``, ``d0``, ``d1``.
-    The search order starts with the date, so a filter's answer is made of
-    whole earliest matching days plus the head of one more day. Two bounded
-    steps find it without pairing a filter with all its matching rows:
-
-    1. Rows per (shape key, day) are counted once. Each filter is paired with
-       the days of its range (at most the calendar span of the data) and a
-       running count keeps the days needed to reach ``limit`` rows.
-    2. The log is cut (semi-join) to the (shape key, day) groups some filter
-       needs, and the first ``limit`` rows of each group are kept with a
-       per-group limit that Spark applies in each task before the shuffle
-       (``WindowGroupLimit``), so a hot machine or day never lands whole in
-       one task. Each filter joins only its needed days: fewer than
-       ``limit`` rows before its last day plus at most ``limit`` from that
-       day, so under ``2 * limit`` candidates reach the final ranking.
+    The search order starts with the date, so an answer is made of the
+    earliest matching days that hold ``limit`` rows together. Those are at
+    most ``limit`` days, as only days that exist are looked at. They are found
+    from row counts per key and day, and each is joined to its first
+    ``limit`` rows. Spark applies that limit in every task before it brings
+    the rows of a day together (``WindowGroupLimit``), so a hot machine or
+    day never lands whole in one task.
     """
-    order = search_order()
-    log = log.select(*S.ENRICHED_COLUMNS)
-    f = filters.select(
-        "fkey", "m", "s", "d0", "d1",
-        F.col("m").isNotNull().alias("has_m"), F.col("s").isNotNull().alias("has_s"),
+    key = ["has_m", "has_s", "km", "ks"]
+    # With no date bound, rows without a date match too.
+    first = F.when(F.col("d0").isNotNull(), F.unix_date("d0")).when(F.col("d1").isNotNull(), NO_DATE + 1).otherwise(NO_DATE)
+    asked = filters.select(
+        "fkey", F.col("m").isNotNull().alias("has_m"), F.col("s").isNotNull().alias("has_s"),
+        F.coalesce("m", F.lit("")).alias("km"), F.coalesce("s", F.lit("")).alias("ks"),
+        first.alias("first"), F.coalesce(F.unix_date("d1"), F.lit(LAST_DAY)).alias("last"),
     )
-    span = log.agg(F.min(S.DATE).alias("lo"), F.max(S.DATE).alias("hi")).first()
-    if span is None or span["lo"] is None:
-        days_of = F.array().cast("array<date>")
-    else:
-        lo = F.greatest(F.coalesce(F.col("d0"), F.lit(span["lo"])), F.lit(span["lo"]))
-        hi = F.least(F.coalesce(F.col("d1"), F.lit(span["hi"])), F.lit(span["hi"]))
-        days_of = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
-    # With no date bound, NULL-dated rows match too, and sort first.
-    null_day = F.col("d0").isNull() & F.col("d1").isNull()
-    days = F.when(null_day, F.concat(F.array(F.lit(None).cast("date")), days_of)).otherwise(days_of)
-    # Only the shapes some filter uses are computed (at most four, read on the driver).
-    shapes = [(bool(r["has_m"]), bool(r["has_s"])) for r in f.select("has_m", "has_s").distinct().collect()]
-    if not shapes:
-        shapes = [(False, False)]
-    filter_days = f.select("fkey", "has_m", "has_s", F.col("m").alias("km"), F.col("s").alias("ks"),
-                           F.explode(days).alias(S.DATE))
-
-    # Step 1: rows per (shape key, day), every shape from one grouping-sets aggregate.
-    sets = [[c for c, keep in ((S.MACHINE, has_m), (S.SHIFT, has_s)) if keep] + [S.DATE] for has_m, has_s in shapes]
-    # grouping_id() bits over (machine, shift, date): 4 when machine is rolled up, 2 for shift.
-    counts = log.groupingSets(sets, S.MACHINE, S.SHIFT, S.DATE) \
-        .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")) \
-        .select(
-            (F.col("gid").bitwiseAND(F.lit(4)) == 0).alias("has_m"),
-            (F.col("gid").bitwiseAND(F.lit(2)) == 0).alias("has_s"),
-            F.col(S.MACHINE).alias("km"), F.col(S.SHIFT).alias("ks"), S.DATE, "n",
-        )
-    keys = ["has_m", "has_s", "km", "ks", S.DATE]
-    fd, ct = filter_days.alias("fd"), counts.alias("ct")
-    on = [F.col(f"fd.{k}").eqNullSafe(F.col(f"ct.{k}")) for k in keys]
-    # The exploded side grows with filters times days, which static estimates
-    # do not see; a shuffle join is planned and adaptive execution may still
-    # broadcast a side once its real size is known.
-    per_day = fd.join(ct.hint("shuffle_hash"), on, "inner").select("fd.*", F.col("ct.n").alias("n"))
-    w_days = Window.partitionBy("fkey").orderBy(F.col(S.DATE).asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    needed = per_day.withColumn("before", F.sum("n").over(w_days) - F.col("n")).where(F.col("before") < limit) \
-        .drop("n", "before")
-
-    # Step 2: the head of every needed (shape key, day) group. The log is first
-    # cut to the groups some filter needs, then limited inside each task.
-    groups = needed.select(*keys).distinct()
-    # One scan: each row is emitted once per shape in use, keyed for that shape.
-    shape_keys = F.array(*[F.struct(*_shape_keys(has_m, has_s)) for has_m, has_s in shapes])
-    heads = log.select(F.inline(shape_keys), *S.ENRICHED_COLUMNS)
-    hs, gs = heads.alias("hs"), groups.alias("gs")
-    heads = hs.join(gs, [F.col(f"hs.{k}").eqNullSafe(F.col(f"gs.{k}")) for k in keys], "left_semi")
-    w_group = Window.partitionBy(*keys).orderBy(*order)
-    heads = heads.withColumn("pos", F.row_number().over(w_group)).where(F.col("pos") <= limit).drop("pos")
-
-    nd, hd = needed.alias("nd"), heads.alias("hd")
-    on = [F.col(f"nd.{k}").eqNullSafe(F.col(f"hd.{k}")) for k in keys]
-    candidates = nd.join(hd, on, "inner").select(F.col("nd.fkey").alias("fkey"),
-                                                 *[F.col(f"hd.{c}").alias(c) for c in S.ENRICHED_COLUMNS])
-    w_final = Window.partitionBy("fkey").orderBy(*order)
-    return (
-        candidates.withColumn("rank", F.row_number().over(w_final).cast("int"))
-        .where(F.col("rank") <= limit)
+    # Only the shapes that some filter has are computed (at most four, read on the driver).
+    shapes = [(r["has_m"], r["has_s"]) for r in asked.select("has_m", "has_s").distinct().collect()]
+    rows = _keyed_by_shape(log, shapes or [(False, False)])
+
+    in_order = Window.partitionBy(*key).orderBy("day")
+    days = rows.groupBy(*key, "day").agg(F.count("*").alias("n")).select(
+        *key, "day", F.row_number().over(in_order).alias("at"), (F.sum("n").over(in_order) - F.col("n")).alias("before"))
+
+    # The first existing day on or after each first day asked for.
+    marks = days.select(*key, "day", F.lit(1).alias("kind"), F.struct("at", "before").alias("start")).unionByName(
+        asked.select(*key, F.col("first").alias("day"), F.lit(0).alias("kind")).distinct(), allowMissingColumns=True)
+    ahead = Window.partitionBy(*key).orderBy(F.desc("day"), F.desc("kind"))
+    starts = marks.withColumn("start", F.last("start", ignorenulls=True).over(ahead)).where("kind = 0 AND start IS NOT NULL")
+    needed = (
+        asked.join(starts.select(*key, F.col("day").alias("first"), "start"), [*key, "first"])
+        .select("fkey", *key, "last", F.col("start.before").alias("skipped"),
+                F.explode(F.sequence("start.at", F.col("start.at") + limit - 1)).alias("at"))
+        .join(days, [*key, "at"])
+        .where((F.col("day") <= F.col("last")) & (F.col("before") < F.col("skipped") + limit))
+        .select("fkey", *key, "day")
     )
 
+    order = search_order()
+    place = F.row_number().over(Window.partitionBy(*key, "day").orderBy(*order))
+    # Stored, the table has a known size: Spark broadcasts it to the log if it is small, and shuffles otherwise.
+    needed = stored(needed, "searched-days")
+    rows = rows.join(needed.select(*key, "day").distinct(), [*key, "day"], "left_semi")
+    heads = rows.withColumn("place", place).where(F.col("place") <= limit)
+    answers = needed.join(heads, [*key, "day"]).select("fkey", *S.ENRICHED_COLUMNS)
+    rank = F.row_number().over(Window.partitionBy("fkey").orderBy(*order))
+    return answers.withColumn("rank", rank.cast("int")).where(F.col("rank") <= limit)
+
 
 def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> tuple[DataFrame, DataFrame]:
     """Answer every logged search against the enriched log, as ``search`` would one by one.
@@ -197,84 +175,43 @@ def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEAR
     return out.select("request_id", "rank", *S.ENRICHED_COLUMNS), rejected
 
 
-ALERTS_ROUTE = "/kpi/alerts"
-
-
-def _json_array(report: DataFrame) -> DataFrame:
-    """A bounded report as one JSON array text (rows sorted by their first column)."""
-    from shopfloor.sources.json_export import json_safe
-
-    report = json_safe(report)
-    cols = report.columns
-    rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in cols])))
-    return report.agg(F.to_json(rows, {"ignoreNullFields": "false"}).alias("body"),
-                      F.count(F.lit(1)).alias("items"))
+JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None = None) -> DataFrame:
+def replay_requests(requests: DataFrame, log: DataFrame, reports: DataFrame) -> DataFrame:
     """Recompute the response of every logged request, one row per request.
 
     Columns: ``request_id``, ``endpoint``, ``status`` (200, 400 for invalid
     search dates, 404 for unknown machines and routes), ``items`` (elements in the
-    response) and ``body`` (the JSON response text). Reports that are the
-    same for every request of a route are computed once and joined to their
-    requests. The alert list grows with the log, so it is never folded into
-    one value: it is written once as JSON Lines to ``alerts_path`` and its
-    requests carry that path in ``body_path`` instead of a body.
+    response), ``body`` (the JSON response text) and ``body_path``.
+    ``reports`` holds the response of every route that answers all its
+    requests alike: ``endpoint``, ``items`` and either ``body`` or, for
+    reports that grow with the plant or the log, ``body_path``, the folder they are stored in.
     """
-    from shopfloor.operators.alerts import alerts as alert_rows
-    from shopfloor.operators.dashboard import dashboard_aggregates, reports_from_aggregates
-    from shopfloor.sources.json_export import json_safe, to_json_lines
-
-    # Every fixed report comes from one grouping-sets pass over the log.
-    reports = reports_from_aggregates(dashboard_aggregates(log))
-    lists = {"/kpi/machines": "kpi_machines", "/kpi/shifts": "kpi_shifts", "/kpi/operators": "kpi_operators",
-             "/kpi/trends": "kpi_trends", "/machines/": "machines"}
-    objects = {"/kpi/global": "kpi_global", "/health/": "health"}
-    bodies = None
-    for route, name in lists.items():
-        b = _json_array(reports[name]).select(F.lit(route).alias("endpoint"), "items", "body")
-        bodies = b if bodies is None else bodies.unionByName(b)
-    for route, name in objects.items():
-        obj = json_safe(reports[name])
-        b = obj.select(F.lit(route).alias("endpoint"), F.lit(1).cast("bigint").alias("items"),
-                       F.to_json(F.struct(*obj.columns), {"ignoreNullFields": "false"}).alias("body"))
-        bodies = bodies.unionByName(b)
-    # Seven one-row bodies: a fixed-size table, safe to broadcast.
-    fixed = requests.join(F.broadcast(bodies), "endpoint", "inner").select(
-        "request_id", "endpoint", F.lit(200).alias("status"), "items", "body",
-        F.lit(None).cast("string").alias("body_path"))
-
-    alerts_req = requests.where(F.col("endpoint") == F.lit(ALERTS_ROUTE))
-    if alerts_path is not None:
-        alert_list = alert_rows(log)
-        to_json_lines(alert_list).write.mode("errorifexists").text(alerts_path)
-        n_alerts = log.sparkSession.read.text(alerts_path).count()
-    else:
-        n_alerts = None
-    alerts_out = alerts_req.select(
-        "request_id", "endpoint", F.lit(200).alias("status"), F.lit(n_alerts).cast("bigint").alias("items"),
-        F.lit(None).cast("string").alias("body"), F.lit(alerts_path).cast("string").alias("body_path"))
+    no_path = F.lit(None).cast("string").alias("body_path")
+    # One small row per route, whatever the size of the reports.
+    own_answer = F.coalesce(F.col("endpoint").isin(DETAILS_ENDPOINT, SEARCH_ENDPOINT), F.lit(False))
+    alike = requests.where(~own_answer).join(F.broadcast(reports.withColumn("known", F.lit(True))), "endpoint", "left").select(
+        "request_id", "endpoint", F.when(F.col("known"), 200).otherwise(404).alias("status"),
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.when(F.col("known"), F.col("body")).otherwise(F.lit('{"error":"unknown route"}')).alias("body"), "body_path")
 
     req = details_requests(requests)
     summary = json_safe(machine_details_all(log.where(F.col(S.MACHINE).isNotNull())))
     det = req.join(summary, req["machine_id"] == summary[S.MACHINE], "left")
     found = det[S.MACHINE].isNotNull()
     detail_obj = F.to_json(F.struct(F.col("machine_id").alias("machine"),
-                                    *[summary[c] for c in summary.columns if c != S.MACHINE]),
-                           {"ignoreNullFields": "false"})
+                                    *[summary[c] for c in summary.columns if c != S.MACHINE]), JSON_OPTIONS)
     details_out = det.select(
         "request_id", F.lit(DETAILS_ENDPOINT).alias("endpoint"),
         F.when(found, 200).otherwise(404).alias("status"),
         F.when(found, 1).otherwise(0).cast("bigint").alias("items"),
-        F.when(found, detail_obj).otherwise(F.lit('{"error":"machine not found"}')).alias("body"),
-        F.lit(None).cast("string").alias("body_path"))
+        F.when(found, detail_obj).otherwise(F.lit('{"error":"machine not found"}')).alias("body"), no_path)
 
     answers, rejected = batch_search_requests(requests, log)
     search_req = requests.where(F.col("endpoint") == F.lit(SEARCH_ENDPOINT)).select("request_id")
     per_request = json_safe(answers).groupBy("request_id").agg(
-        F.to_json(F.sort_array(F.collect_list(F.struct("rank", *S.ENRICHED_COLUMNS))),
-                  {"ignoreNullFields": "false"}).alias("body"),
+        F.to_json(F.sort_array(F.collect_list(F.struct("rank", *S.ENRICHED_COLUMNS))), JSON_OPTIONS).alias("body"),
         F.count(F.lit(1)).alias("items"))
     search_out = (
         search_req.join(per_request, "request_id", "left")
@@ -284,11 +221,6 @@ def replay_requests(requests: DataFrame, log: DataFrame, alerts_path: str | None
             F.when(F.col("bad"), 400).otherwise(200).alias("status"),
             F.when(F.col("bad"), 0).otherwise(F.coalesce(F.col("items"), F.lit(0))).cast("bigint").alias("items"),
             F.when(F.col("bad"), F.to_json(F.struct(F.col("reason").alias("error"))))
-            .otherwise(F.coalesce(F.col("body"), F.lit("[]"))).alias("body"),
-            F.lit(None).cast("string").alias("body_path"))
+            .otherwise(F.coalesce(F.col("body"), F.lit("[]"))).alias("body"), no_path)
     )
-    routes = [*lists, *objects, ALERTS_ROUTE, DETAILS_ENDPOINT, SEARCH_ENDPOINT]
-    unknown = requests.where(~F.coalesce(F.col("endpoint").isin(*routes), F.lit(False))).select(
-        "request_id", "endpoint", F.lit(404).alias("status"), F.lit(0).cast("bigint").alias("items"),
-        F.lit('{"error":"unknown route"}').alias("body"), F.lit(None).cast("string").alias("body_path"))
-    return unknown.unionByName(fixed).unionByName(alerts_out).unionByName(details_out).unionByName(search_out)
+    return alike.unionByName(details_out).unionByName(search_out)

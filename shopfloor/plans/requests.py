@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.operators import requests as rq
+from shopfloor.plans.exports import refresh_dashboard
+from shopfloor.sources.json_export import read_json_lines
 from shopfloor.sources.tables import API_REQUESTS, read_enriched_log, read_log, read_table
 from shopfloor.sources.workspace import new_run_dir
 
@@ -27,8 +32,30 @@ def batch_search_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers
 
 
+# The stored dashboard report that answers each route, as a list of rows or as one object.
+LIST_ROUTES = {"/kpi/machines": "kpi_machines", "/kpi/shifts": "kpi_shifts", "/kpi/operators": "kpi_operators",
+               "/kpi/trends": "kpi_trends", "/kpi/alerts": "kpi_alerts", "/machines/": "machines"}
+OBJECT_ROUTES = {"/kpi/global": "kpi_global", "/health/": "health"}
+
+
+def replay(requests: DataFrame, log: DataFrame, base: str) -> DataFrame:
+    """The response of every logged request; lists are stored once under ``base`` and returned by their path."""
+    spark = log.sparkSession
+    path, _ = refresh_dashboard(log, base)
+    lists = [
+        read_json_lines(spark, f"{path}/{name}").agg(F.count("*").alias("items")).select(
+            F.lit(route).alias("endpoint"), "items", F.lit(None).cast("string").alias("body"), F.lit(f"{path}/{name}").alias("body_path"))
+        for route, name in LIST_ROUTES.items()
+    ]
+    objects = [
+        read_json_lines(spark, f"{path}/{name}").select(
+            F.lit(route).alias("endpoint"), F.lit(1).cast("bigint").alias("items"), F.col("json").alias("body"),
+            F.lit(None).cast("string").alias("body_path"))
+        for route, name in OBJECT_ROUTES.items()
+    ]
+    return rq.replay_requests(requests, log, reduce(DataFrame.unionByName, lists + objects))
+
+
 def replay_api_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recomputed response of every logged request, of every route."""
-    run = new_run_dir(spark, "replay")
-    return rq.replay_requests(read_table(spark, data_dir, API_REQUESTS), read_enriched_log(spark, data_dir),
-                              alerts_path=f"{run}/alerts")
+    return replay(read_table(spark, data_dir, API_REQUESTS), read_enriched_log(spark, data_dir), new_run_dir(spark, "replay"))

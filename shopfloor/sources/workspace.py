@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +32,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder, for one run of job ``name``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Later steps then start from those files, so a lost executor costs only
+    the tasks it was running. The folder stays until its owner clears the
+    shared folder, because results may still be read from it lazily.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopfloor import operators as op
 from shopfloor import schema as S
-from shopfloor.operators.requests import batch_machine_exists, replay_requests
+from shopfloor.operators.requests import batch_machine_exists, search_many
+from shopfloor.plans.requests import replay
 from shopfloor.sources.tables import read_enriched_log, read_table
 
 
@@ -17,7 +18,7 @@ def test_replay_bodies(spark, data_root, scratch):
     d = os.path.join(data_root, "odd")
     log = read_enriched_log(spark, d)
     requests = read_table(spark, d, "api_requests")
-    out = replay_requests(requests, log, alerts_path=os.path.join(scratch, "alerts"))
+    out = replay(requests, log, scratch)
     rows = {r["request_id"]: r for r in out.collect()}
     assert len(rows) == requests.count()
 
@@ -25,8 +26,9 @@ def test_replay_bodies(spark, data_root, scratch):
     for r in rows.values():
         by_route.setdefault(r["endpoint"], []).append(r)
 
-    machines = json.loads(by_route["/kpi/machines"][0]["body"])
-    assert len(machines) == op.kpi_by_machine(log).count()
+    machines = by_route["/kpi/machines"][0]
+    assert machines["body"] is None and machines["items"] == op.kpi_by_machine(log).count()
+    assert spark.read.json(machines["body_path"]).count() == machines["items"]
     glob = json.loads(by_route["/kpi/global"][0]["body"])
     assert glob["cycles_totaux"] == log.count()
     assert json.loads(by_route["/health/"][0]["body"]) == {"data_records": log.count()}
@@ -54,13 +56,30 @@ def test_replay_bodies(spark, data_root, scratch):
             break
 
 
-def test_replay_answers_unknown_routes_and_writes_nan_as_null(spark, edge_log):
+def test_replay_answers_unknown_routes_and_writes_nan_as_null(spark, edge_log, scratch):
     log = op.enrich(edge_log.withColumn("temperature", F.lit(float("nan"))))
     # Requests made up for the test.
     asked = [(1, "/nowhere/", None, None), (2, "/machines/{id}/details", "M01", None), (3, "/search/", None, "M01"), (4, None, None, None)]
     requests = spark.createDataFrame(
         [(*a, None, None, None) for a in asked],
         "request_id long, endpoint string, machine_id string, machine string, shift string, date_from string, date_to string")
-    got = {r["request_id"]: r for r in replay_requests(requests, log).collect()}
+    got = {r["request_id"]: r for r in replay(requests, log, scratch).collect()}
     assert {k: r["status"] for k, r in got.items()} == {1: 404, 2: 200, 3: 200, 4: 404}
     assert "NaN" not in got[2]["body"] + got[3]["body"] and '"temperature":null' in got[3]["body"]
+
+
+def test_bulk_search_with_far_dates_and_days_over_the_limit(spark):
+    # Invented cycles: a day with more rows than the limit, and dates that no calendar walk should visit.
+    days = [None, "0900-01-01", *["2025-01-01"] * 5, "2025-01-02", "9999-12-31"]
+    log = op.enrich(spark.createDataFrame(
+        [(d, "M1" if k % 2 else None, "Nuit", str(k)) for k, d in enumerate(days)], "date string, machine string, shift string, operateur string"
+    ).select(*(F.col(f.name).cast(f.dataType) if f.name in ("date", "machine", "shift", "operateur") else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in S.LOG_SCHEMA.fields)))
+    asked = [("all", None, None, None, None), ("to", None, None, None, "2025-01-01"), ("from", None, None, "2025-01-02", None),
+             ("machine", "M1", "Nuit", "0001-01-01", None), ("reversed", None, None, "2025-01-02", "2025-01-01"), ("unknown", "M9", None, None, None)]
+    filters = spark.createDataFrame(asked, "fkey string, m string, s string, d0 string, d1 string") \
+        .withColumns({"d0": F.col("d0").cast("date"), "d1": F.col("d1").cast("date")})
+    got = {}
+    for r in search_many(filters, log, limit=4).orderBy("fkey", "rank").collect():
+        got.setdefault(r["fkey"], []).append(int(r["operateur"]))
+    assert got == {"all": [0, 1, 2, 4], "to": [1, 2, 4, 6], "from": [7, 8], "machine": [1, 3, 5, 7]}
