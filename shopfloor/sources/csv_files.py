@@ -7,6 +7,7 @@ to columns by header name, never by position.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import schema as S
 from shopfloor.operators.normalize import normalize_types
+from shopfloor.sources import fs
 
 # CSV dialect used for reading and writing: RFC 4180 quoting (a quote inside a
 # quoted field is doubled), line breaks allowed inside quoted fields, and no
@@ -33,27 +35,28 @@ CSV_OPTIONS = {
 # character that cannot occur in delivered text.
 READ_NULL_MARKER = "\u0000"
 
+# Files whose headers are read at the same time.
+HEADER_READERS = 16
 
-def csv_read_options() -> dict[str, str]:
-    """Reader options for delivered CSV: the shared dialect, all text, NULL only for empty fields."""
-    return {**CSV_OPTIONS, "inferSchema": "false", "nullValue": READ_NULL_MARKER}
 
+def read_layouts(spark: SparkSession, paths: list[str], multi_line: bool = True) -> list[DataFrame]:
+    """One table per header that occurs among the CSV files under ``paths``, every column text.
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """Read one delivery (a folder or file of CSV files sharing one header layout).
-
-    Column names come from the header, every column is text, and each file's
-    header is checked against the first one (``enforceSchema=false``), so a
-    file whose columns are in another order fails loudly instead of being
-    bound by position.
+    Only the first line of each file is looked at beforehand, to group the
+    files; files with the same header are read together. Empty files are left
+    out. Spark takes brackets and braces in a file's name for a pattern, so such names are not found.
     """
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("inferSchema", "false")
-        .option("enforceSchema", "false")
-        .option("nullValue", READ_NULL_MARKER)
-        .csv(path)
-    )
+    files = [f for p in paths for f in fs.data_files(spark, p)]
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        headers = list(readers.map(lambda f: fs.first_line(spark, f), files))
+    layouts: dict[str, list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            layouts.setdefault(header, []).append(file)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file with a header under {', '.join(paths)}")
+    options = {**CSV_OPTIONS, "inferSchema": "false", "nullValue": READ_NULL_MARKER, "multiLine": str(multi_line).lower()}
+    return [spark.read.options(**options).option("enforceSchema", "false").csv(group) for group in layouts.values()]
 
 
 def with_lineage(lines: DataFrame) -> DataFrame:
@@ -69,21 +72,21 @@ def with_lineage(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def read_production_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Delivered production lines from one or more deliveries, bound by header name.
+def read_production_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Delivered production lines from CSV files, folders or globs, bound by each file's own header.
 
-    Deliveries may order their columns differently; each is read with its
-    own header and the results are combined by name. Columns beyond the log
-    schema are carried through unchanged (a column missing from a delivery
-    reads as NULL there). ``line_no`` is returned as an int; a delivery
-    without lineage columns gets them from ``with_lineage``.
+    Files may order their columns differently, also within one folder.
+    Columns beyond the log schema are carried through unchanged (a column
+    missing from a file reads as NULL there); a file that lacks a log column
+    is refused by name. ``line_no`` is returned as an int; files without
+    lineage columns get them from ``with_lineage``. With ``multi_line`` a quoted
+    field may hold line breaks; files known to have none are read faster
+    without it, because Spark can then split a large file over several tasks.
     """
-    if isinstance(paths, str):
-        paths = [paths]
     parts = []
-    for p in paths:
-        df = read_delivery(spark, p)
-        S.require_log_columns(df, p)
+    for df in read_layouts(spark, [paths] if isinstance(paths, str) else paths, multi_line):
+        if S.missing_columns(df.columns):
+            S.require_log_columns(df, df.inputFiles()[0])
         parts.append(with_lineage(df))
     lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     lead = [c for c in (S.SOURCE_FILE, S.LINE_NO) if c in lines.columns]

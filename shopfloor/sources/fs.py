@@ -36,6 +36,38 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Files that ``path`` (a file, a folder or a glob) names, and those directly under its folders.
+
+    As in Spark's own listing, names that start with ``_`` or ``.`` are not data.
+    """
+    fs, p = _path(spark, path)
+    found = []
+    for status in fs.globStatus(p) or []:
+        found += fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+    return sorted(str(f.getPath()) for f in found if f.isFile() and f.getPath().getName()[0] not in "_.")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 text file, compressed or not; None if it is empty."""
+    fs, p = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    stream = fs.open(p)
+    try:
+        text = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to the new path ``target``."""
+    fs, p = _path(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file at ``path``; fails if it already exists."""
     fs, p = _path(spark, path)

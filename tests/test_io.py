@@ -61,14 +61,29 @@ def test_csv_binds_by_header_name(spark, scratch):
     assert [tuple(r) for r in got.select(*cols).collect()] == [data[0], data[0]]
 
 
-def test_csv_mixed_layout_in_one_delivery_fails(spark, scratch):
+def test_csv_files_of_one_folder_bind_by_their_own_headers(spark, scratch):
     cols = S.LOG_COLUMNS
-    df = spark.createDataFrame([tuple(str(i) for i in range(10))], ", ".join(f"{c} string" for c in cols))
-    folder = os.path.join(scratch, "mixed")
-    df.select(*cols).write.options(**CSV_OPTIONS).csv(os.path.join(folder, "one"))
-    df.select(*reversed(cols)).write.options(**CSV_OPTIONS).csv(os.path.join(folder, "two"))
-    with pytest.raises(Exception):
-        read_production_csv(spark, os.path.join(folder, "*")).collect()
+    header, line = ",".join(cols), ",".join(str(i) for i in range(10))
+    files = {"a 1.csv": (header, line), "b.csv": (",".join(reversed(cols)), ",".join(str(i) for i in reversed(range(10)))), "c.csv": (header, line)}
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    got = read_production_csv(spark, scratch)
+    assert [tuple(r) for r in got.select(*cols).collect()] == [tuple(str(i) for i in range(10))] * 3
+    with open(os.path.join(scratch, "short.csv"), "w") as fh:
+        fh.write("date,machine\n2025-01-01,A001\n")
+    with pytest.raises(S.MissingColumnsError, match="short.csv.*defauts"):
+        read_production_csv(spark, scratch)
+
+
+def test_plain_csv_file_is_split_over_tasks(spark, scratch):
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w") as fh:
+        fh.write(",".join(S.LOG_COLUMNS) + "\n" + (",".join(["x" * 100] * 10) + "\n") * 10_000)
+    whole, split = (read_production_csv(spark, path, multi_line=m) for m in (True, False))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert whole.count() == split.count() == 10_000
 
 
 def test_json_lines_export(spark, scratch):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
@@ -12,8 +14,9 @@ from shopfloor import operators as op
 from shopfloor import schema as S
 from shopfloor.functions.measures import alert_condition
 from shopfloor.plans.landing import read_ingested
+from shopfloor.sources.csv_files import CSV_OPTIONS
 from shopfloor.streaming import jobs as J
-from shopfloor.streaming.sources import open_line_stream
+from shopfloor.streaming.sources import open_line_stream, start_landing
 
 
 def landing_batches(spark, data_root, n=3):
@@ -92,18 +95,45 @@ def test_stream_refuses_wrong_layout(spark, data_root, scratch):
         open_line_stream(spark, folder)
 
 
-def test_csv_landing_stream(spark, arrivals, scratch):
-    from shopfloor.sources.csv_files import CSV_OPTIONS
-
+def test_csv_files_land_by_their_own_headers(spark, arrivals, scratch):
     raw, batches, landing = arrivals
     cols = [S.SOURCE_FILE, S.LINE_NO] + S.LOG_COLUMNS + [S.COMMENT]
-    table, quarantine, ck = (os.path.join(scratch, x) for x in ("log", "quarantine", "ck"))
-    for i, batch in enumerate(batches[:2]):
-        batch.select(*cols).coalesce(1).write.options(**CSV_OPTIONS).csv(os.path.join(landing, f"part-{i:03d}"))
-        lines = open_line_stream(spark, landing + "/*", fmt="csv")
-        for q in J.start_ingest(lines, table, quarantine, ck):
+    landed, table, quarantine, ck = (os.path.join(scratch, x) for x in ("landed", "log", "quarantine", "ck"))
+    for i, (batch, order) in enumerate(zip(batches, (cols, cols[::-1], cols), strict=True)):
+        batch.select(*order).coalesce(1).write.options(**CSV_OPTIONS).csv(os.path.join(landing, f"part-{i:03d}"))
+        start_landing(spark, landing + "/*", landed, ck + "-landing").awaitTermination()
+        for q in J.start_ingest(open_line_stream(spark, landed + "/*"), table, quarantine, ck):
             q.awaitTermination()
     got = read_ingested(spark, table)
-    sent = batches[0].unionByName(batches[1])
-    ok, msg = same_rows(spark_rows(got), spark_rows(typed(sent).select(*got.columns)))
+    ok, msg = same_rows(spark_rows(got), spark_rows(typed(raw).select(*got.columns)))
+    assert ok, msg
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_later_file_without_log_columns_is_refused(spark, arrivals, scratch, fmt):
+    _, batches, landing = arrivals
+    landed, ck = os.path.join(scratch, "landed"), os.path.join(scratch, "ck")
+    for i, dropped in enumerate([[], [S.OPERATOR, S.DEFECTS]]):
+        batches[i].drop(*dropped).coalesce(1).write.format(fmt).option("header", "true").save(os.path.join(landing, f"part-{i}"))
+        query = start_landing(spark, landing + "/*", landed, ck, fmt=fmt)
+        if dropped:
+            with pytest.raises(StreamingQueryException, match=f"{S.OPERATOR}.*{S.DEFECTS}"):
+                query.awaitTermination()
+        else:
+            query.awaitTermination()
+    assert spark.read.parquet(landed + "/*").count() == batches[0].count()
+
+
+def test_restart_after_a_crash_between_snapshot_and_commit(spark, arrivals, scratch):
+    _, batches, landing = arrivals
+    base, ck, crashed = (os.path.join(scratch, x) for x in ("trend", "ck", "crashed"))
+    for i in range(2):
+        deliver(batches[i], landing, i)
+        J.start_daily_trend(open_line_stream(spark, landing + "/*"), base, ck).awaitTermination()
+    # The checkpoint as a crash leaves it: the second snapshot is published, its commit is not written.
+    shutil.copytree(ck, crashed, ignore=lambda folder, names: [n for n in names if folder.endswith("commits") and n.strip(".").startswith("1")])
+    deliver(batches[2], landing, 2)
+    J.start_daily_trend(open_line_stream(spark, landing + "/*"), base, crashed).awaitTermination()
+    log = typed(batches[0].unionByName(batches[1]).unionByName(batches[2])).select(*S.ENRICHED_COLUMNS)
+    ok, msg = same_rows(spark_rows(J.read_snapshot(spark, base)), spark_rows(op.daily_trend(log)))
     assert ok, msg
