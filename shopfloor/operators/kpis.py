@@ -106,17 +106,27 @@ def global_stats(log: DataFrame) -> DataFrame:
 def approx_global_stats(log: DataFrame, lg_registers: int = 14) -> DataFrame:
     """As ``global_stats``, with HyperLogLog distinct counts from 2 ** ``lg_registers`` registers (14: error about 0.8%).
 
-    Exact distinct counts shuffle every distinct value; the sketch keeps a
-    fixed-size register array per task, so it stays one cheap pass on any log.
+    Exact distinct counts shuffle every distinct value; a sketch keeps a
+    fixed-size register array per task. The sketches read the two name
+    columns only, and the totals the measures only, so that the totals stay
+    in generated code.
     """
-    return log.agg(
+    sketches = log.agg(
+        F.struct(
+            approx_count_distinct_with_null(S.MACHINE, lg_registers).alias("machines"),
+            approx_count_distinct_with_null(S.OPERATOR, lg_registers).alias("operators"),
+        )
+    )
+    totals = log.agg(
         F.sum(S.QUANTITY).cast("bigint").alias("production_totale"),
         F.sum(S.DEFECTS).cast("bigint").alias("defauts_totaux"),
         F.avg(S.EFFICIENCY).alias("efficacite_globale"),
-        approx_count_distinct_with_null(S.MACHINE, lg_registers).alias("nombre_machines"),
-        approx_count_distinct_with_null(S.OPERATOR, lg_registers).alias("nombre_operateurs"),
         F.count(F.lit(1)).alias("cycles_totaux"),
     )
+    return totals.withColumn("distinct", sketches.scalar()).select(
+        "production_totale", "defauts_totaux", "efficacite_globale",
+        F.col("distinct.machines").alias("nombre_machines"), F.col("distinct.operators").alias("nombre_operateurs"), "cycles_totaux",
+    )
 
 
 def _machine_summary():
