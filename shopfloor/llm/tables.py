@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.sources.workspace import new_run_dir, shared_dir
+from shopfloor.sources.workspace import shared_dir
 
 
 def whole_text(name: str = "text") -> Column:
@@ -13,18 +13,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    Later steps then start from those files, so a lost executor costs only
-    the tasks it was running. The folder stays until its owner clears the
-    checkpoint folder, because results may still be read from it lazily.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` saved in the shared checkpoint folder: for small tables inside loops."""
     shared_dir(df.sparkSession)
