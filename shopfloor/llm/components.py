@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import checkpointed
+from shopfloor.llm.tables import checkpointed, join_groups
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -13,8 +13,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hangs its larger
     neighbours on the smallest node it sees, then its smaller ones. Each
-    step is a grouped minimum and a join, so a node with very many links is
-    pre-aggregated and its join can be split. Links are read in both
+    step is a grouped minimum, pre-aggregated in each task, and a join that
+    leaves the links of the busiest nodes where they are. Links are read in both
     directions; links to itself, repeated links and links with a NULL end
     change nothing. Nodes without any link are not returned.
     """
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     stars = checkpointed(links.where(usable).select(high.alias("node"), low.alias("to")).distinct())
     state = _signature(stars)
     while state[0]:
-        stars = checkpointed(_hang_smaller(_hang_larger(stars)).distinct())
+        stars = checkpointed(_hang_smaller(checkpointed(_hang_larger(stars).distinct())).distinct())
         before, state = state, _signature(stars)
         if state == before:
             break
@@ -39,17 +39,20 @@ def _signature(links: DataFrame) -> tuple:
 
 def _hang_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    lowest = both.groupBy("node").agg(F.min("to").alias("low"))
     return (
-        both.join(lowest, "node")
+        join_groups(both, _lowest(both), ["node"], "links")
         .where(F.col("to") > F.col("node"))
         .select(F.col("to").alias("node"), F.least("node", "low").alias("to"))
     )
 
 
+def _lowest(links: DataFrame) -> DataFrame:
+    return checkpointed(links.groupBy("node").agg(F.min("to").alias("low"), F.count("*").alias("links")))
+
+
 def _hang_smaller(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.min("to").alias("low"))
-    moved = links.join(lowest, "node").where(F.col("to") != F.col("low"))
+    lowest = _lowest(links)
+    moved = join_groups(links, lowest, ["node"], "links").where(F.col("to") != F.col("low"))
     return moved.select(F.col("to").alias("node"), F.col("low").alias("to")).unionByName(
         lowest.select("node", F.col("low").alias("to"))
     )

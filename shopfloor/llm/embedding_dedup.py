@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
-from shopfloor.llm.tables import checkpointed
+from shopfloor.llm.tables import checkpointed, join_groups
 from shopfloor.sources.workspace import stored
 
 # Vectors compared at once in a cell and in a pair of blocks; rows of neighbours given to one task call.
@@ -59,13 +59,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, neighbours: int =
         "distinct-vectors",
     )
     found = _groups(nodes, threshold, neighbours, recall, most_rounds)
-    lowest = found.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    linked = found.join(lowest, "component").select("node", "links", "component_id")
-    per_vector = nodes.join(linked, "node", "left").select(
-        *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    lowest = checkpointed(found.groupBy("component").agg(F.min("vec_id").alias("component_id"), F.count("*").alias("members")))
+    linked = join_groups(found, lowest, ["component"], "members").select("node", "links", "component_id")
+    per_vector = stored(
+        nodes.join(linked, "node", "left").select(
+            *same, "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+        ),
+        "linked-vectors",
     )
     single = rows.where(~F.col("usable")).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    result = rows.where("usable").join(per_vector, same).select("vec_id", "n_links", "component_id").unionByName(single)
+    result = join_groups(rows.where("usable"), per_vector, same, "copies").select("vec_id", "n_links", "component_id").unionByName(single)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -100,8 +103,8 @@ def _cell_lists(nodes: DataFrame, total: int, neighbours: int, seed: int) -> Dat
     )
     keys = ["turn", "label", "size", "cell"]
     celled = celled.withColumn("size", F.size("embedding"))
-    counts = celled.groupBy(*keys).agg(F.ceil(F.count("*") / (4 * CELL_ROWS)).alias("parts"))
-    dealt = celled.join(counts, keys).withColumn("part", F.pmod(F.xxhash64("node", "turn", F.lit(seed)), "parts"))
+    counts = checkpointed(celled.groupBy(*keys).agg(F.ceil(F.count("*") / (4 * CELL_ROWS)).alias("parts")))
+    dealt = join_groups(celled, counts, keys, "parts").withColumn("part", F.pmod(F.xxhash64("node", "turn", F.lit(seed)), "parts"))
     return dealt.groupBy(*keys, "part").applyInPandas(partial(_within, neighbours=neighbours), LIST)
 
 
@@ -147,12 +150,17 @@ def _descend(nodes: DataFrame, lists: DataFrame, total: int, threshold: float, n
     """Refine the lists until hardly any gains another pair at the threshold."""
     reached = _reached(lists, threshold)
     for _ in range(most_rounds):
-        # A vector is in few lists but its own copies', so no center has more members than a small multiple of a list.
+        # Some vectors are in very many lists; the members of such a center are dealt to several tasks.
         members = reduce(DataFrame.union, (lists.select("node", "to"), lists.select("to", "node"), nodes.select("node", "node"))).toDF("center", "member").distinct()
         last = lists.groupBy("node").agg(F.min("cosine").alias("last"))
-        vectors = nodes.select("node", "embedding").join(last, "node", "left")
+        members = checkpointed(members)
+        sizes = checkpointed(members.groupBy("center").agg(F.count("*").alias("size")))
+        # Being a member is mutual, so a vector is sent to as many centers as it has members itself.
+        vectors = checkpointed(nodes.select("node", "embedding").join(last, "node", "left").join(sizes.toDF("node", "sent"), "node"))
         tasks = F.lit(max(1, total * 2 * neighbours // CENTER_ROWS))
-        joined = members.join(vectors, F.col("member") == F.col("node")).withColumn("task", F.pmod(F.xxhash64("center"), tasks))
+        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / CELL_ROWS))
+        joined = join_groups(join_groups(members, sizes, ["center"], "size").withColumnRenamed("member", "node"), vectors, ["node"], "sent")
+        joined = joined.withColumn("task", F.pmod(F.xxhash64("center", part), tasks))
         better = joined.select("task", "center", "node", "embedding", "last").groupBy("task").applyInPandas(partial(_local_join, neighbours=neighbours), LIST)
         lists = _nearest(lists.unionByName(better), neighbours)
         before, reached = reached, _reached(lists, threshold)
@@ -182,9 +190,9 @@ def _local_join(group: pd.DataFrame, neighbours: int) -> pd.DataFrame:
 
 def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
     """All links inside each group, counted in pairs of blocks."""
-    counts = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    counts = checkpointed(grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     blocks = (
-        grouped.join(counts, "component")
+        join_groups(grouped, counts, ["component"], "blocks")
         .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})

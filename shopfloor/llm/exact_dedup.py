@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import whole_text
+from shopfloor.llm.tables import join_groups, whole_text
 from shopfloor.sources.workspace import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -82,9 +82,11 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
     shuffled = flagged.where("may_repeat").select("doc_id", "digest")
-    groups = shuffled.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(
+        shuffled.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "equal-texts"
+    )
     return (
-        shuffled.join(groups, "digest")
+        join_groups(shuffled, groups, ["digest"], "group_size")
         .unionByName(single)
         .select(
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
-from shopfloor.llm.tables import whole_text
+from shopfloor.llm.tables import checkpointed, join_groups, whole_text
 from shopfloor.sources.workspace import stored
 
 SEED = 42
@@ -84,14 +84,14 @@ def simhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     ids = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     prints = stored(with_fingerprint(ids, "text", shingle_words).drop("text"), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-fingerprints")
     linked = connected_components(near_links(classes.select("fingerprint"), max_bits), "a", "b")
     rooted = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
+        "fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("root")
     )
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    lowest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")), "components")
+    named = stored(join_groups(rooted, lowest, ["root"], "members").select("fingerprint", "component_id", "copies"), "named-fingerprints")
+    return join_groups(prints, named, ["fingerprint"], "copies").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -109,10 +109,10 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE).collect() if depth else []
     levels = tree_levels(np.array([r[0] for r in sample], np.int64).view(np.uint64), depth)
     routed = prints.mapInArrow(partial(_route, levels=levels, max_bits=max_bits), "leaf long, fingerprint long, lives_here boolean")
-    sizes = routed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    sizes = checkpointed(routed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     blocks = (
-        routed.join(sizes, "leaf")
+        join_groups(routed, sizes, ["leaf"], "blocks")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("other") != F.col("own")) | (F.col("blocks") == 1))

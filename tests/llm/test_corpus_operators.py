@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shopfloor.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash, toxicity, url_filter, warc
+from shopfloor.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash, tables, toxicity, url_filter, warc
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.url_examples import labelled_urls
 
@@ -41,6 +41,15 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {3: 3, 4: 3, 5: 3, 9: 3, 7: 7, 8: 7} | dict.fromkeys(range(20, 61), 20)
 
 
+def test_large_and_small_groups_join_alike(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LARGEST_GROUPS", 2)
+    # One group with a third of the rows, three of equal size, and one that is missing on the other side.
+    rows = spark.createDataFrame([(k, k % 3 and 1 + k % 4) for k in range(60)], "id long, key long")
+    groups = rows.where("key != 4").groupBy("key").count()
+    got = tables.join_groups(rows, groups, ["key"], "count")
+    same_rows(got.collect(), rows.join(groups, "key").collect())
+
+
 def test_exact_copies(docs):
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_copies(docs).collect()}
     assert got == {
