@@ -22,17 +22,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner") -> DataFrame:
     """``rows`` joined on ``keys`` to ``groups``, a stored table with one row per group and a measure of its ``size``.
 
     The rows of the ``LARGEST_GROUPS`` largest groups stay where they are, as
     those groups are broadcast; so no task has to read a whole large group.
     The rows of all other groups are shuffled. Both parts together are the
-    plain inner join; no key may be NULL.
+    plain join, inner or left; no key may be NULL.
     """
     largest = checkpointed(groups.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS))
     others = rows.join(F.broadcast(largest.select(keys)), keys, "left_anti")
-    return rows.join(F.broadcast(largest), keys).unionByName(others.join(groups, keys))
+    return rows.join(F.broadcast(largest), keys).unionByName(others.join(groups, keys, how))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int = 50_000) -> DataFrame:

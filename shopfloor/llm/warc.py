@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.exact_dedup import repeat_filter, with_repeat_flag
-from shopfloor.llm.tables import whole_text
+from shopfloor.llm.tables import join_groups, whole_text
+from shopfloor.sources.workspace import stored
 
 BLANK = "\r\n\r\n"
 SHORTEST_REVISIT = 1000
@@ -49,13 +50,14 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     """
     rows = pages.select("page_id", "url", whole_text("html").alias("html")).withColumn("digest", F.sha2("html", 256))
     long = F.octet_length("html") >= shortest_revisit
-    repeated = (
-        rows.where(long).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    repeated = stored(
+        rows.where(long).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1"),
+        "repeated-payloads",
     )
     # Pages whose payload surely occurs once stay where they are; only the others are shuffled.
     flagged = with_repeat_flag(rows, *repeat_filter(rows.select("digest")))
     single = flagged.where(~F.col("may_repeat")).withColumn("original", F.lit(None).cast(repeated.schema["original"].dataType))
-    joined = flagged.where("may_repeat").join(repeated.select("digest", "original"), "digest", "left").withColumn(
+    joined = join_groups(flagged.where("may_repeat"), repeated, ["digest"], "copies", "left").drop("copies").withColumn(
         "original", F.when(F.col("page_id") != F.col("original"), F.col("original"))
     ).unionByName(single)
     size = rows.agg(F.avg(F.octet_length("html"))).first()[0] or 0

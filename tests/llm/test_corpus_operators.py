@@ -46,8 +46,8 @@ def test_large_and_small_groups_join_alike(spark, monkeypatch):
     # One group with a third of the rows, three of equal size, and one that is missing on the other side.
     rows = spark.createDataFrame([(k, k % 3 and 1 + k % 4) for k in range(60)], "id long, key long")
     groups = rows.where("key != 4").groupBy("key").count()
-    got = tables.join_groups(rows, groups, ["key"], "count")
-    same_rows(got.collect(), rows.join(groups, "key").collect())
+    for how in ("inner", "left"):
+        same_rows(tables.join_groups(rows, groups, ["key"], "count", how).collect(), rows.join(groups, "key", how).collect())
 
 
 def test_exact_copies(docs):
