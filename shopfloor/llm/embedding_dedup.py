@@ -4,8 +4,10 @@ Every vector starts with the nearest vectors of a few small random cells.
 These lists are refined through neighbours of neighbours: vectors that share
 a neighbour are compared, and each keeps the nearest it has seen. Pairs of
 the lists that reach the threshold join vectors to groups. A list full of
-such pairs is too short for its vector, so it is enlarged to the vector's whole
-group, within which all links are counted in blocks and never written out.
+such pairs may be too short for its vector. These vectors are searched again,
+each for the nearest outside its own group, and groups that prove linked are
+joined, until no more are found. All links inside a group are then counted in
+blocks and never written out.
 An audit compares a set of vectors with all others; while it finds too many
 missing links, more cells and rounds follow.
 """
@@ -75,18 +77,50 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, neighbours: int =
 def _groups(nodes: DataFrame, threshold: float, neighbours: int, recall: float, most_rounds: int) -> DataFrame:
     """The linked nodes: ``node``, ``vec_id``, ``links`` and ``component``."""
     total = nodes.count()
-    lists = None
+    single = nodes.withColumn("component", F.col("node"))
+    lists = groups = None
     for turn in range(most_rounds):
-        fresh = _cell_lists(nodes, total, neighbours, seed=turn)
+        fresh = _cell_lists(single, total, neighbours, seed=turn)
         lists = _nearest(fresh if lists is None else lists.unionByName(fresh), neighbours)
-        lists = _descend(nodes, lists, total, threshold, neighbours)
-        groups = connected_components(lists.where(F.col("cosine") >= threshold), "node", "to")
+        lists = _descend(single, lists, total, threshold, neighbours)
+        near = lists.where(F.col("cosine") >= threshold)
+        full = checkpointed(near.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= neighbours).select("node"))
+        groups = _join_linked(nodes.join(full, "node"), _merged(groups, near), threshold, neighbours, seed=turn)
         found = checkpointed(_count_links(nodes.join(groups, "node"), threshold))
         if _audit(nodes, found, threshold) >= recall:
             break
     return found
 
 
+def _merged(groups: DataFrame | None, near: DataFrame) -> DataFrame:
+    """The components of ``groups`` after the pairs ``near`` have linked them."""
+    links = near.select("node", "to")
+    if groups is not None:
+        links = links.unionByName(groups.select("node", F.col("component").alias("to")))
+    return checkpointed(connected_components(links, "node", "to"))
+
+
+def _join_linked(full: DataFrame, groups: DataFrame, threshold: float, neighbours: int, seed: int) -> DataFrame:
+    """``groups`` joined where vectors with ``full`` lists link them.
+
+    A link between two groups is in neither list only if both are full, so
+    no other vectors are searched. Each search lists only vectors of other
+    groups; every link it finds makes two groups one, so the searches end.
+    """
+    total, search = full.count(), 0
+    while total:
+        search += 1
+        nodes = checkpointed(full.join(groups, "node"))
+        lists = _nearest(_cell_lists(nodes, total, neighbours, seed=1000 * search + seed), neighbours)
+        if lists.isEmpty():
+            break
+        across = _descend(nodes, lists, total, threshold, neighbours).where(F.col("cosine") >= threshold)
+        if across.isEmpty():
+            break
+        groups = _merged(groups, across)
+    return groups
+
+
 def _directions(embeddings: pd.Series | pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length one, in double precision."""
     rows = np.stack([np.asarray(v, np.float64) for v in embeddings])
@@ -96,10 +130,13 @@ def _directions(embeddings: pd.Series | pa.Array) -> np.ndarray:
 
 
 def _cell_lists(nodes: DataFrame, total: int, neighbours: int, seed: int) -> DataFrame:
-    """Lists from cells: vectors of one label on the same sides of random planes. A crowded cell is dealt to several tasks."""
+    """Lists from cells: vectors of one label on the same sides of random planes. A crowded cell is dealt to several tasks.
+
+    Only vectors of different ``component`` are listed for each other.
+    """
     planes = max(0, int(np.ceil(np.log2(max(1, total) / CELL_ROWS))))
-    celled = nodes.select("node", "label", "embedding").mapInArrow(
-        partial(_cells, planes=planes, seed=seed), f"turn int, cell long, node long, label {nodes.schema['label'].dataType.simpleString()}, embedding array<double>"
+    celled = nodes.select("node", "component", "label", "embedding").mapInArrow(
+        partial(_cells, planes=planes, seed=seed), f"turn int, cell long, node long, component long, label {nodes.schema['label'].dataType.simpleString()}, embedding array<double>"
     )
     keys = ["turn", "label", "size", "cell"]
     celled = celled.withColumn("size", F.size("embedding"))
@@ -119,24 +156,27 @@ def _cells(batches: Iterator[pa.RecordBatch], planes: int, seed: int) -> Iterato
                 sides = _directions([v for v in vectors if len(v) == size]) @ normals > 0
                 cell[own] = sides @ (1 << np.arange(planes, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(vectors), turn), pa.int32()), pa.array(cell), batch.column("node"), batch.column("label"), pa.array(vectors, pa.list_(pa.float64()))],
-                ["turn", "cell", "node", "label", "embedding"],
+                [pa.array(np.full(len(vectors), turn), pa.int32()), pa.array(cell), *(batch.column(c) for c in ("node", "component", "label")), pa.array(vectors, pa.list_(pa.float64()))],
+                ["turn", "cell", "node", "component", "label", "embedding"],
             )
 
 
 def _within(cell: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    return _best(cell["node"].to_numpy(), _directions(cell["embedding"]), neighbours)
+    return _best(cell, np.full(len(cell), -2.0), neighbours)
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, neighbours: int) -> pd.DataFrame:
-    """For each row the nearest others among them."""
-    cosines = rows @ rows.T
-    np.fill_diagonal(cosines, -2)
+def _best(rows: pd.DataFrame, last: np.ndarray, neighbours: int) -> pd.DataFrame:
+    """For each row the nearest others among them that are of another component and nearer than its ``last``."""
+    ids, component, directions = rows["node"].to_numpy(), rows["component"].to_numpy(), _directions(rows["embedding"])
+    cosines = directions @ directions.T
+    cosines[component[:, None] == component[None, :]] = -3
     width = min(neighbours, len(ids) - 1)
     if width < 1:
         return pd.DataFrame({"node": ids[:0], "to": ids[:0], "cosine": np.zeros(0)})
     order = np.argpartition(-cosines, width - 1, axis=1)[:, :width]
-    return pd.DataFrame({"node": np.repeat(ids, width), "to": ids[order].ravel(), "cosine": np.take_along_axis(cosines, order, 1).ravel()})
+    best = np.take_along_axis(cosines, order, 1)
+    nearer = best > last[:, None]
+    return pd.DataFrame({"node": np.repeat(ids, nearer.sum(axis=1)), "to": ids[order[nearer]], "cosine": best[nearer]})
 
 
 def _nearest(lists: DataFrame, neighbours: int) -> DataFrame:
@@ -152,16 +192,17 @@ def _descend(nodes: DataFrame, lists: DataFrame, total: int, threshold: float, n
     for _ in range(most_rounds):
         # Some vectors are in very many lists; the members of such a center are dealt to several tasks.
         members = reduce(DataFrame.union, (lists.select("node", "to"), lists.select("to", "node"), nodes.select("node", "node"))).toDF("center", "member").distinct()
-        last = lists.groupBy("node").agg(F.min("cosine").alias("last"))
+        # A list with room left takes any vector.
+        last = lists.groupBy("node").agg(F.when(F.count("*") >= neighbours, F.min("cosine")).alias("last"))
         members = checkpointed(members)
         sizes = checkpointed(members.groupBy("center").agg(F.count("*").alias("size")))
         # Being a member is mutual, so a vector is sent to as many centers as it has members itself.
-        vectors = checkpointed(nodes.select("node", "embedding").join(last, "node", "left").join(sizes.toDF("node", "sent"), "node"))
+        vectors = checkpointed(nodes.select("node", "component", "embedding").join(last, "node", "left").join(sizes.toDF("node", "sent"), "node"))
         tasks = F.lit(max(1, total * 2 * neighbours // CENTER_ROWS))
         part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / CELL_ROWS))
         joined = join_groups(join_groups(members, sizes, ["center"], "size").withColumnRenamed("member", "node"), vectors, ["node"], "sent")
         joined = joined.withColumn("task", F.pmod(F.xxhash64("center", part), tasks))
-        better = joined.select("task", "center", "node", "embedding", "last").groupBy("task").applyInPandas(partial(_local_join, neighbours=neighbours), LIST)
+        better = joined.select("task", "center", "node", "component", "embedding", "last").groupBy("task").applyInPandas(partial(_local_join, neighbours=neighbours), LIST)
         lists = _nearest(lists.unionByName(better), neighbours)
         before, reached = reached, _reached(lists, threshold)
         if reached <= before * 1.002:
@@ -176,15 +217,13 @@ def _reached(lists: DataFrame, threshold: float) -> int:
 def _local_join(group: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     """Compare the members of each center; return pairs nearer than the last of the member's list."""
     group = group.sort_values("center", kind="stable")
-    ids, last = group["node"].to_numpy(), group["last"].fillna(-2).to_numpy()
+    last = group["last"].fillna(-2).to_numpy()
     edges = np.flatnonzero(np.diff(group["center"].to_numpy(), prepend=-1, append=-1))
     found = []
     for start, end in zip(edges[:-1], edges[1:], strict=True):
         for k in range(start, end, CELL_ROWS):
             part = slice(k, min(end, k + CELL_ROWS))
-            best = _best(ids[part], _directions(group["embedding"].iloc[part]), neighbours)
-            limit = np.repeat(last[part], len(best) // (part.stop - k))
-            found.append(best[best["cosine"].to_numpy() > limit])
+            found.append(_best(group.iloc[part], last[part], neighbours))
     return pd.concat(found).drop_duplicates(["node", "to"])
 
 

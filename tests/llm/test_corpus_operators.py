@@ -262,6 +262,22 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[r[0]] == (0, r[0], True) for r in odd) and len(got) == len(rows) + len(odd)
 
 
+def test_near_vectors_link_tight_groups(spark):
+    # Made-up groups of near copies at cosine 0.999 in pairs at 0.986: more links inside each than a list has room for.
+    random, rows = np.random.default_rng(8), []
+    for pair in range(30):
+        center, aside = np.linalg.qr(random.normal(size=(16, 2)))[0].T
+        for middle in (center, center + aside * 0.169):
+            rows += [(len(rows) + k, (middle + random.normal(size=16) * 0.004).tolist(), pair % 2) for k in range(12)]
+    unit = np.array([r[1] for r in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.98) & (np.array([r[2] for r in rows])[:, None] == np.array([r[2] for r in rows]))
+    assert (true.sum(axis=1) >= 24).all()
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).orderBy("vec_id").collect()
+    assert [r.n_links for r in got] == (true.sum(axis=1) - 1).tolist()
+    assert sum(r.kept for r in got) == 30
+
+
 def test_checksums_are_those_of_the_token_ids(docs):
     piece = packing.pack(docs.where("doc_id = 5"), os.environ["TOKENIZER_DIR"]).selectExpr("crc32(tokens) AS c", "tokens").first()
     assert piece.c == zlib.crc32(piece.tokens)
