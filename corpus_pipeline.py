@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, those of scarce languages repeated until the languages match their target weights."""
-    return mixing.mix(docs, labelled_documents(spark, data_dir, max_rows=2000), DOMAIN_WEIGHTS)
+    return mixing.mix(docs, labelled_documents(spark, data_dir, max_rows=2000), DOMAIN_WEIGHTS, os.environ["TOKENIZER_DIR"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

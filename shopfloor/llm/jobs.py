@@ -98,7 +98,7 @@ def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the languages match their target weights."""
     labelled = labelled_documents(spark, data_dir, max_rows=2000)
-    return mixing.document_rates(read_table(spark, data_dir, "documents"), labelled, DOMAIN_WEIGHTS)
+    return mixing.document_rates(read_table(spark, data_dir, "documents"), labelled, DOMAIN_WEIGHTS, os.environ["TOKENIZER_DIR"])
 
 
 def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,11 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens that a document takes up in the sequences: those of its text and the end token."""
+    return np.append(encoder.encode_to_numpy(text, allowed_special="all"), END_OF_DOCUMENT)
+
+
 def pack(docs: DataFrame, tokenizer_dir: str, window: int = 1024, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut all documents into pieces that fill windows of ``window`` tokens.
 
@@ -89,7 +94,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBat
     for batch in batches:
         first, rows, size = 0, [], 0
         for k, text in enumerate(batch.column("text")):
-            ids = np.append(encoder.encode_to_numpy(text.as_py(), allowed_special="all"), END_OF_DOCUMENT)
+            ids = token_ids(encoder, text.as_py())
             rows.append((part, before, len(ids), ids.astype("<u2" if small else "<u4").tobytes()))
             before, size = before + len(ids), size + len(ids) * 4
             if size > BATCH_BYTES or k + 1 == batch.num_rows:

@@ -236,13 +236,16 @@ def test_mixing_meets_its_targets(spark):
     random = np.random.default_rng(4)
     texts = [(k, " ".join(random.choice(["la", "casa", "verde"] if k % 5 == 0 else WORDS, 30)), "b" if k % 5 == 0 else "a") for k in range(300)]
     docs = spark.createDataFrame([*texts, (None, None, None)], "doc_id long, text string, domain string")
-    rates = mixing.document_rates(docs.drop("domain"), docs, {"a": 1, "b": 1}).toPandas()
-    tokens = {d: sum(p[d] * r * w for p, r, w in zip(rates.posteriors, rates.rate, rates.words, strict=True)) for d in "ab"}
+    rates = mixing.document_rates(docs.drop("domain"), docs, {"a": 1, "b": 1}, os.environ["TOKENIZER_DIR"]).toPandas()
+    packed = packing.pack(docs, os.environ["TOKENIZER_DIR"]).where("start = 0").select("doc_id", "doc_tokens").toPandas()
+    lengths = rates[["doc_id"]].merge(packed, on="doc_id").doc_tokens
+    tokens = {d: sum(p[d] * r * n for p, r, n in zip(rates.posteriors, rates.rate, lengths, strict=True)) for d in "ab"}
     assert tokens["a"] == pytest.approx(tokens["b"], rel=1e-3) and rates.rate.min() >= 0 and len(rates) == 301
-    mixed = mixing.mix(docs, docs, {"a": 1, "b": 1})
-    counts = mixed.groupBy("domain").count().toPandas().set_index("domain")["count"]
-    assert mixed.columns == docs.columns and counts["a"] >= 240 and counts["b"] > 150
-    assert mixing.mix(docs.limit(0), docs, {"a": 1, "b": 1}).count() == 0
+    mixed = mixing.mix(docs, docs, {"a": 1, "b": 1}, os.environ["TOKENIZER_DIR"])
+    counts = packing.pack(mixed, os.environ["TOKENIZER_DIR"], doc_id="domain").groupBy("doc_id").agg({"length": "sum"}).collect()
+    counts = dict(map(tuple, counts))
+    assert mixed.columns == docs.columns and mixed.where("domain = 'a'").count() >= 240 and counts["b"] == pytest.approx(counts["a"], rel=0.05)
+    assert mixing.mix(docs.limit(0), docs, {"a": 1, "b": 1}, os.environ["TOKENIZER_DIR"]).count() == 0
 
 
 def test_near_vectors_equal_brute_force(spark):
