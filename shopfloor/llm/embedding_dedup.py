@@ -8,12 +8,14 @@ such pairs may be too short for its vector. These vectors are searched again,
 each for the nearest outside its own group, and groups that prove linked are
 joined, until no more are found. All links inside a group are then counted in
 blocks and never written out.
-An audit compares a set of vectors with all others; while it finds too many
-missing links, more cells and rounds follow.
+An audit compares a set of vectors with all others; while they miss too many
+links, more cells and rounds follow. Every vector counts the same there, so
+a large group cannot hide what small ones miss.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -29,7 +31,9 @@ from shopfloor.sources.workspace import stored
 
 # Vectors compared at once in a cell and in a pair of blocks; rows of neighbours given to one task call.
 CELL_ROWS, BLOCK_ROWS, CENTER_ROWS = 512, 2048, 20_000
-CELLS, AUDITED = 3, 1000
+CELLS = 3
+# Vectors compared with all others, at first and at most; how many of them must have links, and up to how many links count as few.
+AUDITED, MOST_AUDITED, LINKED, FEW_LINKS = 1000, 8000, 200, 100
 LIST = "node long, to long, cosine double"
 
 
@@ -50,7 +54,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, neighbours: int =
     unusable vector (see ``is_usable``), and vectors of different lengths,
     link with nothing. Equal vectors are compared once and count as often as they
     occur. Rows with a NULL id count as links, but never name a component
-    that has another id.
+    that has another id. If the vectors of an audit still miss more than
+    ``recall`` allows after ``most_rounds``, a warning says so.
     """
     usable = F.col("label").isNotNull() & is_usable(F.col("embedding"))
     rows = vectors.select("vec_id", "embedding", "label").withColumn("usable", usable)
@@ -78,17 +83,22 @@ def _groups(nodes: DataFrame, threshold: float, neighbours: int, recall: float,
     """The linked nodes: ``node``, ``vec_id``, ``links`` and ``component``."""
     total = nodes.count()
     single = nodes.withColumn("component", F.col("node"))
-    lists = groups = None
+    lists = groups = links = None
     for turn in range(most_rounds):
-        fresh = _cell_lists(single, total, neighbours, seed=turn)
+        fresh = _cell_lists(single, neighbours, seed=turn)
         lists = _nearest(fresh if lists is None else lists.unionByName(fresh), neighbours)
         lists = _descend(single, lists, total, threshold, neighbours)
         near = lists.where(F.col("cosine") >= threshold)
         full = checkpointed(near.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= neighbours).select("node"))
         groups = _join_linked(nodes.join(full, "node"), _merged(groups, near), threshold, neighbours, seed=turn)
         found = checkpointed(_count_links(nodes.join(groups, "node"), threshold))
-        if _audit(nodes, found, threshold) >= recall:
+        share = _audit(nodes, found, total, threshold)
+        before, links = links, found.agg(F.sum("links")).first()[0]
+        # Where links are too rare for an audit, a round without a new one ends the search.
+        if links == before if share is None else share >= recall:
             break
+    else:
+        warnings.warn(f"near vectors: links are missing after {most_rounds} rounds; share found: {share or 'unknown'}", stacklevel=3)
     return found
 
 
@@ -111,7 +121,7 @@ def _join_linked(full: DataFrame, groups: DataFrame, threshold: float, neighbour
     while total:
         search += 1
         nodes = checkpointed(full.join(groups, "node"))
-        lists = _nearest(_cell_lists(nodes, total, neighbours, seed=1000 * search + seed), neighbours)
+        lists = _nearest(_cell_lists(nodes, neighbours, seed=1000 * search + seed), neighbours)
         if lists.isEmpty():
             break
         across = _descend(nodes, lists, total, threshold, neighbours).where(F.col("cosine") >= threshold)
@@ -129,14 +139,16 @@ def _directions(embeddings: pd.Series | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cell_lists(nodes: DataFrame, total: int, neighbours: int, seed: int) -> DataFrame:
+def _cell_lists(nodes: DataFrame, neighbours: int, seed: int) -> DataFrame:
     """Lists from cells: vectors of one label on the same sides of random planes. A crowded cell is dealt to several tasks.
 
-    Only vectors of different ``component`` are listed for each other.
+    Only vectors of different ``component`` are listed for each other. The
+    number of planes follows from the label's size; small labels are one cell.
     """
-    planes = max(0, int(np.ceil(np.log2(max(1, total) / CELL_ROWS))))
-    celled = nodes.select("node", "component", "label", "embedding").mapInArrow(
-        partial(_cells, planes=planes, seed=seed), f"turn int, cell long, node long, component long, label {nodes.schema['label'].dataType.simpleString()}, embedding array<double>"
+    large = nodes.groupBy("label").agg(F.ceil(F.log2(F.count("*") / CELL_ROWS)).cast("int").alias("planes")).where("planes > 0")
+    planed = nodes.join(F.broadcast(checkpointed(large)), "label", "left").select("node", "component", "label", "embedding", F.coalesce("planes", F.lit(0)).alias("planes"))
+    celled = planed.mapInArrow(
+        partial(_cells, seed=seed), f"turn int, cell long, node long, component long, label {nodes.schema['label'].dataType.simpleString()}, embedding array<double>"
     )
     keys = ["turn", "label", "size", "cell"]
     celled = celled.withColumn("size", F.size("embedding"))
@@ -145,16 +157,20 @@ def _cell_lists(nodes: DataFrame, total: int, neighbours: int, seed: int) -> Dat
     return dealt.groupBy(*keys, "part").applyInPandas(partial(_within, neighbours=neighbours), LIST)
 
 
-def _cells(batches: Iterator[pa.RecordBatch], planes: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _cells(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = [np.asarray(v, np.float64) for v in batch.column("embedding").to_pylist()]
+        planes = batch.column("planes").to_numpy()
+        most = int(planes.max(initial=0))
         for turn in range(CELLS):
             cell = np.zeros(len(vectors), np.int64)
             for size in {len(v) for v in vectors}:
                 own = np.array([len(v) == size for v in vectors])
-                normals = np.random.default_rng((seed, turn, size)).normal(size=(size, planes))
-                sides = _directions([v for v in vectors if len(v) == size]) @ normals > 0
-                cell[own] = sides @ (1 << np.arange(planes, dtype=np.int64))
+                # Drawn plane by plane, so that the first ones are the same in every batch.
+                normals = np.random.default_rng((seed, turn, size)).normal(size=(most, size))
+                sides = _directions([v for v in vectors if len(v) == size]) @ normals.T > 0
+                sides &= np.arange(most) < planes[own, None]
+                cell[own] = sides @ (1 << np.arange(most, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(vectors), turn), pa.int32()), pa.array(cell), *(batch.column(c) for c in ("node", "component", "label")), pa.array(vectors, pa.list_(pa.float64()))],
                 ["turn", "cell", "node", "component", "label", "embedding"],
@@ -187,8 +203,8 @@ def _nearest(lists: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _descend(nodes: DataFrame, lists: DataFrame, total: int, threshold: float, neighbours: int, most_rounds: int = 4) -> DataFrame:
-    """Refine the lists until hardly any gains another pair at the threshold."""
-    reached = _reached(lists, threshold)
+    """Refine the lists until they gain hardly any pair at the threshold, measured by the lists with room for more."""
+    reached, _ = _reached(lists, threshold, neighbours)
     for _ in range(most_rounds):
         # Some vectors are in very many lists; the members of such a center are dealt to several tasks.
         members = reduce(DataFrame.union, (lists.select("node", "to"), lists.select("to", "node"), nodes.select("node", "node"))).toDF("center", "member").distinct()
@@ -204,14 +220,17 @@ def _descend(nodes: DataFrame, lists: DataFrame, total: int, threshold: float, n
         joined = joined.withColumn("task", F.pmod(F.xxhash64("center", part), tasks))
         better = joined.select("task", "center", "node", "component", "embedding", "last").groupBy("task").applyInPandas(partial(_local_join, neighbours=neighbours), LIST)
         lists = _nearest(lists.unionByName(better), neighbours)
-        before, reached = reached, _reached(lists, threshold)
-        if reached <= before * 1.002:
+        before, (reached, open_pairs) = reached, _reached(lists, threshold, neighbours)
+        if reached - before <= 0.002 * open_pairs:
             break
     return lists
 
 
-def _reached(lists: DataFrame, threshold: float) -> int:
-    return lists.where(F.col("cosine") >= threshold).count()
+def _reached(lists: DataFrame, threshold: float, neighbours: int) -> tuple[int, int]:
+    """The number of pairs at the threshold, in all lists and in those that are not full of them."""
+    pairs = lists.where(F.col("cosine") >= threshold).groupBy("node").agg(F.count("*").alias("n"))
+    every, some = pairs.agg(F.sum("n"), F.sum(F.when(F.col("n") < neighbours, F.col("n")))).first()
+    return every or 0, some or 0
 
 
 def _local_join(group: pd.DataFrame, neighbours: int) -> pd.DataFrame:
@@ -251,14 +270,23 @@ def _pair_links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return block[["node", "vec_id", "component"]].assign(links=near @ copies)
 
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float) -> float:
-    """The share of the links of ``AUDITED`` vectors, compared with all vectors, that were found; 1 if they have none."""
-    asked = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "label", "embedding").collect()
-    queries = nodes.sparkSession.sparkContext.broadcast([(r[0], r[1], np.array(r[2], np.float64)) for r in asked])
-    true = nodes.select("label", "embedding", "node", "copies").mapInArrow(partial(_audit_links, queries=queries, threshold=threshold), "node long, links long")
-    true = true.groupBy("node").agg(F.sum("links").alias("true"))
-    sums = true.join(found, "node", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+def _audit(nodes: DataFrame, found: DataFrame, total: int, threshold: float) -> float | None:
+    """The share of its links that was found for a vector, on average over a set of vectors compared with all others.
+
+    Vectors with few links and with many are averaged apart, and the lower
+    share counts. More vectors are compared if too few of the first have
+    links with few others; None if that is not enough either.
+    """
+    for most in (AUDITED, MOST_AUDITED):
+        asked = nodes.orderBy(F.xxhash64("node")).limit(most).select("node", "label", "embedding").collect()
+        queries = nodes.sparkSession.sparkContext.broadcast([(r[0], r[1], np.array(r[2], np.float64)) for r in asked])
+        true = nodes.select("label", "embedding", "node", "copies").mapInArrow(partial(_audit_links, queries=queries, threshold=threshold), "node long, links long")
+        true = true.groupBy("node").agg(F.sum("links").alias("true")).where(F.col("true") > 0)
+        share = F.least("true", F.coalesce("links", F.lit(0))) / F.col("true")
+        shares = true.join(found, "node", "left").groupBy((F.col("true") <= FEW_LINKS).alias("few")).agg(F.count("*"), F.avg(share)).collect()
+        if total <= most or any(few and n >= LINKED for few, n, _ in shares):
+            return min((mean for _, _, mean in shares), default=1.0)
+    return None
 
 
 def _audit_links(batches: Iterator[pa.RecordBatch], queries, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -269,8 +297,10 @@ def _audit_links(batches: Iterator[pa.RecordBatch], queries, threshold: float) -
         ids, copies = batch.column("node").to_numpy(), batch.column("copies").to_numpy()
         for key in set(keys):
             own = np.flatnonzero([k == key for k in keys])
-            wanted = [(node, v) for node, label, v in asked if (label, len(v)) == key]
-            if wanted:
-                near = _directions([v for _, v in wanted]) @ _directions([vectors[k] for k in own]).T >= threshold
+            of_key = [(node, v) for node, label, v in asked if (label, len(v)) == key]
+            rows = _directions([vectors[k] for k in own])
+            for start in range(0, len(of_key), AUDITED):
+                wanted = of_key[start : start + AUDITED]
+                near = _directions([v for _, v in wanted]) @ rows.T >= threshold
                 near &= np.array([n for n, _ in wanted])[:, None] != ids[own][None, :]
                 yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in wanted], pa.int64()), pa.array(near @ copies[own], pa.int64())], ["node", "links"])

@@ -281,6 +281,16 @@ def test_near_vectors_link_tight_groups(spark):
     assert sum(r.kept for r in got) == 30
 
 
+def test_audit_sees_small_groups_beside_a_large_one(spark):
+    # Made-up vectors: a third are near copies of each other, the others are pairs, none of which was found.
+    random = np.random.default_rng(9)
+    center, others = random.normal(size=16), random.normal(size=(300, 16))
+    vectors = [*(center + random.normal(size=(300, 16)) * 0.01), *others, *(others * 1.5)]
+    nodes = spark.createDataFrame([(k, v.tolist(), 1, 1) for k, v in enumerate(vectors)], "node long, embedding array<double>, label int, copies long")
+    found = spark.createDataFrame([(k, 299) for k in range(300)], "node long, links long")
+    assert embedding_dedup._audit(nodes, found, 900, 0.98) < 0.1
+
+
 def test_checksums_are_those_of_the_token_ids(docs):
     piece = packing.pack(docs.where("doc_id = 5"), os.environ["TOKENIZER_DIR"]).selectExpr("crc32(tokens) AS c", "tokens").first()
     assert piece.c == zlib.crc32(piece.tokens)
