@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.sources.workspace import shared_dir
+from shopfloor.sources.workspace import stored
 
 # Groups joined by broadcast: all others hold less than one row in so many.
 LARGEST_GROUPS = 1000
@@ -17,9 +17,12 @@ def whole_text(name: str = "text") -> Column:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` saved in the shared checkpoint folder: for small tables inside loops."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` saved in the shared folder: for small tables inside loops.
+
+    Read back from files, a table has its true size. Spark's own checkpoints
+    keep the estimate, which joins multiply, so it explodes in a loop.
+    """
+    return stored(df, "step")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner") -> DataFrame:

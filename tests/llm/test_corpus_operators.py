@@ -41,6 +41,12 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {3: 3, 4: 3, 5: 3, 9: 3, 7: 7, 8: 7} | dict.fromkeys(range(20, 61), 20)
 
 
+def test_components_of_a_long_chain(spark):
+    links = spark.range(5000).selectExpr("id AS a", "id + 1 AS b")
+    found = connected_components(links, "a", "b")
+    assert found.count() == 5001 and found.where("component != 0").isEmpty()
+
+
 def test_large_and_small_groups_join_alike(spark, monkeypatch):
     monkeypatch.setattr(tables, "LARGEST_GROUPS", 2)
     # One group with a third of the rows, three of equal size, and one that is missing on the other side.
