@@ -7,11 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash, toxicity, url_filter, warc
+from shopfloor.llm import bpe, embedding_dedup, exact_dedup, mixing, packing, periodic_runs, pii, quality, simhash, token_alignment, toxicity, url_filter, warc
 from shopfloor.llm.tables import training_sample
 from shopfloor.llm.url_examples import labelled_urls
 from shopfloor.sources.tables import read_table
-from shopfloor.sources.workspace import new_run_dir
+from shopfloor.sources.workspace import new_run_dir, stored
 
 DOMAIN_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 URL_RULES = (
@@ -104,3 +104,37 @@ def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how common their links are in all of them."""
+    found = token_alignment.aligned(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    # Stored without the written groups, which are several times as long as the texts.
+    found = stored(found.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_overlaps",
+        F.coalesce(F.sha2("groups", 256), F.lit("")).alias("groups_sha256"), "links",
+    ), "aligned-tokens")
+    return token_alignment.with_link_counts(found, os.environ["TOKENIZER_DIR"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"
+    )
+
+
+def round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, with a digest of both."""
+    found = bpe.encoded(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], decode=True)
+    return found.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with most periods, and digests of all runs and of the collapsed text."""
+    rank = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    found = periodic_runs.periodic_runs(docs).withColumn("best", F.array_max(F.transform("runs", rank)))
+    start, length, period = -F.col("best.start"), F.col("best.length"), -F.col("best.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        ((1000 * length - F.pmod(1000 * length, period)) / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
