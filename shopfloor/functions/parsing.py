@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # The shifts of a production day, as the clean log spells them.
 SHIFTS = ["Matin", "Apr\u00e8s-midi", "Nuit"]
 
+# Accents that follow their letter as characters of their own.
+COMBINING_ACCENTS = r"[\u0300-\u034E\u0350-\u036F]"
+
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
@@ -116,7 +120,24 @@ def unify_machine(c: str | Column) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def _accented_letters() -> tuple[str, str]:
+    """Every character that is an ASCII letter with accents, and those letters in the same order."""
+    split = {chr(k): unicodedata.normalize("NFD", chr(k)) for k in range(0x80, 0x2200)}
+    found = {c: d[0] for c, d in split.items() if d[0] in string.ascii_letters and len(d) > 1}
+    return "".join(found), "".join(found.values())
+
+
+ACCENTED, PLAIN = _accented_letters()
+
+
+def without_accents(c: str | Column) -> Column:
+    """Text whose accented Latin letters are plain ones, however the accents are written; all else stays."""
+    return F.regexp_replace(F.translate(_col(c), ACCENTED, PLAIN), COMBINING_ACCENTS, "")
+
+
 def unify_shift(c: str | Column) -> Column:
     """The shift that the text names when case, accents and surrounding white space are ignored; else NULL."""
-    t = F.collate(strip_blank(c), "UNICODE_CI_AI")
-    return F.coalesce(*(F.when(t == F.lit(name), F.lit(name)) for name in SHIFTS))
+    # Only A-Z are lower-cased: other characters may have an ASCII letter as their lower case.
+    t = F.translate(without_accents(strip_blank(c)), string.ascii_uppercase, string.ascii_lowercase)
+    plain = {name: unicodedata.normalize("NFD", name).encode("ascii", "ignore").decode().lower() for name in SHIFTS}
+    return F.coalesce(*(F.when(t == F.lit(text), F.lit(name)) for name, text in plain.items()))

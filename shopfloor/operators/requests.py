@@ -59,16 +59,16 @@ def _blank_to_null(c: str):
     return F.when(F.col(c) != F.lit(""), F.col(c))
 
 
-def parse_search_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_search_requests(requests: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split logged searches into valid filters and rejected requests.
 
-    Valid rows carry ``request_id`` and the filter ``m``, ``s``, ``d0``,
-    ``d1`` (NULL means no filter). A non-empty date argument that is not a
+    Valid rows carry ``request_id``, the columns named in ``keep`` and the
+    filter ``m``, ``s``, ``d0``, ``d1`` (NULL means no filter). A non-empty date argument that is not a
     strict ISO day rejects the request; rejected rows carry ``request_id``
     and a ``reason``.
     """
     r = requests.where(F.col("endpoint") == F.lit(SEARCH_ENDPOINT)).select(
-        "request_id",
+        "request_id", *(keep or []),
         _blank_to_null(S.MACHINE).alias("m"),
         _blank_to_null(S.SHIFT).alias("s"),
         _blank_to_null("date_from").alias("t0"),
@@ -81,7 +81,7 @@ def parse_search_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.concat_ws("; ", F.when(bad0, F.concat(F.lit("date_from is not an ISO date: "), F.col("t0"))),
                     F.when(bad1, F.concat(F.lit("date_to is not an ISO date: "), F.col("t1")))).alias("reason"),
     )
-    valid = r.where(~(bad0 | bad1)).select("request_id", "m", "s", "d0", "d1")
+    valid = r.where(~(bad0 | bad1)).select("request_id", *(keep or []), "m", "s", "d0", "d1")
     return valid, rejected
 
 

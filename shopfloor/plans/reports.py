@@ -17,9 +17,12 @@ from shopfloor.operators.control import defect_control_chart, defect_drivers
 from shopfloor.operators.enrich import with_efficiency
 from shopfloor.operators.kpis import kpi_by_plant
 from shopfloor.operators.normalize import audit_deliveries
+from shopfloor.operators.people import match_operators, shared_operators
 from shopfloor.operators.sheets import merge_sheets, reconcile_sheets
+from shopfloor.operators.streaks import alert_streaks, defect_rate_breaks
+from shopfloor.operators.summaries import daily_downtime, downtime_quantiles
 from shopfloor.sources.tables import ALERT_THRESHOLDS, read_enriched_log, read_log, read_table
-from shopfloor.sources.workspace import new_run_dir
+from shopfloor.sources.workspace import new_run_dir, stored
 
 FOCUS_MACHINE = "A001"
 
@@ -232,3 +235,28 @@ def merge_sheets_into_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "merged-log")
     merge_sheets(read_log(spark, data_dir), read_table(spark, data_dir, "shift_sheets")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def alert_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a machine stayed in alert day after day."""
+    return alert_streaks(read_enriched_log(spark, data_dir))
+
+
+def defect_rate_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days on which a machine's defect rate kept one level."""
+    return defect_rate_breaks(read_enriched_log(spark, data_dir))
+
+
+def downtime_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly downtime quantiles of every machine, from a stored table of daily summaries."""
+    return downtime_quantiles(stored(daily_downtime(read_log(spark, data_dir)), "daily-downtime"))
+
+
+def shared_operators_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of machines that are run by the same people."""
+    return shared_operators(read_log(spark, data_dir))
+
+
+def match_sheet_operators_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operator that each hand-written name on the sheets means."""
+    return match_operators(read_table(spark, data_dir, "shift_sheets"), read_log(spark, data_dir))

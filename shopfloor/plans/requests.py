@@ -7,10 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor import schema as S
 from shopfloor.operators import requests as rq
+from shopfloor.operators.asof import search_as_of_request
+from shopfloor.operators.enrich import enrich
+from shopfloor.operators.normalize import normalize_types
+from shopfloor.operators.streaks import request_sessions
 from shopfloor.plans.exports import refresh_dashboard
 from shopfloor.sources.json_export import read_json_lines
-from shopfloor.sources.tables import API_REQUESTS, read_enriched_log, read_log, read_table
+from shopfloor.sources.tables import API_REQUESTS, PRODUCTION_RAW, read_enriched_log, read_log, read_table, spread
 from shopfloor.sources.workspace import new_run_dir
 
 
@@ -59,3 +64,14 @@ def replay(requests: DataFrame, log: DataFrame, base: str) -> DataFrame:
 def replay_api_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recomputed response of every logged request, of every route."""
     return replay(read_table(spark, data_dir, API_REQUESTS), read_enriched_log(spark, data_dir), new_run_dir(spark, "replay"))
+
+
+def search_as_of_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every logged search could show when it was made, from the delivered lines."""
+    lines = enrich(normalize_types(spread(read_table(spark, data_dir, PRODUCTION_RAW)), keep=[S.RECEIVED_AT]))
+    return search_as_of_request(read_table(spark, data_dir, API_REQUESTS), lines)
+
+
+def request_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits of every caller, with the routes asked for."""
+    return request_sessions(read_table(spark, data_dir, API_REQUESTS))

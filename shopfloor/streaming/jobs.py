@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor import operators as op
 from shopfloor import schema as S
 from shopfloor.functions.measures import alert_condition, count_distinct_with_null
+from shopfloor.functions.parsing import unify_machine
 from shopfloor.operators.alerts import ALERT_COLUMNS
 from shopfloor.operators.kpis import trend_measures
 from shopfloor.sources import versions
@@ -117,6 +118,27 @@ def start_global_stats(lines: DataFrame, base: str, checkpoint: str, trigger: di
     return snapshot_each_epoch(pairs, base, checkpoint, finish=_global_from_pairs, trigger=trigger)
 
 
+def start_silent_machines(lines: DataFrame, sink: str, checkpoint: str, hours: int = 24, trigger: dict | None = None) -> StreamingQuery:
+    """Append to ``sink`` each machine that sends no line for ``hours``, with the time of its last line.
+
+    A machine's lines form one session as long as each comes within ``hours``
+    of the one before. Time is that of the arriving lines alone; as soon as it
+    is past the end of a session, the session is over and alerts once. The
+    state is one open session per machine. Lines without a machine move time on.
+    """
+    # Spark's stream time counts whole milliseconds, arrival times microseconds; so one millisecond stands for each.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = lines.select(
+        unify_machine(S.MACHINE).alias(S.MACHINE), F.timestamp_millis(F.timestamp_diff("MICROSECOND", epoch, S.RECEIVED_AT)).alias("at")
+    ).withWatermark("at", "1 millisecond")
+    # Naming the time keeps this filter behind the clock, which then sees the lines that it drops.
+    named = timed.where(F.col("at").isNotNull() & F.when(F.col("at").isNotNull(), F.col(S.MACHINE).isNotNull()))
+    # A line exactly at the end of the time allowed still joins a session; so the clock runs one step late, to be past that end.
+    sessions = named.groupBy(S.MACHINE, F.session_window("at", f"{hours * 3_600_000_000} milliseconds")).agg(F.max("at").alias("at"))
+    last = F.timestamp_add("MICROSECOND", F.unix_millis("at"), epoch)
+    return append_files(sessions.select(S.MACHINE, last.alias("last_received")), sink, checkpoint, trigger=trigger)
+
+
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The newest published snapshot of a running aggregate."""
     path = versions.latest(spark, base)
@@ -172,6 +194,13 @@ def stream_alert_counts_by_machine_job(spark: SparkSession, data_dir: str) -> Da
     return read_snapshot(spark, f"{run}/counts")
 
 
+def stream_silent_machines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered lines for machines that fall silent; return every alert."""
+    run = new_run_dir(spark, "stream-silent-machines")
+    _run([start_silent_machines(_raw_lines(spark, data_dir), f"{run}/alerts", f"{run}/checkpoint")])
+    return spark.read.schema("machine string, last_received timestamp_ntz").parquet(f"{run}/alerts")
+
+
 def stream_global_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain plant-wide totals from the delivered lines; return their final state."""
     run = new_run_dir(spark, "stream-global")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["production_log", "production_raw", "api_requests", "shift_sheets", "plant_log", "alert_thresholds"]
@@ -24,15 +26,17 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.generic):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
-    if isinstance(v, pd.Timestamp):
-        return v.date()
-    if v is pd.NaT:
-        return None
+    if isinstance(v, dt.datetime):
+        # DuckDB hands dates over as midnights.
+        v = pd.Timestamp(v)
+        return v.date() if v == v.normalize() else v.to_pydatetime()
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     return v
 
 

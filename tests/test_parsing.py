@@ -7,6 +7,7 @@ import math
 
 from shopfloor import operators as op
 from shopfloor import schema as S
+from shopfloor.functions.parsing import unify_shift
 
 RAW_COLUMNS = [S.SOURCE_FILE, S.LINE_NO] + S.LOG_COLUMNS + [S.COMMENT]
 
@@ -84,3 +85,11 @@ def test_missing_columns_are_named(spark):
     with pytest.raises(S.MissingColumnsError) as err:
         op.normalize_types(df)
     assert err.value.missing == [c for c in S.LOG_COLUMNS if c not in (S.DATE, S.MACHINE)]
+
+
+def test_only_accents_case_and_outer_blanks_are_ignored_in_shifts(spark):
+    # Spellings made up for the test; the last ones only look like a shift.
+    good = {"NUIT": "Nuit", "\tnüit\n": "Nuit", "Aprés-Midi ": "Après-midi", "APRÈS-MIDI": "Après-midi", "mâtin": "Matin"}
+    bad = ["Ｎuit", "Ⓝuit", "Nu­it", "Nu‍it", "Nuit\x00", "après midi", "soir", "matın", ""]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string").select("t", unify_shift("t").alias("s"))
+    assert {r.t: r.s for r in rows.collect()} == {**good, **dict.fromkeys([*bad, None])}

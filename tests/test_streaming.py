@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from compare import same_rows, spark_rows
 from shopfloor import operators as op
 from shopfloor import schema as S
 from shopfloor.functions.measures import alert_condition
+from shopfloor.functions.parsing import unify_machine
 from shopfloor.plans.landing import read_ingested
 from shopfloor.sources.csv_files import CSV_OPTIONS
 from shopfloor.streaming import jobs as J
@@ -137,3 +140,35 @@ def test_restart_after_a_crash_between_snapshot_and_commit(spark, arrivals, scra
     log = typed(batches[0].unionByName(batches[1]).unionByName(batches[2])).select(*S.ENRICHED_COLUMNS)
     ok, msg = same_rows(spark_rows(J.read_snapshot(spark, base)), spark_rows(op.daily_trend(log)))
     assert ok, msg
+
+
+def test_silent_machines_alert_once_across_restarts(spark, arrivals, scratch):
+    _, batches, landing = arrivals
+    sink, ck = os.path.join(scratch, "alerts"), os.path.join(scratch, "ck")
+    for i in range(len(batches)):
+        deliver(batches[i], landing, i)
+        J.start_silent_machines(open_line_stream(spark, landing + "/*", max_files_per_trigger=1), sink, ck).awaitTermination()
+        arrived = spark.read.parquet(landing + "/*").select(unify_machine(S.MACHINE).alias("m"), S.RECEIVED_AT).toPandas()
+        latest, want = arrived[S.RECEIVED_AT].max(), []
+        for machine, times in arrived.dropna().groupby("m")[S.RECEIVED_AT]:
+            times = [*sorted(set(times)), latest]
+            want += [(machine, a) for a, b in zip(times, times[1:]) if b - a > pd.Timedelta(hours=24)]
+        got = [tuple(r) for r in spark.read.parquet(sink).collect()]
+        assert sorted(got) == sorted(want) and len(want) > i
+
+
+def test_silence_is_told_to_the_microsecond(spark, data_root, scratch):
+    # Arrival times made up for the test: exactly a day later is in time, a microsecond more is not.
+    day, moment = dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    start = dt.datetime(2025, 3, 1, 8, 0, 0, 123456)
+    times = {"A": [start, start + day], "B": [start, start + day + moment], " b ": [start], "C": [start + day], None: [start + 2 * day]}
+    line = spark.read.parquet(os.path.join(data_root, "odd", "production_raw.parquet")).schema
+    rows = [{f.name: None for f in line} | {"source_file": "f", "line_no": 2, "machine": m, "received_at": t} for m, ts in times.items() for t in ts]
+    spark.createDataFrame([tuple(r.values()) for r in rows], line).write.parquet(os.path.join(scratch, "landing"))
+    sink = os.path.join(scratch, "alerts")
+    J.start_silent_machines(open_line_stream(spark, os.path.join(scratch, "landing")), sink, os.path.join(scratch, "ck")).awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(sink).collect()) == [("B", start)]
+    # A line without a machine moves time past the end of those still open.
+    spark.createDataFrame([tuple((rows[0] | {"machine": None, "received_at": start + 2 * day + moment}).values())], line).write.mode("append").parquet(os.path.join(scratch, "landing"))
+    J.start_silent_machines(open_line_stream(spark, os.path.join(scratch, "landing")), sink, os.path.join(scratch, "ck")).awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(sink).collect()) == [("A", start + day), ("B", start), ("C", start + day)]
