@@ -86,21 +86,20 @@ def alert_counts_by_profile(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per profile: alerting cycles and all cycles, also for profiles where nothing alerts.
 
     The log is first counted by its three measures; only those counts, far
-    fewer than the cycles, are tested against the profiles. The profile
-    table reaches every task as one value: it holds settings, not data.
+    fewer than the cycles, are tested against the profiles. As long as these
+    are few, as settings are, they reach every task as one value.
     """
     profiles = profiles.select(*PROFILE_COLUMNS)
-    settings = profiles.agg(F.collect_list(F.struct(*PROFILE_COLUMNS))).scalar()
     breached = alert_condition(
         F.col("max_defect_rate"), F.col("max_downtime"), F.col("min_efficiency"),
         rate=F.col(S.DEFECT_RATE), downtime=F.col(S.DOWNTIME), score=F.col(S.EFFICIENCY))
     measures = log.groupBy(S.DEFECT_RATE, S.DOWNTIME, S.EFFICIENCY).agg(F.count("*").alias("n"))
-    counts = (
-        measures.withColumn("settings", settings)
-        .select(S.DEFECT_RATE, S.DOWNTIME, S.EFFICIENCY, "n", F.inline("settings"))
-        .where(breached)
-        .groupBy("profile_id").agg(F.sum("n").alias("alert_cycles"))
-    )
+    if profiles.count() <= MAX_BROADCAST_PROFILES:
+        settings = profiles.agg(F.collect_list(F.struct(*PROFILE_COLUMNS))).scalar()
+        tested = measures.withColumn("settings", settings).select(S.DEFECT_RATE, S.DOWNTIME, S.EFFICIENCY, "n", F.inline("settings")).where(breached)
+    else:
+        tested = measures.join(profiles, breached)
+    counts = tested.groupBy("profile_id").agg(F.sum("n").alias("alert_cycles"))
     return profiles.join(counts, "profile_id", "left").select(
         F.col("profile_id").cast("int").alias("profile_id"),
         "profile_name",

@@ -9,6 +9,8 @@ takes only later lines, so running it again changes nothing.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,14 @@ from shopfloor.sources.workspace import new_run_dir
 
 TREND_COLUMNS = [S.DATE, "Production_journaliere", "Defauts_moyens", "Efficacite_journaliere"]
 PARTIALS = ["qty_sum", "def_sum", "def_n", "eff_sum", "eff_n"]
+# The share of each partial that later refreshes build on.
+SETTLED = [f"settled_{c}" for c in PARTIALS]
 
 
 def _row_partials(enriched: DataFrame) -> DataFrame:
     """Each cycle as a partial: its own sums and counts, ready to be added to a day's."""
     return enriched.select(
-        S.DATE,
+        S.DATE, "settled",
         F.col(S.QUANTITY).cast("bigint").alias("qty_sum"),
         F.col(S.DEFECTS).cast("bigint").alias("def_sum"),
         F.col(S.DEFECTS).isNotNull().cast("bigint").alias("def_n"),
@@ -40,51 +44,56 @@ def _with_report_columns(partials: DataFrame) -> DataFrame:
         F.col("qty_sum").alias("Production_journaliere"),
         F.when(F.col("def_n") > 0, F.col("def_sum").cast("double") / F.col("def_n")).alias("Defauts_moyens"),
         F.when(F.col("eff_n") > 0, F.col("eff_sum") / F.col("eff_n")).alias("Efficacite_journaliere"),
-        *PARTIALS,
+        *PARTIALS, *SETTLED,
     )
 
 
-def arrival_mark(spark: SparkSession, version: str | None) -> str | None:
-    """The arrival time up to which a trend table version holds every line; None for no version."""
-    return None if version is None else fs.read_marker(spark, f"{version}/{versions.MARKER}") or None
+def arrival_mark(spark: SparkSession, version: str | None) -> dict:
+    """Up to which arrival time a trend table version is ``settled``, and how many lines it counts besides (``recent``)."""
+    return json.loads(fs.read_marker(spark, f"{version}/{versions.MARKER}")) if version else {"settled": None, "recent": 0}
 
 
-def merge_arrivals(lines: DataFrame, base: str, until: str | None = None) -> str | None:
+def merge_arrivals(lines: DataFrame, base: str, until: str | None = None, straggling_hours: int = 24) -> str | None:
     """Fold the ``lines`` that arrived since the last refresh into the trend under ``base``.
 
     ``until`` (a timestamp as text) leaves lines that arrived after it to a
     later refresh; by default all are taken. Times are compared by Spark, as
-    the column's own type. Lines with the very time of the stored mark count
-    as taken, so a refresh must not run while lines of one instant are still
-    being stored. Each day's means come from its stored sums plus the new
-    ones. Returns the current version's path, unchanged without new lines.
+    the column's own type. Some lines are stored later than others that arrived
+    after them, for instance by a second receiver. So those of the last
+    ``straggling_hours``, and those without an arrival time, are read again at
+    the next refresh; older sums are settled and only added to. Returns the
+    current version's path, unchanged without new lines.
     """
     spark = lines.sparkSession
-    current = versions.latest(spark, base)
+    current, at = versions.latest(spark, base), F.col(S.RECEIVED_AT)
     mark, kind = arrival_mark(spark, current), lines.schema[S.RECEIVED_AT].dataType
-    for bound, after in ((mark, True), (until, False)):
-        if bound is not None:
-            at = F.lit(bound).cast(kind)
-            lines = lines.where(F.col(S.RECEIVED_AT) > at if after else F.col(S.RECEIVED_AT) <= at)
-    last = lines.agg(F.max(S.RECEIVED_AT).cast("string")).first()[0]
-    if last is None:
+    after = lambda bound: at.isNull() | (at > F.lit(bound).cast(kind)) if bound else F.lit(True)
+    lines = lines.where(after(mark["settled"]))
+    if until is not None:
+        lines = lines.where(at.isNull() | (at <= F.lit(until).cast(kind)))
+    settled = F.max(at) - F.make_dt_interval(hours=F.lit(straggling_hours))
+    last, settled, count = lines.agg(F.max(at).cast("string"), F.greatest(settled, F.lit(mark["settled"]).cast(kind)).cast("string"), F.count("*")).first()
+    if count <= mark["recent"]:
         return current
-    # Lines that arrive while this refresh runs are left to the next one.
-    lines = lines.where(F.col(S.RECEIVED_AT) <= F.lit(last).cast(kind))
-    rows = _row_partials(op.enrich(op.normalize_types(lines)))
+    settled = settled or mark["settled"]
+    if last is not None:
+        # Lines that arrive while this refresh runs are left to the next one.
+        lines = lines.where(at.isNull() | (at <= F.lit(last).cast(kind)))
+    recent = lines.where(after(settled)).count()
+    typed = op.enrich(op.normalize_types(lines.withColumn("settled", ~after(settled)), keep=["settled"]))
+    rows = _row_partials(typed)
     if current is not None:
-        rows = spark.read.parquet(current).select(S.DATE, *PARTIALS).unionByName(rows)
+        earlier = (F.col(s).alias(c) for s, c in zip(SETTLED, PARTIALS, strict=True))
+        rows = spark.read.parquet(current).select(S.DATE, F.lit(True).alias("settled"), *earlier).unionByName(rows)
     # One aggregate folds the stored partials and the new rows together.
+    kinds = {c: "double" if c == "eff_sum" else "bigint" for c in PARTIALS}
     new = rows.groupBy(S.DATE).agg(
-        F.sum("qty_sum").cast("bigint").alias("qty_sum"),
-        F.sum("def_sum").cast("bigint").alias("def_sum"),
-        F.sum("def_n").cast("bigint").alias("def_n"),
-        F.sum("eff_sum").alias("eff_sum"),
-        F.sum("eff_n").cast("bigint").alias("eff_n"),
+        *(F.sum(c).cast(kinds[c]).alias(c) for c in PARTIALS),
+        *(F.sum(F.when(F.col("settled"), F.col(c))).cast(kinds[c]).alias(s) for s, c in zip(SETTLED, PARTIALS, strict=True)),
     )
     path = versions.new_version(base)
     _with_report_columns(new).write.mode("errorifexists").parquet(path)
-    return versions.publish(spark, path, last)
+    return versions.publish(spark, path, json.dumps({"settled": settled, "recent": recent}))
 
 
 def read_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,21 +37,38 @@ CSV_OPTIONS = {
 READ_NULL_MARKER = "\u0000"
 
 # Files whose headers are read at the same time.
-HEADER_READERS = 16
+HEADER_READERS = 64
 
 
-def read_layouts(spark: SparkSession, paths: list[str], multi_line: bool = True) -> list[DataFrame]:
+def file_headers(spark: SparkSession, files: dict[str, str], known: str | None = None) -> dict[str, str]:
+    """The first line of each of ``files``, given with their stamps; that of an empty file is empty.
+
+    ``known`` names a folder that keeps the headers of files seen before. Only
+    new and changed files are opened then, and added to it.
+    """
+    headers, columns = {}, ["path", "stamp", "header"]
+    if known and fs.exists(spark, known):
+        seen = spark.read.schema("path string, stamp string, header string").parquet(known).toPandas()
+        headers = {path: header for path, stamp, header in seen[columns].itertuples(index=False) if files.get(path) == stamp}
+    new = [f for f in files if f not in headers]
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        opened = dict(zip(new, readers.map(lambda f: fs.first_line(spark, f) or "", new), strict=True))
+    if known and opened:
+        rows = pd.DataFrame([(f, files[f], header) for f, header in opened.items()], columns=columns)
+        spark.createDataFrame(rows, "path string, stamp string, header string").write.mode("append").parquet(known)
+    return headers | opened
+
+
+def read_layouts(spark: SparkSession, paths: list[str], multi_line: bool = True, known: str | None = None) -> list[DataFrame]:
     """One table per header that occurs among the CSV files under ``paths``, every column text.
 
     Only the first line of each file is looked at beforehand, to group the
     files; files with the same header are read together. Empty files are left
     out. Spark takes brackets and braces in a file's name for a pattern, so such names are not found.
     """
-    files = [f for p in paths for f in fs.data_files(spark, p)]
-    with ThreadPoolExecutor(HEADER_READERS) as readers:
-        headers = list(readers.map(lambda f: fs.first_line(spark, f), files))
+    files = {f: stamp for p in paths for f, stamp in fs.data_files(spark, p).items()}
     layouts: dict[str, list[str]] = {}
-    for file, header in zip(files, headers, strict=True):
+    for file, header in file_headers(spark, files, known).items():
         if header:
             layouts.setdefault(header, []).append(file)
     if not layouts:
@@ -72,7 +90,7 @@ def with_lineage(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def read_production_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_production_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True, known: str | None = None) -> DataFrame:
     """Delivered production lines from CSV files, folders or globs, bound by each file's own header.
 
     Files may order their columns differently, also within one folder.
@@ -82,9 +100,12 @@ def read_production_csv(spark: SparkSession, paths: str | list[str], multi_line:
     lineage columns get them from ``with_lineage``. With ``multi_line`` a quoted
     field may hold line breaks; files known to have none are read faster
     without it, because Spark can then split a large file over several tasks.
+    A folder of very many files is best read with ``known``, the path of a
+    folder in which the library keeps their headers: a later load then opens
+    only the files that are new since.
     """
     parts = []
-    for df in read_layouts(spark, [paths] if isinstance(paths, str) else paths, multi_line):
+    for df in read_layouts(spark, [paths] if isinstance(paths, str) else paths, multi_line, known):
         if S.missing_columns(df.columns):
             S.require_log_columns(df, df.inputFiles()[0])
         parts.append(with_lineage(df))

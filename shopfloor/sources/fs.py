@@ -36,16 +36,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
     """Files that ``path`` (a file, a folder or a glob) names, and those directly under its folders.
 
+    Each comes with a stamp of its size and time, which changes when the file does.
     As in Spark's own listing, names that start with ``_`` or ``.`` are not data.
     """
     fs, p = _path(spark, path)
     found = []
     for status in fs.globStatus(p) or []:
         found += fs.listStatus(status.getPath()) if status.isDirectory() else [status]
-    return sorted(str(f.getPath()) for f in found if f.isFile() and f.getPath().getName()[0] not in "_.")
+    kept = [f for f in found if f.isFile() and f.getPath().getName()[0] not in "_."]
+    return dict(sorted((str(f.getPath()), f"{f.getLen()}-{f.getModificationTime()}") for f in kept))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

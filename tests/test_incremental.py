@@ -38,3 +38,21 @@ def test_refreshes_add_up_to_the_full_trend(spark, data_root, scratch, python_zo
     ok, msg = same_rows(spark_rows(read_trend(spark, base)), spark_rows(expected), ordered=True)
     assert ok, msg
     assert merge_arrivals(raw, base) == merge_arrivals(seen, base)
+
+
+def test_lines_stored_late_are_counted(spark, data_root, scratch):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "production_raw.parquet"))
+    base, at = os.path.join(scratch, "trend"), F.col(S.RECEIVED_AT)
+    middle = raw.agg(F.expr(f"sort_array(collect_list({S.RECEIVED_AT}))[{raw.count() // 2}]")).first()[0]
+    # A second receiver stores its lines of the last hours only after the first refresh; some lines have no arrival time.
+    late = F.pmod(F.xxhash64(S.SOURCE_FILE, S.LINE_NO), F.lit(3)) == 0
+    recent = at > F.lit(middle) - F.make_dt_interval(hours=F.lit(20))
+    without = raw.limit(5).withColumn(S.RECEIVED_AT, F.lit(None).cast("timestamp_ntz"))
+    first = raw.where((at <= F.lit(middle)) & ~(late & recent)).unionByName(without.limit(2))
+    merge_arrivals(first, base)
+    stored = raw.where(at <= F.lit(middle)).unionByName(without)
+    assert stored.count() > first.count() + 3
+    for lines in (stored, raw.unionByName(without)):
+        merge_arrivals(lines, base)
+        ok, msg = same_rows(spark_rows(read_trend(spark, base)), spark_rows(op.daily_trend(op.enrich(op.normalize_types(lines)))), ordered=True)
+        assert ok, msg

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import operators as op
 from shopfloor import schema as S
-from shopfloor.sources import versions
+from shopfloor.sources import csv_files, versions
 from shopfloor.sources.csv_files import CSV_OPTIONS, read_back_production_csv, read_production_csv, write_production_csv
 from shopfloor.sources.json_export import read_json_lines, write_json_lines
 from shopfloor.sources.log_store import load_or_generate, read_log_table, write_log_partitioned
@@ -180,3 +180,21 @@ def test_csv_without_lineage_gets_file_paths(spark, scratch):
     assert got[0][S.SOURCE_FILE].endswith(".csv") and "plain" in got[0][S.SOURCE_FILE]
     assert got[0][S.LINE_NO] is None
     assert tuple(got[0][c] for c in cols) == tuple(str(i) for i in range(10))
+
+
+def test_known_csv_files_are_not_opened_again(spark, scratch, monkeypatch):
+    folder, known, opened = os.path.join(scratch, "csv"), os.path.join(scratch, "known"), []
+    first_line = csv_files.fs.first_line
+    monkeypatch.setattr(csv_files.fs, "first_line", lambda spark, path: opened.append(path) or first_line(spark, path))
+    log = odd_log(spark).select(*(F.col(c).cast("string") for c in S.LOG_COLUMNS))
+    for load, columns in enumerate((S.LOG_COLUMNS, S.LOG_COLUMNS[::-1], None), 1):
+        if columns:
+            log.select(*columns).coalesce(1).write.mode("append").options(**CSV_OPTIONS).csv(folder)
+        got = read_production_csv(spark, folder, known=known)
+        assert got.count() == min(load, 2) * len(ODD_ROWS) and len(opened) == min(load, 2)
+    # A changed file is opened again.
+    changed = opened[0].removeprefix("file:")
+    with open(changed, "a", encoding="utf-8") as file:
+        file.write(",".join(["x"] * len(S.LOG_COLUMNS)) + "\n")
+    os.remove(os.path.join(os.path.dirname(changed), f".{os.path.basename(changed)}.crc"))
+    assert read_production_csv(spark, folder, known=known).count() == 2 * len(ODD_ROWS) + 1 and len(opened) == 3
