@@ -27,7 +27,7 @@ from shopfloor.llm.packing import SPLIT_PATTERN
 from shopfloor.llm.tables import whole_text
 
 # Words whose tokens a process remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 1 << 18, 64
+REMEMBERED, LONGEST = 1 << 17, 64
 # Bytes of token ids and text handed on at once.
 BATCH_BYTES = 8 << 20
 
@@ -137,13 +137,10 @@ class Codec:
             at -= int(length[at])
         return np.array(found[::-1], "<u4")
 
-    def encode(self, text: str, special: bool = True) -> bytes:
-        """The token ids of a text as little-endian unsigned 32-bit numbers.
-
-        The strings of special tokens become these tokens, or are encoded as ordinary text if ``special`` is false.
-        """
-        parts = self.marks.split(text) if special and self.marks else [text]
-        if len(self.compatible) > 16 * REMEMBERED:
+    def encode(self, text: str) -> bytes:
+        """The token ids of a text as little-endian unsigned 32-bit numbers; special tokens in it keep their own ids."""
+        parts = self.marks.split(text) if self.marks else [text]
+        if len(self.compatible) > 8 * REMEMBERED:
             self.compatible.clear()
         return b"".join(
             np.array([self.special[part]], "<u4").tobytes() if k % 2 else b"".join(map(self.words.__getitem__, self.split.findall(part)))

@@ -111,7 +111,7 @@ def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = token_alignment.aligned(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
     # Stored without the written groups, which are several times as long as the texts.
     found = stored(found.select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_overlaps",
+        "doc_id", "n_a", "n_b", "n_groups", (F.length("links") / 4).cast("long").alias("n_links"), "n_overlaps",
         F.coalesce(F.sha2("groups", 256), F.lit("")).alias("groups_sha256"), "links",
     ), "aligned-tokens")
     return token_alignment.with_link_counts(found, os.environ["TOKENIZER_DIR"]).select(

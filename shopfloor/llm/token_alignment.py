@@ -17,25 +17,40 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.bpe import Codec, Remembered, codec_of, read_vocabulary
+from shopfloor.llm.bpe import Remembered
+from shopfloor.llm.packing import encoding, read_ranks
 from shopfloor.llm.tables import whole_text
 
 SPACE = "▁"
 # Stands for all tokens of a text that the tokenizer changes before it cuts it.
 CHANGED = 0xFFFFFFFF
 # Bytes of text aligned at once; a longer text is aligned alone.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
+# Links are stored as little-endian unsigned 32-bit numbers, and those of so many documents are counted at once.
+LINK, LINKED_DOCS = "<u4", 512
 COUNTS = ["n_a", "n_b", "n_groups", "n_overlaps"]
 
 _pieces: dict[int, Pieces] = {}
 
 
+class ByteTokens:
+    """Encoder of the byte-level vocabulary, for which a text is nothing but its bytes."""
+
+    def __init__(self, ranks: bytes) -> None:
+        self.encoder = encoding(ranks)
+        self.lengths = np.array([len(self.encoder.decode_single_token_bytes(k)) for k in range(self.encoder.n_vocab)])
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text; the strings of special tokens are ordinary text."""
+        return self.encoder.encode_to_numpy(text, allowed_special=set(), disallowed_special=())
+
+
 class Pieces:
     """Encoder of a vocabulary of pieces, in which a space belongs to the word after it."""
 
@@ -92,21 +107,23 @@ def aligned(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: s
     tokens; ``n_groups``; ``n_overlaps``, the pairs of tokens that share bytes;
     ``groups``, the ids as ``a1,a2|b1;a3|b2,b3``; ``links``, the pairs of ids
     that end at the same byte, each as A's id times the size of B's vocabulary
-    plus B's id. A text that is NULL,
+    plus B's id, in 32 bits. A text that is NULL,
     empty, or changed by one of the tokenizers has no tokens: its counts are 0,
     ``groups`` is NULL and ``links`` is empty. Repeated rows and NULL doc_ids
     are aligned like any others; an empty table gives no rows.
     """
     spark = docs.sparkSession
     with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
-        files = spark.sparkContext.broadcast((read_vocabulary(tokenizer_dir), file.read()))
+        files = spark.sparkContext.broadcast((read_ranks(tokenizer_dir), file.read()))
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), whole_text(text).alias("text"))
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    return rows.mapInArrow(partial(_align_rows, files=files), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {counts}, groups string, links array<long>")
+    return rows.mapInArrow(partial(_align_rows, files=files), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {counts}, groups string, links binary")
 
 
 def _align_rows(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterator[pa.RecordBatch]:
-    a, b = codec_of(files.value[0]), pieces_of(files.value[1])
+    a, b = ByteTokens(files.value[0]), pieces_of(files.value[1])
+    if len(a.lengths) * len(b.lengths) > 1 << 32:
+        raise ValueError("the two vocabularies are too large for links of 32 bits")
     names = group_names(a, b)
     for batch in batches:
         first, texts, size = 0, [], 0
@@ -116,23 +133,23 @@ def _align_rows(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterator
             if size > GROUP_BYTES or k + 1 == batch.num_rows:
                 counts, groups, links = align(texts, a, b, names)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)), *map(pa.array, counts), pa.array(groups, pa.string()), links],
+                    [batch.column("doc_id").slice(first, len(texts)), *map(pa.array, counts), pa.array(groups, pa.string()), pa.array(links, pa.binary())],
                     ["doc_id", *COUNTS, "groups", "links"],
                 )
                 first, texts, size = k + 1, [], 0
 
 
-def group_names(a: Codec, b: Pieces) -> list[str]:
+def group_names(a: ByteTokens, b: Pieces) -> list[str]:
     """How each id is written inside a group and at the end of one: A's ids, A's last, B's ids, B's last."""
     sizes = len(a.lengths), len(b.lengths)
     return [f"{k}{mark}" for size, marks in zip(sizes, (",|", ",;"), strict=True) for mark in marks for k in range(size)]
 
 
-def align(texts: list[str], a: Codec, b: Pieces, names: list[str]) -> tuple[np.ndarray, list[str | None], pa.Array]:
+def align(texts: list[str], a: ByteTokens, b: Pieces, names: list[str]) -> tuple[np.ndarray, list[str | None], list[bytes]]:
     """The counts, groups and links of each text."""
     sides: tuple[list[np.ndarray], ...] = [], []
     for text in texts:
-        found = [np.frombuffer(ids, "<u4") for ids in (a.encode(" " + text, special=False), b.encode(text))]
+        found = [a.encode(" " + text), np.frombuffer(b.encode(text), "<u4")]
         # A's tokens are bytes of the text itself, so only B can differ from it.
         usable = bool(text) and not (found[1] == CHANGED).any()
         for side, ids in zip(sides, found, strict=True):
@@ -149,7 +166,9 @@ def align(texts: list[str], a: Codec, b: Pieces, names: list[str]) -> tuple[np.n
     last = one[together], other[together]
     doc = frames[0]["doc"].to_numpy()
     of_doc = [np.bincount(doc[x], minlength=len(texts)) for x in (last[0], one)]
-    links = pa.ListArray.from_arrays(pa.array(np.append(0, of_doc[0].cumsum()), pa.int32()), pa.array(ids[0][last[0]] * len(b.lengths) + ids[1][last[1]]))
+    links = (ids[0][last[0]] * len(b.lengths) + ids[1][last[1]]).astype(LINK)
+    cuts = np.append(0, of_doc[0].cumsum())
+    links = [links[start:end].tobytes() for start, end in zip(cuts[:-1], cuts[1:], strict=True)]
     return np.stack([*counts, *of_doc]), _written(ids, last, counts, names, len(a.lengths), len(b.lengths)), links
 
 
@@ -194,10 +213,17 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return aligned.select("links").mapInArrow(_count_links, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
+def _links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The links of a few documents at a time, with their rows."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, LINKED_DOCS):
+            part = batch.slice(first, LINKED_DOCS)
+            yield np.frombuffer(b"".join(part.column("links").to_pylist()), LINK).astype(np.int64), part
+
+
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        new = batch.column(0).flatten().to_numpy()
+    for new, _ in _links_of(batches):
         links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([counts, np.ones(len(new), np.int64)]), len(links)).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
@@ -219,12 +245,10 @@ def with_link_counts(aligned: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, is_best = table.value
-        for batch in batches:
-            column = batch.column("links")
-            place, cuts = np.searchsorted(links, column.flatten().to_numpy()), np.append(0, pa.compute.list_value_length(column).to_numpy().cumsum())
+        for own, part in _links_of(batches):
+            place, cuts = np.searchsorted(links, own), np.append(0, pc.binary_length(part.column("links")).to_numpy().cumsum() // 4)
             sums = [np.append(0, values[place].cumsum()) for values in (is_best, counts)]
-            kept = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*kept, *(pa.array(np.diff(x[cuts]), pa.int64()) for x in sums)], [*names, "n_best", "count_sum"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), *(pa.array(np.diff(x[cuts]), pa.int64()) for x in sums)], [*names, "n_best", "count_sum"])
 
     names = [c for c in aligned.columns if c != "links"]
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema if f.name != "links")

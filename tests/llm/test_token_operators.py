@@ -71,10 +71,10 @@ def test_bytes_that_are_no_text_become_replacement_characters(tokenizer_dir):
     assert codec.decode(np.array(ids, "<u4").tobytes()) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def tokens_of(text: str | None, a: bpe.Codec, b: token_alignment.Pieces) -> list[list[tuple[int, int, int]]]:
+def tokens_of(text: str | None, tokenizer: Tokenizer, a: bpe.Codec, b: token_alignment.Pieces) -> list[list[tuple[int, int, int]]]:
     """Each side's tokens as start, end and id; none where a side does not give back the text."""
     sides = []
-    for side, ids in ((a, np.frombuffer(a.encode(f" {text or ''}", special=False), "<u4").tolist()), (b, b.model.encode(text or ""))):
+    for side, ids in ((a, tokenizer.encode(f" {text or ''}", add_special_tokens=False).ids), (b, b.model.encode(text or ""))):
         ends = np.cumsum([0] + [len(side.bytes_of[k]) for k in ids]).tolist()
         if not text or b"".join(side.bytes_of[k] for k in ids) != f" {text}".encode():
             return [[], []]
@@ -85,9 +85,11 @@ def tokens_of(text: str | None, a: bpe.Codec, b: token_alignment.Pieces) -> list
 def test_alignment_equals_comparing_all_tokens(spark, data_dir, docs, rows, tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
         a, b = bpe.codec_of(bpe.read_vocabulary(tokenizer_dir)), token_alignment.pieces_of(file.read())
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
     found, counts = [], {}
     for doc_id, text in rows:
-        one, other = tokens_of(text, a, b)
+        one, other = tokens_of(text, tokenizer, a, b)
         links = [(x[2], y[2]) for x in one for y in other if x[1] == y[1]] if text != LONG_WORD else \
             [(x[2], y[2]) for x in one for y in [{y[1]: y for y in other}.get(x[1])] if y]
         overlaps = sum(min(x[1], y[1]) > max(x[0], y[0]) for x in one for y in other)
