@@ -1,4 +1,4 @@
-"""Process control: days out of a machine's own limits, and what defects go along with."""
+"""Process control: days out of a machine's own limits, what defects go along with, and values that look like errors."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor import schema as S
+from shopfloor.sources.workspace import stored
 
 BASELINE_DAYS = 30
 DEVIATIONS = 3
 TOLERANCE = 1e-9
 TERMS = [S.QUANTITY, S.DOWNTIME, S.MAINTENANCE, S.TEMPERATURE, S.HUMIDITY]
 SENSOR_FAULT = -999.0
+MEASURES = [S.QUANTITY, S.DEFECTS, S.DOWNTIME, S.TEMPERATURE, S.HUMIDITY]
 
 
 def defect_control_chart(log: DataFrame) -> DataFrame:
@@ -67,3 +69,23 @@ def defect_drivers(log: DataFrame) -> DataFrame:
             values = np.append(means[size] - slopes @ center, slopes)
             result = [(t, float(v), float(e), count) for t, v, e in zip(terms, values, errors, strict=True)]
     return log.sparkSession.createDataFrame(result, "terme string, coefficient double, erreur_type double, cycles bigint")
+
+
+def suspect_measures(log: DataFrame, times: float = 10) -> DataFrame:
+    """Measured values further from their machine's median than ``times`` the median distance from it.
+
+    One row per cycle and such value, with the two medians (``mediane``,
+    ``ecart_median``). A measure that hardly varies, with a median distance of
+    0, has no suspect values. NULL and NaN are skipped; a NULL machine is one of
+    its own. Medians come from counts of each machine's different values, so a
+    machine with many cycles takes no more room than others.
+    """
+    values = F.array(*(F.struct(F.lit(c).alias("mesure"), F.col(c).cast("double").alias("valeur")) for c in MEASURES))
+    measured = log.select(S.DATE, S.MACHINE, S.SHIFT, S.OPERATOR, F.inline(values)).where(F.col("valeur").isNotNull() & ~F.isnan("valeur"))
+    counts = stored(measured.groupBy(S.MACHINE, "mesure", "valeur").agg(F.count("*").alias("n")), "measure-counts")
+    medians = counts.groupBy(S.MACHINE, "mesure").agg(F.percentile("valeur", 0.5, F.col("n")).alias("mediane")).toDF("of", "what", "mediane")
+    same = F.col(S.MACHINE).eqNullSafe(F.col("of")) & (F.col("mesure") == F.col("what"))
+    distance = F.abs(F.col("valeur") - F.col("mediane"))
+    spreads = counts.join(medians, same).groupBy("of", "what", "mediane").agg(F.percentile(distance, 0.5, F.col("n")).alias("ecart_median"))
+    usual = stored(spreads.where("ecart_median > 0"), "usual-measures")
+    return measured.join(usual, same & (distance > times * F.col("ecart_median") + TOLERANCE)).drop("of", "what")

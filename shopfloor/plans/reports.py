@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor import operators as op
 from shopfloor import schema as S
-from shopfloor.operators.control import defect_control_chart, defect_drivers
+from shopfloor.operators.control import defect_control_chart, defect_drivers, suspect_measures
 from shopfloor.operators.enrich import with_efficiency
 from shopfloor.operators.kpis import kpi_by_plant
 from shopfloor.operators.normalize import audit_deliveries
+from shopfloor.operators.notes import downtime_note_words
 from shopfloor.operators.people import match_operators, shared_operators
 from shopfloor.operators.sheets import merge_sheets, reconcile_sheets
 from shopfloor.operators.streaks import alert_streaks, defect_rate_breaks
 from shopfloor.operators.summaries import daily_downtime, downtime_quantiles
-from shopfloor.sources.tables import ALERT_THRESHOLDS, read_enriched_log, read_log, read_table
+from shopfloor.sources.tables import ALERT_THRESHOLDS, read_enriched_log, read_log, read_table, spread
 from shopfloor.sources.workspace import new_run_dir, stored
 
 FOCUS_MACHINE = "A001"
@@ -260,3 +261,13 @@ def shared_operators_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_sheet_operators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator that each hand-written name on the sheets means."""
     return match_operators(read_table(spark, data_dir, "shift_sheets"), read_log(spark, data_dir))
+
+
+def suspect_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured values that are probably entry or sensor errors."""
+    return suspect_measures(read_log(spark, data_dir))
+
+
+def downtime_note_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the plants' notes, with the downtime of the lines that have them."""
+    return downtime_note_words(spread(read_table(spark, data_dir, "production_raw")))

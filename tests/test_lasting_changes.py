@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor import schema as S
+from shopfloor.functions.parsing import parse_int_text
 from shopfloor.operators import asof
+from shopfloor.operators.notes import downtime_note_words, words_of
 from shopfloor.operators.people import letters_of, match_operators, shared_operators
 from shopfloor.operators.streaks import alert_streaks, cut_levels, defect_rate_breaks, request_sessions
 from shopfloor.operators.summaries import daily_downtime, downtime_quantiles
@@ -139,3 +141,20 @@ def test_past_searches_see_only_what_had_arrived(spark, monkeypatch):
                 and (not low or d and str(d) >= low) and (not high or d and str(d) <= high)]
         rows.sort(key=lambda r: tuple((v is not None, v if v is not None else 0) for v in r))
         assert got.get(k, []) == [(n, *r) for n, r in enumerate(rows[:10], 1)]
+
+
+def test_words_of_notes_against_plain_counting(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/production_raw.parquet")
+    rows = {(r.source_file, r.line_no): r for r in lines.select(S.SOURCE_FILE, S.LINE_NO, S.COMMENT, parse_int_text(S.DOWNTIME).alias("minutes")).collect()}
+    noted = [(set(words_of(r.commentaire)), r.minutes) for r in rows.values() if r.commentaire is not None]
+    got = {r.mot: tuple(r)[1:] for r in downtime_note_words(lines).collect()}
+    assert set(got) == set().union(*(w for w, _ in noted))
+    mean = lambda values: sum(values) / len(values) if values else None
+    for word in sorted(got)[:: max(1, len(got) // 50)]:
+        own, others = ([m for w, m in noted if (word in w) == has and m is not None] for has in (True, False))
+        gap = mean(own) - mean(others) if own and others else None
+        assert got[word] == (sum(word in w for w, _ in noted), pytest.approx(mean(own)), pytest.approx(gap))
+
+
+def test_words_ignore_case_accents_and_symbols():
+    assert words_of("Arrêt-MOTEUR n°3, arrêt\tcourroie2x") == ["arret", "courroie", "moteur", "n", "x"]
