@@ -27,7 +27,7 @@ from shopfloor.llm.packing import SPLIT_PATTERN
 from shopfloor.llm.tables import whole_text
 
 # Words whose tokens a process remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 1 << 17, 64
+REMEMBERED, LONGEST = 1 << 18, 64
 # Bytes of token ids and text handed on at once.
 BATCH_BYTES = 8 << 20
 
@@ -47,13 +47,13 @@ def byte_characters() -> dict[str, int]:
 class Remembered(dict):
     """The results of ``make`` for short texts, worked out when first asked for."""
 
-    def __init__(self, make: Callable[[str], bytes]) -> None:
-        self.make = make
+    def __init__(self, make: Callable[[str], bytes], size: int = REMEMBERED) -> None:
+        self.make, self.size = make, size
 
     def __missing__(self, word: str) -> bytes:
         found = self.make(word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.size:
                 self.clear()
             self[word] = found
         return found
@@ -140,7 +140,7 @@ class Codec:
     def encode(self, text: str) -> bytes:
         """The token ids of a text as little-endian unsigned 32-bit numbers; special tokens in it keep their own ids."""
         parts = self.marks.split(text) if self.marks else [text]
-        if len(self.compatible) > 8 * REMEMBERED:
+        if len(self.compatible) > 16 * REMEMBERED:
             self.compatible.clear()
         return b"".join(
             np.array([self.special[part]], "<u4").tobytes() if k % 2 else b"".join(map(self.words.__getitem__, self.split.findall(part)))

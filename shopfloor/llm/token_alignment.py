@@ -30,6 +30,7 @@ from shopfloor.llm.tables import whole_text
 SPACE = "▁"
 # Stands for all tokens of a text that the tokenizer changes before it cuts it.
 CHANGED = 0xFFFFFFFF
+REMEMBERED_WORDS = 1 << 17
 # Bytes of text aligned at once; a longer text is aligned alone.
 GROUP_BYTES = 1 << 18
 # Links are stored as little-endian unsigned 32-bit numbers, and those of so many documents are counted at once.
@@ -61,7 +62,7 @@ class Pieces:
         self.lengths = np.array([len(x) for x in self.bytes_of])
         # If no piece reaches over the start of a word, words can be encoded apart, and common ones only once.
         self.apart = not any(SPACE in n.lstrip(SPACE) for n in names)
-        self.words = Remembered(self._encode)
+        self.words = Remembered(self._encode, REMEMBERED_WORDS)
 
     def _encode(self, text: str) -> bytes:
         ids = self.model.encode(text, num_threads=1)
