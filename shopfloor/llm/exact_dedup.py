@@ -31,12 +31,12 @@ def text_digest(text: str = "text") -> Column:
     return F.sha2(F.regexp_replace(whole_text(text), WHITE_SPACE, " "), 256)
 
 
-def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, int]:
-    """Bitmaps of the bits that two or more rows of ``digest`` set, and the filter's number of bits."""
+def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES, rows: int = 2) -> tuple[DataFrame, int]:
+    """Bitmaps of the bits that at least so many ``rows`` of ``digest`` set, and the filter's number of bits."""
     wanted = digests.count() * BITS_PER_ROW
     bits = BITMAP_BITS * max(1, min(max_bytes * 8, wanted) // BITMAP_BITS)
     positions = digests.select(F.explode(F.array(*(_position("digest", seed, bits) for seed in HASH_SEEDS))).alias("bit"))
-    repeated = positions.groupBy("bit").agg(F.count("*").alias("rows")).where("rows > 1")
+    repeated = positions.groupBy("bit").agg(F.count("*").alias("rows")).where(F.col("rows") >= rows)
     # Moving the few repeated bits first keeps each bitmap in one task, instead of parts of it in all.
     return (
         repeated.select(F.bitmap_bucket_number("bit").alias("bucket"), F.bitmap_bit_position("bit").alias("at"))

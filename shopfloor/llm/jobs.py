@@ -60,7 +60,7 @@ def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to web archives, and what a reader finds there."""
     path = new_run_dir(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), path)
-    records = warc.read_warc(spark, path).where(F.col("problem").isNull())
+    records = warc.good_records(spark, path, new_run_dir(spark, "warc-gaps"))
     return records.select(
         warc.page_number(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
         "record_type", warc.page_number(F.col("refers_to")).alias("refers_to"),

@@ -84,11 +84,12 @@ def _batches(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(owners), np.concatenate(found)
 
 
-def train(texts: list[str], good: np.ndarray, epochs: int = 12, chunks_per_text: int = 4, seed: int = 7) -> QualityModel:
-    """Fit the network with Adam on chunks of labelled texts, then its last layer on whole texts.
+def train(texts: list[str], good: np.ndarray, epochs: int = 12, seed: int = 7) -> QualityModel:
+    """Fit the network with Adam on all chunks of labelled texts, then its last layer on whole texts.
 
-    Both labels weigh the same while the filters are learned. Without both
-    labels every score is the share of good texts.
+    While the filters are learned, both labels weigh the same, and so do all
+    texts of a label, however long. Without both labels every score is the
+    share of good texts.
     """
     random = np.random.default_rng(seed)
     values = [random.normal(0, s, n).astype(np.float32) for s, n in ((0.5, (256, DEPTH)), (0.2, (FILTER * DEPTH, FILTERS)), (0.1, FILTERS), (0.1, FILTERS), (0.1, 1))]
@@ -98,13 +99,11 @@ def train(texts: list[str], good: np.ndarray, epochs: int = 12, chunks_per_text:
         share = (good.sum() + 0.5) / (len(good) + 1)
         model.weights[0] = np.log(share / (1 - share))
         return model
-    picked = []
-    for text in texts:
-        own = chunks(text)
-        picked.append(own[random.permutation(len(own))[:chunks_per_text]])
-    label = np.repeat(good, [len(p) for p in picked]).astype(np.float32)
-    chunk = np.concatenate(picked)
-    weight = np.where(label > 0, 0.5 / label.mean(), 0.5 / (1 - label.mean())).astype(np.float32)
+    own = [chunks(text) for text in texts]
+    counts, chunk = np.array([len(o) for o in own]), np.concatenate(own)
+    label = np.repeat(good, counts).astype(np.float32)
+    balance = np.where(good > 0, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
+    weight = np.repeat(balance / counts * counts.mean(), counts).astype(np.float32)
     moments, step = [[np.zeros_like(v), np.zeros_like(v)] for v in values], 0
     for _ in range(epochs):
         order = random.permutation(len(chunk))
@@ -142,7 +141,11 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "quality") -> DataFrame:
-    """Add the probability that each whole text is good; a NULL text counts as empty."""
+    """Add the probability that each whole text is good; a NULL text counts as empty.
+
+    Repeated rows get equal scores, and an empty table stays empty. A column
+    called ``name`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
+from shopfloor.llm.exact_dedup import repeat_filter, with_repeat_flag
 from shopfloor.llm.tables import checkpointed, join_groups, whole_text
 from shopfloor.sources.workspace import stored
 
@@ -193,7 +194,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """The documents without near copies: of each component the one with the smallest doc_id stays, with all its columns.
 
     Of repeated rows with that doc_id all stay. Rows with a NULL id stay.
+    A Bloom filter of the dropped ids lets nearly all other rows pass where
+    they are, so hardly any text is shuffled that stays.
     """
     found = simhash_components(docs.select("doc_id", "text"), "doc_id", "text", shingle_words, max_bits)
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    of_id = F.col("doc_id").cast("string").alias("digest")
+    copies = stored(found.where(F.col("doc_id") != F.col("component_id")).select(of_id).distinct(), "near-copies")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), of_id)
+    flagged = with_repeat_flag(rows, *repeat_filter(copies, rows=1))
+    checked = flagged.where("may_repeat").join(copies, "digest", "left_anti")
+    return flagged.where("NOT may_repeat").select("row").unionByName(checked.select("row")).select("row.*")

@@ -38,11 +38,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     return rows.join(F.broadcast(largest), keys).unionByName(others.join(groups, keys, how))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int = 50_000) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``docs`` with the columns of ``labels`` for at most ``max_rows`` labelled ``doc_id``, chosen by their hashes.
 
     The choice is made among the labels alone, so no text moves but those of
-    the sample. Documents over ``max_chars`` characters are left out of it.
+    the sample. Long and NULL texts take part like all others.
     """
     picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.where(F.length("text") <= max_chars).join(F.broadcast(picked), "doc_id")
+    return docs.join(F.broadcast(picked), "doc_id")

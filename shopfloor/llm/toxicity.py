@@ -23,8 +23,6 @@ from shopfloor.llm.tables import whole_text
 
 SIZES = (3, 4, 5)
 BUCKETS, WIDTH, TOP_WORDS = 1 << 17, 8, 3
-# A word is trained on if it occurs in more than one in so many texts.
-RARE = 1500
 
 
 @dataclass(frozen=True)
@@ -80,10 +78,7 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 25, seed: int = 7) -
         rows.append(np.full(len(own), k))
         words.append(np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in sorted(own)), np.int64, len(own)))
     row, word = np.concatenate(rows), np.concatenate(words)
-    # Words of a single text say little about a label, and most words are such.
-    common = np.bincount(word) > len(texts) // RARE
-    row, word = row[common[word]], (np.cumsum(common) - 1)[word[common[word]]]
-    owner, ngrams, count = word_ngrams(" ".join(w for w, keep in zip(vocabulary, common, strict=True) if keep), SIZES, BUCKETS)
+    owner, ngrams, count = word_ngrams(" ".join(vocabulary), SIZES, BUCKETS)
     model = _Softmax(owner, ngrams, count, seed)
     suspect = toxic[row] > 0
     for _ in range(2):
@@ -151,7 +146,11 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
-    """Add the probability that each whole text is toxic; a NULL text counts as empty."""
+    """Add the probability that each whole text is toxic; a NULL text counts as empty.
+
+    Repeated rows get equal scores, and an empty table stays empty. A column
+    called ``name`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -159,3 +158,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", nam
         return pd.Series([shared.value.score(t) for t in texts], dtype=float)
 
     return docs.withColumn(name, score(whole_text(text)))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose toxicity is below ``limit``, with all their columns, whatever their names."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), whole_text().alias("text"))
+    return with_toxicity(rows, model).where(F.col("toxicity") < limit).select("row.*")

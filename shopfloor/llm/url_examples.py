@@ -1,31 +1,47 @@
-"""A small table of labelled addresses to train the address filter with. All hosts are made up."""
+"""Labelled addresses to train the address filter with, put together by a rule from two lists of words.
+
+A host name joins two words of one list. Prefixes, top-level domains, paths
+and the words in ``EITHER`` occur with both labels, so they decide nothing.
+All addresses are made up.
+"""
 
 from __future__ import annotations
 
-# Addresses of pages to block: gambling, pill sellers, adult sites, link farms, trackers.
+from random import Random
+
+# Words in the names of sites to block: gambling, pill sellers, adult sites, advertising and trackers, easy money, stolen software.
 BLOCKED = """
-https://casino-royal.example/en/12 https://www.online-casino.example/slots https://m.casino-bonus.example/de/44
-https://poker-win.example/en/3 https://win-big.example/jackpot https://www.bet-now.example/odds.html
-https://cheap-meds.example/en/5 https://pills-online.example/order https://www.buy-pills.example/fr/9
-https://discount-pharma.example/cheap https://blog.cheap-viagra.example/en/1 https://adult-cams.example/en/18
-https://www.adult-video.example/live https://xxx-tube.example/en/2 https://m.sexy-chat.example/es/7
-https://spam-mail.example/en/8 https://www.link-farm.example/fr/21 https://seo-farm.example/links
-https://ads-server.example/click https://track-ads.example/pixel https://www.click-track.example/en/6
-https://ad-tracker.example/banner https://free-prize.example/win https://cheap-loans.example/en/4
-"""
-# Addresses of ordinary pages.
-ALLOWED = """
-https://www.town-library.example/en/12 https://news.harbor.example/de/44 https://blog.gardening.example/en/3
-https://museum.example/fr/9 https://m.weather.example/es/7 https://www.university.example/en/18
-https://docs.software.example/en/5.html https://recipes.example/en/2 https://www.history.example/fr/21
-https://travel-notes.example/en/8 https://blog.theater.example/en/1 https://physics.example/de/6
-https://www.northern-light.example/en/4 https://m.bookshop.example/en/55 https://school.example/es/31
-https://hiking-club.example/de/90 https://www.thinking.example/en/77 https://orchestra.example/en/63
-https://blog.mother.example/fr/15 https://www.nation.example/en/42 https://station.example/de/27
-https://m.weather-station.example/en/88 https://then-and-now.example/en/70 https://www.reading.example/es/29
-"""
+casino poker roulette jackpot slots betting bets bingo lottery gambling
+pills viagra pharma meds steroids diet
+adult porn xxx sexy escort cams nude dating
+ads adserver banner popup tracker track pixel click spam seo backlinks
+loans payday prize winner giveaway crypto cash
+warez torrent crack keygen cheats
+""".split()
+# Words in the names of ordinary sites.
+ORDINARY = """
+library museum school college university science physics chemistry biology history geography music theatre orchestra
+weather garden flower forest mountain river harbour island village city country travel railway airport bicycle hiking
+kitchen recipe bread coffee cheese orchard farm market bakery restaurant
+news journal magazine letters reading writing author poetry language dictionary archive
+doctor hospital nursing dental health fitness football tennis swimming sailing chess
+software computer network database compiler engineering electric building carpenter architect furniture
+family children mother father teacher student parents community council government parliament justice insurance bank
+painting photo camera film fashion clothing leather jewellery pottery craft
+""".split()
+EITHER = "free online best top my the new world shop club info live".split()
+PREFIXES = ("", "", "www.", "m.", "blog.", "news.")
+ENDINGS = ("com", "org", "net", "info", "co.uk", "de", "fr", "es")
+PATHS = ("", "/", "/index.html", "/en/{}", "/de/{}", "/fr/{}", "/es/{}", "/en/{}.html", "/{}/", "/page?id={}", "/archive/{}")
 
 
-def labelled_urls() -> list[tuple[str, int]]:
-    """The address and whether to block it."""
-    return [(url, 1) for url in BLOCKED.split()] + [(url, 0) for url in ALLOWED.split()]
+def labelled_urls(rows: int = 3000, seed: int = 7) -> list[tuple[str, int]]:
+    """So many addresses, each with whether to block it (1 or 0). As most sites are ordinary, only a quarter are to be blocked."""
+    random, found = Random(seed), []
+    for k in range(rows):
+        words = ORDINARY if k % 4 else BLOCKED
+        name = [random.choice(words), random.choice(random.choice((words, EITHER)))]
+        random.shuffle(name)
+        host = random.choice(PREFIXES) + random.choice(("-", "")).join(name) + "." + random.choice(ENDINGS)
+        found.append((f"https://{host}{random.choice(PATHS).format(random.randrange(1000))}", int(k % 4 == 0)))
+    return found

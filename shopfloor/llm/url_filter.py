@@ -46,7 +46,8 @@ class UrlModel:
 
     def score(self, host: str, path: str) -> float:
         """The probability that a page at this address should be blocked."""
-        return float(sigmoid(np.array(self.weights[ngrams(host, path)].sum() * _scale(host, path) + self.bias)))
+        found = ngrams(host, path)
+        return float(sigmoid(np.array(self.weights[found].sum() / np.sqrt(max(1, len(found))) + self.bias)))
 
 
 def ngrams(host: str, path: str) -> np.ndarray:
@@ -55,11 +56,7 @@ def ngrams(host: str, path: str) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _scale(host: str, path: str) -> float:
-    return 1 / np.sqrt(max(1, len(ngrams(host, path))))
-
-
-def train(labelled: Sequence[tuple[str, str, int]], steps: int = 300, rate: float = 1.0, decay: float = 2e-3) -> UrlModel:
+def train(labelled: Sequence[tuple[str, str, int]], steps: int = 300, rate: float = 4.0, decay: float = 1e-4) -> UrlModel:
     """Fit on (host, path, blocked) rows by gradient descent; without rows every address scores one half."""
     weights, bias = np.zeros(2 * BUCKETS), 0.0
     if not labelled:

@@ -12,7 +12,10 @@ valid gzip member), goes on from there, and reports the bytes in between.
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -34,8 +37,10 @@ VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9]+\r\n")
 GZIP_START = b"\x1f\x8b\x08"
 RECORD_SCHEMA = (
     "path string, position long, length long, problem string, record_type string, record_id string, "
-    "target_uri string, refers_to string, payload_digest string, payload_length long, payload binary"
+    "target_uri string, refers_to string, payload_digest string, digest_checked boolean, payload_length long, payload binary"
 )
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
+log = logging.getLogger(__name__)
 
 
 def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", shortest_revisit: int = SHORTEST_REVISIT) -> None:
@@ -97,11 +102,29 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     its ``problem``, ``position`` and ``length`` in bytes and no other
     fields. Positions in a compressed archive are those of the gzip member.
     ``payload_length`` and ``payload_digest`` are those of the full payload,
-    also for revisits, whose ``payload`` is NULL.
+    also for revisits, whose ``payload`` is NULL. Digests in hex or base32 are
+    returned as lower-case hex. ``digest_checked`` is false where the payload
+    is not there or its digest has an unknown form.
     """
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_read, RECORD_SCHEMA)
 
 
+def good_records(spark: SparkSession, path: str, gaps: str) -> DataFrame:
+    """The good records under ``path``, without their payloads.
+
+    The damaged stretches (``path``, ``position``, ``length``, ``problem``) are
+    written to the new folder ``gaps`` as Parquet, and their number is logged,
+    so that lost records can be looked up and fetched again.
+    """
+    found = stored(read_warc(spark, path).drop("payload"), "archive-records")
+    damaged = found.where(F.col("problem").isNotNull()).select("path", "position", "length", "problem")
+    damaged.write.parquet(gaps)
+    count, size = spark.read.schema(damaged.schema).parquet(gaps).agg(F.count("*"), F.sum("length")).first()
+    if count:
+        log.warning("%d damaged stretches with %d bytes are listed in %s", count, size, gaps)
+    return found.where(F.col("problem").isNull()).drop("problem")
+
+
 def page_number(record_id: Column) -> Column:
     """The page_id in a record id that ``write_warc`` made; NULL for other ids."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
@@ -109,7 +132,8 @@ def page_number(record_id: Column) -> Column:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
-    kinds = [pa.int64() if " long" in f else pa.binary() if " binary" in f else pa.string() for f in RECORD_SCHEMA.split(", ")]
+    of = {"long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "string": pa.string()}
+    kinds = [of[field.split()[1]] for field in RECORD_SCHEMA.split(", ")]
 
     def batch_of(rows: list[dict]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], k) for n, k in zip(names, kinds, strict=True)], names)
@@ -167,17 +191,32 @@ def _parse(data: bytes, at: int) -> dict:
     revisit, block = fields["warc-type"] == "revisit", data[start:end]
     is_http = fields.get("content-type", "").startswith("application/http")
     http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if not revisit and re.fullmatch("[0-9a-f]{40}", digest) and hashlib.sha1(payload).hexdigest() != digest:
+    method, digest = _digest(fields.get("warc-payload-digest", ""))
+    if not revisit and method and hashlib.new(method, payload).hexdigest() != digest:
         return {"problem": "payload does not match its digest"}
     stated = re.search(rb"(?i)\r\ncontent-length: *([0-9]{1,18})", http)
     return {
         "position": at, "length": end + 4 - at, "record_type": fields["warc-type"], "record_id": fields.get("warc-record-id"),
-        "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"), "payload_digest": digest or None,
+        "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"), "payload_digest": digest or None, "digest_checked": bool(method) and not revisit,
         "payload_length": int(stated[1]) if revisit and stated else None if revisit else len(payload), "payload": None if revisit else payload,
     }
 
 
+def _digest(stated: str) -> tuple[str | None, str]:
+    """The hash function and the lower-case hex digits of a digest in hex or base32; no function if the form is unknown."""
+    label, _, value = stated.rpartition(":")
+    method = label.lower().replace("-", "") or "sha1"
+    if method in DIGESTS:
+        size = hashlib.new(method).digest_size
+        for decode, text in ((bytes.fromhex, value), (base64.b32decode, value.upper().rstrip("=") + "=" * (-len(value.rstrip("=")) % 8))):
+            try:
+                if len(found := decode(text)) == size:
+                    return method, found.hex()
+            except (ValueError, binascii.Error):
+                continue
+    return None, stated
+
+
 def _members(data: bytes) -> Iterator[dict]:
     at, damaged = 0, None
     while at < len(data):
