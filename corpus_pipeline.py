@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor.llm import exact_dedup, mixing, packing, simhash, toxicity
 from shopfloor.llm.jobs import DOMAIN_WEIGHTS, labelled_documents
@@ -16,7 +15,7 @@ from shopfloor.sources.workspace import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
     model = toxicity.fit_toxicity(labelled_documents(spark, data_dir))
-    return toxicity.with_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
