@@ -23,6 +23,8 @@ from shopfloor.llm.tables import whole_text
 
 SIZES = (3, 4, 5)
 BUCKETS, WIDTH, TOP_WORDS = 1 << 17, 8, 3
+# Words whose n-grams are found, and n-grams that are summed, at once in training.
+WORDS_AT_ONCE, NGRAMS_AT_ONCE = 1 << 14, 1 << 18
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 25, seed: int = 7) -
         rows.append(np.full(len(own), k))
         words.append(np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in sorted(own)), np.int64, len(own)))
     row, word = np.concatenate(rows), np.concatenate(words)
-    owner, ngrams, count = word_ngrams(" ".join(vocabulary), SIZES, BUCKETS)
+    owner, ngrams, count = _vocabulary_ngrams(list(vocabulary))
     model = _Softmax(owner, ngrams, count, seed)
     suspect = toxic[row] > 0
     for _ in range(2):
@@ -95,20 +97,32 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 25, seed: int = 7) -
     return ToxicityModel(bare.ngram_scores, bare.bias, fit_logistic(_features(top), toxic[held]))
 
 
+def _vocabulary_ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """``word_ngrams`` of all words, found in parts and kept in half the memory."""
+    owners, found, count = [], [], 0
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        owner, ngrams, size = word_ngrams(" ".join(words[start : start + WORDS_AT_ONCE]), SIZES, BUCKETS)
+        owners.append((owner + count).astype(np.int32))
+        found.append(ngrams.astype(np.int32))
+        count += size
+    return np.concatenate([np.zeros(0, np.int32), *owners]), np.concatenate([np.zeros(0, np.int32), *found]), count
+
+
 class _Softmax:
     """N-gram vectors averaged per word into a two-class softmax, fitted with Adagrad on word counts."""
 
     def __init__(self, owner: np.ndarray, ngrams: np.ndarray, words: int, seed: int) -> None:
         random = np.random.default_rng(seed)
-        self.used, self.ngrams = np.unique(ngrams, return_inverse=True)
+        seen = np.zeros(BUCKETS, bool)
+        seen[ngrams] = True
+        self.used, self.ngrams = np.flatnonzero(seen), (np.cumsum(seen, dtype=np.int32) - 1)[ngrams]
         self.owner, self.size = owner, np.maximum(np.bincount(owner, minlength=words), 1)
         self.vectors = random.normal(0, 0.1, (len(self.used), WIDTH))
         self.output, self.bias = random.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
         self.squares = [np.full(x.shape, 1e-8) for x in (self.vectors, self.output, self.bias)]
 
     def _means(self) -> np.ndarray:
-        sums = [np.bincount(self.owner, self.vectors[self.ngrams, k], minlength=len(self.size)) for k in range(WIDTH)]
-        return np.stack(sums, axis=1) / self.size[:, None]
+        return _summed(self.vectors, self.ngrams, self.owner, len(self.size)) / self.size[:, None]
 
     def fit(self, positive: np.ndarray, negative: np.ndarray, steps: int, rate: float = 0.3, decay: float = 1e-4) -> None:
         seen = np.stack([negative, positive], axis=1).astype(float)
@@ -120,7 +134,7 @@ class _Softmax:
             share /= share.sum(axis=1, keepdims=True)
             error = share * seen.sum(axis=1, keepdims=True) - seen
             back = (error @ self.output.T) / self.size[:, None]
-            into = np.stack([np.bincount(self.ngrams, back[self.owner, k], minlength=len(self.used)) for k in range(WIDTH)], axis=1)
+            into = _summed(back, self.owner, self.ngrams, len(self.used))
             slopes = (into + decay * self.vectors / len(self.used), means.T @ error + decay * self.output, error.sum(axis=0))
             for value, slope, square in zip((self.vectors, self.output, self.bias), slopes, self.squares, strict=True):
                 square += slope**2
@@ -136,6 +150,21 @@ class _Softmax:
         return scores, float(self.bias[1] - self.bias[0])
 
 
+def _summed(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` targets the sum of the rows of ``values`` that its n-grams come from."""
+    sums = np.zeros((size, values.shape[1]))
+    columns = np.ascontiguousarray(values.T)
+    for start in range(0, len(source), NGRAMS_AT_ONCE):
+        part = slice(start, start + NGRAMS_AT_ONCE)
+        rows, into = source[part], target[part].astype(np.int64)
+        low = int(into.min())
+        into -= low
+        width = int(into.max()) + 1
+        for k, column in enumerate(columns):
+            sums[low : low + width, k] += np.bincount(into, column[rows], minlength=width)
+    return sums
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Train on ``text`` and ``toxic`` (0 or 1) of a bounded sample, such as ``training_sample`` takes.
 
