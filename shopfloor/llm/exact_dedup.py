@@ -21,9 +21,9 @@ HASH_SEEDS = (1, 2)
 BITS_PER_ROW = 16
 # Bits in one stored bitmap, as the bitmap functions cut them.
 BITMAP_BITS = 8 * 4096
-# The filter is broadcast, so its size has a bound. Beyond about 16 million
-# texts it lets more of them through to the exact comparison.
-MAX_FILTER_BYTES = 32 << 20
+# The filter is broadcast, so its size has a bound. It is reached at 130
+# million texts; at a billion, 37% of the single texts still go to the exact comparison.
+MAX_FILTER_BYTES = 256 << 20
 
 
 def text_digest(text: str = "text") -> Column:

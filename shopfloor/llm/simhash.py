@@ -33,7 +33,9 @@ from shopfloor.sources.workspace import stored
 SEED = 42
 LANES = np.uint64(0x0101010101010101)
 # Fingerprints that live in a leaf on average, and the most, visitors included, that one task compares at once.
-LEAF_ROWS, BLOCK_ROWS = 512, 1 << 17
+LEAF_ROWS, BLOCK_ROWS = 8192, 1 << 17
+# Fingerprints compared with each other at once; their distances fit into a processor's cache.
+TILE_ROWS, TILE_COLUMNS = 64, 4096
 # Fingerprints from which the tree takes its vantage points and cuts, and the points tried for each level.
 TREE_SAMPLE, TRIES = 4096, 16
 
@@ -166,19 +168,20 @@ def _route(batches: Iterator[pa.RecordBatch], levels: list[tuple[int, int, int]]
 def _forest(group: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Links that join the fingerprints of a leaf as its pairs do; pairs of two visitors belong to other leaves."""
     prints, lives_here = group["fingerprint"].to_numpy(np.int64).view(np.uint64), group["lives_here"].to_numpy(bool)
-    linked = np.zeros(len(prints), bool)
-    for rows in np.array_split(np.flatnonzero(lives_here), len(prints) // 256 + 1):
-        close = _close(prints[rows], prints, max_bits)
-        linked[rows] |= close.sum(axis=1) > 1
-        linked |= close.any(axis=0) & ~lives_here
+    linked, near = np.zeros(len(prints), bool), np.zeros(len(prints), np.int64)
+    for rows, part, close in _tiles(prints, np.flatnonzero(lives_here), prints, max_bits):
+        near[rows] += close.sum(axis=1)
+        linked[part] |= close.any(axis=0) & ~lives_here[part]
+    # Every fingerprint is near itself.
+    linked |= near > 1
     # Most fingerprints have no neighbour; the search starts from the others.
     left, a, b = prints[linked], [], []
     while len(left):
         root, frontier, left = left[0], left[:1], left[1:]
         while len(frontier) and len(left):
             hit = np.zeros(len(left), bool)
-            for k in range(0, len(frontier), 256):
-                hit[~hit] = _close(frontier[k : k + 256], left[~hit], max_bits).any(axis=0)
+            for _, part, close in _tiles(frontier, np.arange(len(frontier)), left, max_bits):
+                hit[part] |= close.any(axis=0)
             frontier, left = left[hit], left[~hit]
             a.append(frontier)
             b.append(np.full(len(frontier), root))
@@ -186,8 +189,15 @@ def _forest(group: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": found[0], "b": found[1]})
 
 
-def _close(some: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
-    return np.bitwise_count(some[:, None] ^ others[None, :]) <= max_bits
+def _tiles(some: np.ndarray, rows: np.ndarray, others: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """Compare ``rows`` of ``some`` with all ``others``, tile by tile; only tiles with a pair within ``max_bits`` are returned."""
+    for k in range(0, len(rows), TILE_ROWS):
+        own = rows[k : k + TILE_ROWS]
+        for start in range(0, len(others), TILE_COLUMNS):
+            part = slice(start, start + TILE_COLUMNS)
+            close = np.bitwise_count(some[own, None] ^ others[None, part]) <= max_bits
+            if close.any():
+                yield own, part, close
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
