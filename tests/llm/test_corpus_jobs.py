@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import zlib
 
+import numpy as np
 import pytest
+import xxhash
+from tokenizers import Tokenizer
 
 from shopfloor.llm import jobs, simhash, toxicity, url_filter, warc
 from shopfloor.llm.url_examples import labelled_urls
@@ -56,6 +60,67 @@ def test_exact_copies_equal_brute_force(spark, folder):
     assert {tuple(r) for r in jobs.exact_copies_job(spark, path).collect()} == want
 
 
+def components(ids: list[int], linked) -> dict[int, int]:
+    """The smallest id that links reach from each id, by trying all pairs."""
+    low = {k: k for k in ids}
+    for a in ids:
+        for b in ids:
+            if a < b and low[a] != low[b] and linked(a, b):
+                old, new = max(low[a], low[b]), min(low[a], low[b])
+                low = {k: new if v == old else v for k, v in low.items()}
+    return low
+
+
+def test_near_copies_equal_brute_force(spark, folder):
+    path, texts, _ = folder
+    prints = {}
+    for k, t in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        prints[k] = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    low = components(list(texts), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+    assert {tuple(r) for r in jobs.near_copies_job(spark, path).collect()} == {(k, f"{prints[k]:016x}", low[k]) for k in texts}
+
+
+def test_near_vectors_equal_brute_force(spark, tmp_path):
+    random = np.random.default_rng(3)
+    centers = random.normal(size=(12, 8))
+    # Made-up vectors: loose groups in two labels, whose outer members are linked only through others, and copies of one.
+    rows = [(k, (centers[k % 12] + random.normal(size=8) * 0.15).astype(np.float32).tolist(), k % 2) for k in range(240)]
+    rows += [(300 + k, rows[5][1], 1) for k in range(12)]
+    odd = [(400, None, 1), (401, [0.0] * 8, 1), (402, rows[0][1], None), (403, [1.0, None], 0)]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    unit = np.array([r[1] for r in rows], float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    labels = np.array([r[2] for r in rows])
+    near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(near, False)
+    at = {r[0]: k for k, r in enumerate(rows)}
+    low = components(list(at), lambda a, b: near[at[a], at[b]])
+    want = {(k, int(near[at[k]].sum()), low[k], low[k] == k) for k in at} | {(r[0], 0, r[0], True) for r in odd}
+    assert {tuple(r)[:4] for r in jobs.near_vectors_job(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept").collect()} == want
+
+
+def test_packed_pieces_are_whole(spark, folder):
+    path, texts, _ = folder
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces, sequences = {}, {}
+    for r in jobs.packing_job(spark, path).collect():
+        pieces.setdefault(r.doc_id, []).append(r)
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert sorted(pieces) == sorted(texts)
+    for k, own in pieces.items():
+        ids, at = np.array([*tokenizer.encode(texts[k] or "", add_special_tokens=False).ids, 0], "<u4"), 0
+        for r in sorted(own, key=lambda r: r.start):
+            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + r.length].tobytes()))
+            at += r.length
+        assert at == len(ids)
+    for parts in sequences.values():
+        ends = np.cumsum([n for _, n in sorted(parts)])
+        assert [at for at, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
+
+
 def test_personal_data(spark, folder):
     found = {r.doc_id: r for r in jobs.personal_data_job(spark, folder[0]).collect()}
     text = TEXTS[7]
