@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from shopfloor import schema as S
 from shopfloor.operators.filters import SEARCH_LIMIT, search_order
-from shopfloor.operators.requests import parse_search_requests
+from shopfloor.operators.requests import KEY, parse_search_requests
+from shopfloor.sources.workspace import stored
 
-KEY = ["has_m", "has_s", "km", "ks"]
 # Searches that one task answers at once, and lines it looks through at a time for one of them.
 SEARCHES, STEP = 5000, 1024
+# Lines that a partition of the input should have at most: each task sorts its own, once per kind of filter.
+LINES_AT_ONCE = 250_000
 
 
 def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
@@ -44,13 +46,14 @@ def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEA
                  (F.col(S.MACHINE) if r["has_m"] else F.lit("")).alias("km"), (F.col(S.SHIFT) if r["has_s"] else F.lit("")).alias("ks"))
         for r in asked.select("has_m", "has_s").distinct().collect() or [{"has_m": False, "has_s": False}]
     ))
-    wanted = asked.groupBy(*KEY).agg(F.ceil(F.count("*") / SEARCHES).cast("int").alias("parts"))
-    rows = lines.select(F.inline(kinds), S.RECEIVED_AT, *S.ENRICHED_COLUMNS).join(wanted.select(KEY), KEY, "left_semi")
+    # One small row per machine and shift asked for. Joined by a shuffle, all lines would meet in the task of the searches that name neither.
+    wanted = stored(asked.groupBy(*KEY).agg(F.ceil(F.count("*") / SEARCHES).cast("int").alias("parts")), "searched-keys")
+    rows = lines.select(F.inline(kinds), S.RECEIVED_AT, *S.ENRICHED_COLUMNS).join(F.broadcast(wanted.select(KEY)), KEY, "left_semi")
     group = [*KEY, S.DATE]
     seen = first_on_arrival(first_on_arrival(rows, group, limit).repartition(*group), group, limit)
     # Many searches of one kind are dealt to several tasks, each with all lines kept for it.
-    lines_of = seen.join(wanted, KEY).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    dealt = asked.join(wanted, KEY).withColumn("part", F.pmod(F.xxhash64("request_id"), "parts").cast("int")).drop("parts")
+    lines_of = seen.join(F.broadcast(wanted), KEY).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    dealt = asked.join(F.broadcast(wanted), KEY).withColumn("part", F.pmod(F.xxhash64("request_id"), "parts").cast("int")).drop("parts")
     answers = dealt.groupBy(*KEY, "part").cogroup(lines_of.groupBy(*KEY, "part"))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.select(*S.ENRICHED_COLUMNS).schema)
     return answers.applyInArrow(partial(_answer, limit=limit), f"request_id {requests.schema['request_id'].dataType.simpleString()}, rank int, {fields}")

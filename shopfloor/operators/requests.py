@@ -88,12 +88,14 @@ def parse_search_requests(requests: DataFrame, keep: list[str] | None = None) ->
 # Days are numbered from 1970-01-01, as ``unix_date`` does. Rows without a date come first in the search
 # order, so they lie on the lowest day.
 NO_DATE, LAST_DAY = -(2**31), 2**31 - 1
+# What a filter asks for: whether it names a machine and a shift, and which. A part that it does not name is empty.
+KEY = ["has_m", "has_s", "km", "ks"]
 
 
-def _keyed_by_shape(log: DataFrame, shapes: list[tuple[bool, bool]]) -> DataFrame:
-    """Each log row once per filter shape, with the key that filters of that shape ask for and its ``day``.
+def _keyed_by_shape(rows: DataFrame, shapes: list[tuple[bool, bool]], *columns: str) -> DataFrame:
+    """Each row once per filter shape, with the ``KEY`` that filters of that shape ask for and the named ``columns``.
 
-    A shape says whether a filter names a machine and a shift; a part that it does not name is empty in the key.
+    A shape says whether a filter names a machine and a shift.
     """
     keys = F.array(*(
         F.struct(
@@ -102,8 +104,25 @@ def _keyed_by_shape(log: DataFrame, shapes: list[tuple[bool, bool]]) -> DataFram
         )
         for has_m, has_s in shapes
     ))
-    day = F.coalesce(F.unix_date(S.DATE), F.lit(NO_DATE)).alias("day")
-    return log.select(F.inline(keys), day, *S.ENRICHED_COLUMNS).where(F.col("km").isNotNull() & F.col("ks").isNotNull())
+    return rows.select(F.inline(keys), *columns).where(F.col("km").isNotNull() & F.col("ks").isNotNull())
+
+
+def _days_by_key(placed: DataFrame, shapes: list[tuple[bool, bool]], limit: int) -> DataFrame:
+    """Per key the ``days`` that have rows, in order, each with the number of rows ``before`` it.
+
+    For keys without a machine, ``upto`` is the place of the machine with
+    which a day's first ``limit`` rows are complete. It is NULL where all rows
+    of the day may be needed.
+    """
+    counts = placed.groupBy(S.MACHINE, S.SHIFT, "day", "machine_at").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy(*KEY, "day").orderBy("machine_at"))
+    per_day = (
+        _keyed_by_shape(counts, shapes, "day", "machine_at", "n")
+        .withColumn("enough", ~F.col("has_m") & (so_far >= limit))
+        .groupBy(*KEY, "day").agg(F.sum("n").alias("n"), F.min(F.when(F.col("enough"), F.col("machine_at"))).alias("upto"))
+    )
+    before = F.sum("n").over(Window.partitionBy(*KEY).orderBy("day")) - F.col("n")
+    return per_day.withColumn("before", before).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("day", "before", "upto"))).alias("days"))
 
 
 def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
@@ -111,14 +130,14 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
 
     ``filters`` has a key column ``fkey`` and ``m``, ``s``, ``d0``, ``d1``.
     The search order starts with the date, so an answer is made of the
-    earliest matching days that hold ``limit`` rows together. Those are at
-    most ``limit`` days, as only days that exist are looked at. They are found
-    from row counts per key and day, and each is joined to its first
-    ``limit`` rows. Spark applies that limit in every task before it brings
-    the rows of a day together (``WindowGroupLimit``), so a hot machine or
-    day never lands whole in one task.
+    earliest matching days that hold ``limit`` rows together. Row counts per
+    key and day tell which days these are, and how many rows of the answer
+    come before each. So a row's rank follows from its place in its day, and
+    answers are never sorted or moved. Of the log, only rows of days that some
+    search needs leave their task, and of those at most ``limit`` per key and
+    day (``WindowGroupLimit``), so a hot machine or day never lands whole in
+    one task.
     """
-    key = ["has_m", "has_s", "km", "ks"]
     # With no date bound, rows without a date match too.
     first = F.when(F.col("d0").isNotNull(), F.unix_date("d0")).when(F.col("d1").isNotNull(), NO_DATE + 1).otherwise(NO_DATE)
     asked = filters.select(
@@ -127,36 +146,30 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
         first.alias("first"), F.coalesce(F.unix_date("d1"), F.lit(LAST_DAY)).alias("last"),
     )
     # Only the shapes that some filter has are computed (at most four, read on the driver).
-    shapes = [(r["has_m"], r["has_s"]) for r in asked.select("has_m", "has_s").distinct().collect()]
-    rows = _keyed_by_shape(log, shapes or [(False, False)])
-
-    in_order = Window.partitionBy(*key).orderBy("day")
-    days = rows.groupBy(*key, "day").agg(F.count("*").alias("n")).select(
-        *key, "day", F.row_number().over(in_order).alias("at"), (F.sum("n").over(in_order) - F.col("n")).alias("before"))
-
-    # The first existing day on or after each first day asked for.
-    marks = days.select(*key, "day", F.lit(1).alias("kind"), F.struct("at", "before").alias("start")).unionByName(
-        asked.select(*key, F.col("first").alias("day"), F.lit(0).alias("kind")).distinct(), allowMissingColumns=True)
-    ahead = Window.partitionBy(*key).orderBy(F.desc("day"), F.desc("kind"))
-    starts = marks.withColumn("start", F.last("start", ignorenulls=True).over(ahead)).where("kind = 0 AND start IS NOT NULL")
-    needed = (
-        asked.join(starts.select(*key, F.col("day").alias("first"), "start"), [*key, "first"])
-        .select("fkey", *key, "last", F.col("start.before").alias("skipped"),
-                F.explode(F.sequence("start.at", F.col("start.at") + limit - 1)).alias("at"))
-        .join(days, [*key, "at"])
-        .where((F.col("day") <= F.col("last")) & (F.col("before") < F.col("skipped") + limit))
-        .select("fkey", *key, "day")
-    )
-
-    order = search_order()
-    place = F.row_number().over(Window.partitionBy(*key, "day").orderBy(*order))
-    # Stored, the table has a known size: Spark broadcasts it to the log if it is small, and shuffles otherwise.
-    needed = stored(needed, "searched-days")
-    rows = rows.join(needed.select(*key, "day").distinct(), [*key, "day"], "left_semi")
-    heads = rows.withColumn("place", place).where(F.col("place") <= limit)
-    answers = needed.join(heads, [*key, "day"]).select("fkey", *S.ENRICHED_COLUMNS)
-    rank = F.row_number().over(Window.partitionBy("fkey").orderBy(*order))
-    return answers.withColumn("rank", rank.cast("int")).where(F.col("rank") <= limit)
+    shapes = [(r["has_m"], r["has_s"]) for r in asked.select("has_m", "has_s").distinct().collect()] or [(False, False)]
+    # Machines in search order: NULL comes first, before an empty name.
+    placed = log.withColumns({
+        "day": F.coalesce(F.unix_date(S.DATE), F.lit(NO_DATE)),
+        "machine_at": F.coalesce(F.concat(F.lit(" "), S.MACHINE), F.lit("")),
+    })
+
+    matching = F.filter("days", lambda d: (d["day"] >= F.col("first")) & (d["day"] <= F.col("last")))
+    skipped = F.col("matching")[0]["before"]
+    needed = stored(
+        asked.join(_days_by_key(placed, shapes, limit), KEY).select("fkey", *KEY, matching.alias("matching")).where(F.size("matching") > 0)
+        .select("fkey", *KEY, skipped.alias("skipped"), F.inline(F.filter("matching", lambda d: d["before"] < skipped + limit))),
+        "searched-days")
+
+    # One small row per machine and shift asked for, whatever the number of searches and log rows.
+    wanted = needed.groupBy(*KEY).agg(F.collect_set(F.struct("day", "upto")).alias("wanted")).select(
+        *KEY, F.col("wanted.day").alias("days"), F.when(~F.col("has_m"), F.col("wanted.upto")).alias("upto"))
+    at = F.array_position("days", F.col("day")).cast("int")
+    early = F.coalesce(F.col("machine_at") <= F.get("upto", at - 1), F.lit(True))
+    rows = _keyed_by_shape(placed, shapes, "day", "machine_at", *S.ENRICHED_COLUMNS).join(F.broadcast(wanted), KEY).where((at > 0) & early)
+    place = F.row_number().over(Window.partitionBy(*KEY, "day").orderBy(*search_order()))
+    heads = rows.select(*KEY, "day", *S.ENRICHED_COLUMNS).withColumn("place", place).where(F.col("place") <= limit)
+    rank = (F.col("before") - F.col("skipped") + F.col("place")).cast("int")
+    return needed.drop("upto").join(heads, [*KEY, "day"]).select("fkey", *S.ENRICHED_COLUMNS, rank.alias("rank")).where(F.col("rank") <= limit)
 
 
 def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> tuple[DataFrame, DataFrame]:
@@ -164,15 +177,11 @@ def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEAR
 
     Returns ``(answers, rejected)``: one answer row per (request, returned
     row) with ``rank`` its 1-based position, and the requests whose date
-    arguments are invalid, with the reason. Identical requests are answered
-    once and fanned out by a join on their filter.
+    arguments are invalid, with the reason.
     """
     valid, rejected = parse_search_requests(requests)
-    keyed = valid.withColumn("fkey", F.to_json(F.struct("m", "s", "d0", "d1"), {"ignoreNullFields": "false"}))
-    filters = keyed.select("fkey", "m", "s", "d0", "d1").distinct()
-    answers = search_many(filters, log, limit)
-    out = keyed.select("request_id", "fkey").join(answers, "fkey", "inner")
-    return out.select("request_id", "rank", *S.ENRICHED_COLUMNS), rejected
+    answers = search_many(valid.withColumnRenamed("request_id", "fkey"), log, limit)
+    return answers.select(F.col("fkey").alias("request_id"), "rank", *S.ENRICHED_COLUMNS), rejected
 
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}

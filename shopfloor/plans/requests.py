@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from shopfloor import schema as S
 from shopfloor.operators import requests as rq
-from shopfloor.operators.asof import search_as_of_request
+from shopfloor.operators.asof import LINES_AT_ONCE, search_as_of_request
 from shopfloor.operators.enrich import enrich
 from shopfloor.operators.normalize import normalize_types
 from shopfloor.operators.streaks import request_sessions
 from shopfloor.plans.exports import refresh_dashboard
 from shopfloor.sources.json_export import read_json_lines
-from shopfloor.sources.tables import API_REQUESTS, PRODUCTION_RAW, read_enriched_log, read_log, read_table, spread
+from shopfloor.sources.tables import API_REQUESTS, PRODUCTION_RAW, dealt, read_enriched_log, read_log, read_table
 from shopfloor.sources.workspace import new_run_dir
 
 
@@ -68,7 +68,8 @@ def replay_api_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_as_of_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every logged search could show when it was made, from the delivered lines."""
-    lines = enrich(normalize_types(spread(read_table(spark, data_dir, PRODUCTION_RAW)), keep=[S.RECEIVED_AT]))
+    raw = dealt(read_table(spark, data_dir, PRODUCTION_RAW), LINES_AT_ONCE, S.SOURCE_FILE, S.LINE_NO)
+    lines = enrich(normalize_types(raw, keep=[S.RECEIVED_AT]))
     return search_as_of_request(read_table(spark, data_dir, API_REQUESTS), lines)
 
 

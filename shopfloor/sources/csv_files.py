@@ -36,6 +36,9 @@ CSV_OPTIONS = {
 # character that cannot occur in delivered text.
 READ_NULL_MARKER = "\u0000"
 
+# Rows of one written file, about 40 MB. A file whose fields may hold line breaks is read by a single task.
+ROWS_PER_FILE = 500_000
+
 # Files whose headers are read at the same time.
 HEADER_READERS = 64
 
@@ -126,7 +129,8 @@ def write_production_csv(log: DataFrame, path: str) -> str:
     versioned ``write_log_partitioned`` store). NULL is written as an empty
     field; values with commas, quotes or line breaks are quoted. Dates are
     ISO days and booleans ``true``/``false``, so ``read_production_csv`` plus
-    ``normalize_types`` gives back the same rows.
+    ``normalize_types`` gives back the same rows. Large logs go to more files,
+    not to larger ones, so reading them back stays spread over many tasks.
     """
     S.require_log_columns(log, "log")
     (
@@ -134,6 +138,7 @@ def write_production_csv(log: DataFrame, path: str) -> str:
         .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
     return path
