@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Lines of one written file. A compressed file is read by a single task.
+LINES_PER_FILE = 1_000_000
+
 
 def json_safe(df: DataFrame) -> DataFrame:
     """Replace NaN and infinite doubles by NULL, which JSON can express."""
@@ -33,8 +36,12 @@ def to_json_lines(df: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write ``df`` as JSON Lines text files into the new folder ``path``."""
-    to_json_lines(df).write.mode("errorifexists").text(path)
+    """Write ``df`` as gzipped JSON Lines files into the new folder ``path``.
+
+    Every line repeats the column names, so plain text would take many times
+    the room of the table that the report is made from.
+    """
+    to_json_lines(df).write.mode("errorifexists").option("maxRecordsPerFile", LINES_PER_FILE).text(path, compression="gzip")
     return path
 
 

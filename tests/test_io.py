@@ -96,6 +96,12 @@ def test_json_lines_export(spark, scratch):
     assert by_machine["A001 "]["Total_production"] == 1000
 
 
+def test_json_lines_are_stored_compressed(spark, scratch):
+    path = write_json_lines(spark.range(20_000).withColumn("temps_arret_moyen", F.lit(1.5)), os.path.join(scratch, "packed"))
+    text = sum(len(r["json"]) for r in read_json_lines(spark, path).collect())
+    assert text > 5 * sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+
+
 def test_json_dates_and_nan(spark, scratch):
     df = spark.createDataFrame([(dt.date(2025, 1, 2), float("nan"))], "date date, x double")
     path = write_json_lines(df, os.path.join(scratch, "j"))
