@@ -16,6 +16,8 @@ ALERT_THRESHOLDS = "alert_thresholds"
 
 # Inputs scanning as fewer partitions than this (and than the cores) are spread.
 SPREAD_BELOW = 64
+# Rows that a partition of a spread table should have at most.
+SPREAD_ROWS = 500_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -23,13 +25,23 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few big row groups scans as a few splits, which
     would leave most cores idle during parsing or writing; it is
-    redistributed round-robin. Anything already split into ``SPREAD_BELOW``
+    redistributed round-robin, to more partitions than cores if these would
+    get over ``SPREAD_ROWS`` rows each. Anything already split into ``SPREAD_BELOW``
     partitions or more (every large table) is returned unchanged, so no
     shuffle is added where the scan is already parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     n = df.rdd.getNumPartitions()
-    return df.repartition(cores) if n < min(cores, SPREAD_BELOW) else df
+    return df.repartition(parts_for(df, SPREAD_ROWS)) if n < min(cores, SPREAD_BELOW) else df
+
+
+def parts_for(df: DataFrame, most_rows: int) -> int:
+    """The number of partitions that hold about ``most_rows`` rows of ``df`` each at most, and no fewer than cores.
+
+    For steps that sort or hold a whole partition, so that a task needs no
+    more memory for a larger table.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // most_rows))
 
 
 def dealt(df: DataFrame, most_rows: int, *by: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import operators as op
 from shopfloor import schema as S
-from shopfloor.sources import csv_files, versions
+from shopfloor.sources import csv_files, tables, versions
 from shopfloor.sources.csv_files import CSV_OPTIONS, read_back_production_csv, read_production_csv, write_production_csv
 from shopfloor.sources.json_export import read_json_lines, write_json_lines
 from shopfloor.sources.log_store import load_or_generate, read_log_table, write_log_partitioned
@@ -102,6 +102,14 @@ def test_json_lines_are_stored_compressed(spark, scratch):
     assert text > 5 * sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
 
 
+def test_spread_tables_get_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SPREAD_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(100 * cores).coalesce(1)
+    parts = tables.spread(df).rdd.glom().map(len).collect()
+    assert sum(parts) == 100 * cores and max(parts) <= 20
+
+
 def test_json_dates_and_nan(spark, scratch):
     df = spark.createDataFrame([(dt.date(2025, 1, 2), float("nan"))], "date date, x double")
     path = write_json_lines(df, os.path.join(scratch, "j"))
