@@ -15,6 +15,7 @@ from shopfloor.functions.parsing import parse_iso_date_arg
 from shopfloor.operators.filters import SEARCH_LIMIT, search_order
 from shopfloor.operators.kpis import machine_details_all
 from shopfloor.sources.json_export import json_safe
+from shopfloor.sources.tables import parts_for
 from shopfloor.sources.workspace import stored
 
 SEARCH_ENDPOINT = "/search/"
@@ -90,6 +91,8 @@ def parse_search_requests(requests: DataFrame, keep: list[str] | None = None) ->
 NO_DATE, LAST_DAY = -(2**31), 2**31 - 1
 # What a filter asks for: whether it names a machine and a shift, and which. A part that it does not name is empty.
 KEY = ["has_m", "has_s", "km", "ks"]
+# Log rows for each task that sorts rows of the searched days, and rows of one day that are dealt to the same task.
+ROWS_AT_ONCE, SHARE_ROWS = 500_000, 50_000
 
 
 def _keyed_by_shape(rows: DataFrame, shapes: list[tuple[bool, bool]], *columns: str) -> DataFrame:
@@ -108,7 +111,7 @@ def _keyed_by_shape(rows: DataFrame, shapes: list[tuple[bool, bool]], *columns:
 
 
 def _days_by_key(placed: DataFrame, shapes: list[tuple[bool, bool]], limit: int) -> DataFrame:
-    """Per key the ``days`` that have rows, in order, each with the number of rows ``before`` it.
+    """Per key the ``days`` that have rows, in order, each with the number of rows ``before`` it and the ``shares`` they are dealt in.
 
     For keys without a machine, ``upto`` is the place of the machine with
     which a day's first ``limit`` rows are complete. It is NULL where all rows
@@ -122,7 +125,8 @@ def _days_by_key(placed: DataFrame, shapes: list[tuple[bool, bool]], limit: int)
         .groupBy(*KEY, "day").agg(F.sum("n").alias("n"), F.min(F.when(F.col("enough"), F.col("machine_at"))).alias("upto"))
     )
     before = F.sum("n").over(Window.partitionBy(*KEY).orderBy("day")) - F.col("n")
-    return per_day.withColumn("before", before).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("day", "before", "upto"))).alias("days"))
+    shares = F.ceil(F.col("n") / SHARE_ROWS).cast("int").alias("shares")
+    return per_day.withColumn("before", before).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("day", "before", "upto", shares))).alias("days"))
 
 
 def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
@@ -134,9 +138,10 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     key and day tell which days these are, and how many rows of the answer
     come before each. So a row's rank follows from its place in its day, and
     answers are never sorted or moved. Of the log, only rows of days that some
-    search needs leave their task, and of those at most ``limit`` per key and
-    day (``WindowGroupLimit``), so a hot machine or day never lands whole in
-    one task.
+    search needs leave their task. They are dealt to tasks small enough to sort
+    them in memory, those of a busy day to several, and each task keeps at most
+    ``limit`` per key and day (``WindowGroupLimit``), so a hot machine or day
+    never lands whole in one task.
     """
     # With no date bound, rows without a date match too.
     first = F.when(F.col("d0").isNotNull(), F.unix_date("d0")).when(F.col("d1").isNotNull(), NO_DATE + 1).otherwise(NO_DATE)
@@ -161,15 +166,17 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
         "searched-days")
 
     # One small row per machine and shift asked for, whatever the number of searches and log rows.
-    wanted = needed.groupBy(*KEY).agg(F.collect_set(F.struct("day", "upto")).alias("wanted")).select(
-        *KEY, F.col("wanted.day").alias("days"), F.when(~F.col("has_m"), F.col("wanted.upto")).alias("upto"))
+    wanted = needed.groupBy(*KEY).agg(F.collect_set(F.struct("day", "upto", "shares")).alias("wanted")).select(
+        *KEY, F.col("wanted.day").alias("days"), F.col("wanted.shares").alias("shares"), F.when(~F.col("has_m"), F.col("wanted.upto")).alias("upto"))
     at = F.array_position("days", F.col("day")).cast("int")
     early = F.coalesce(F.col("machine_at") <= F.get("upto", at - 1), F.lit(True))
     rows = _keyed_by_shape(placed, shapes, "day", "machine_at", *S.ENRICHED_COLUMNS).join(F.broadcast(wanted), KEY).where((at > 0) & early)
     place = F.row_number().over(Window.partitionBy(*KEY, "day").orderBy(*search_order()))
-    heads = rows.select(*KEY, "day", *S.ENRICHED_COLUMNS).withColumn("place", place).where(F.col("place") <= limit)
+    share = F.pmod(F.xxhash64(*S.LOG_COLUMNS), F.get("shares", at - 1)).cast("int").alias("share")
+    small = rows.select(*KEY, "day", *S.ENRICHED_COLUMNS, share).repartition(parts_for(log, ROWS_AT_ONCE), *KEY, "day", "share")
+    heads = small.drop("share").withColumn("place", place).where(F.col("place") <= limit)
     rank = (F.col("before") - F.col("skipped") + F.col("place")).cast("int")
-    return needed.drop("upto").join(heads, [*KEY, "day"]).select("fkey", *S.ENRICHED_COLUMNS, rank.alias("rank")).where(F.col("rank") <= limit)
+    return needed.drop("upto", "shares").join(heads, [*KEY, "day"]).select("fkey", *S.ENRICHED_COLUMNS, rank.alias("rank")).where(F.col("rank") <= limit)
 
 
 def batch_search_requests(requests: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -> tuple[DataFrame, DataFrame]:

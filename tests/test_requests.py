@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import operators as op
 from shopfloor import schema as S
+from shopfloor.operators import requests as rq
 from shopfloor.operators.requests import batch_machine_exists, search_many
 from shopfloor.plans.requests import replay
 from shopfloor.sources.tables import read_enriched_log, read_table
@@ -83,3 +84,18 @@ def test_bulk_search_with_far_dates_and_days_over_the_limit(spark):
     for r in search_many(filters, log, limit=4).orderBy("fkey", "rank").collect():
         got.setdefault(r["fkey"], []).append(int(r["operateur"]))
     assert got == {"all": [0, 1, 2, 4], "to": [1, 2, 4, 6], "from": [7, 8], "machine": [1, 3, 5, 7]}
+
+
+def test_bulk_search_sorts_small_parts_of_a_busy_day(spark, monkeypatch):
+    # Invented cycles: one machine with 300 cycles on one day, dealt to tasks of about 20 rows.
+    monkeypatch.setattr(rq, "ROWS_AT_ONCE", 10)
+    monkeypatch.setattr(rq, "SHARE_ROWS", 20)
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.LOG_SCHEMA.fields if f.name not in ("date", "machine", "quantite_produite")]
+    log = op.enrich(spark.range(300).select(
+        F.lit("2025-01-01").cast("date").alias("date"), F.lit("M1").alias("machine"), F.col("id").cast("int").alias("quantite_produite"), *fields))
+    filters = spark.createDataFrame([("a", "M1", None, None, None)], "fkey string, m string, s string, d0 date, d1 date")
+    found = search_many(filters, log, limit=7)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # The rows are dealt out before each task sorts its own and keeps the first.
+    assert "share" in plan and plan.index("WindowGroupLimit") < plan.index("share") and "Partial" in plan
+    assert [r["quantite_produite"] for r in found.orderBy("rank").collect()] == list(range(7))
