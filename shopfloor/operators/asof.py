@@ -19,10 +19,10 @@ from shopfloor.sources.workspace import stored
 # Searches that one task answers at once, and lines it looks through at a time for one of them.
 SEARCHES, STEP = 5000, 1024
 # Lines that a partition of the input should have at most: each task sorts its own, once per kind of filter.
-LINES_AT_ONCE = 250_000
+LINES_AT_ONCE = 100_000
 
 
-def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
+def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEARCH_LIMIT, parts: int | None = None) -> DataFrame:
     """Answer every logged search from the lines that had arrived when it was made.
 
     ``requests`` are the logged requests with ``requested_at``; ``lines`` are
@@ -33,8 +33,11 @@ def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEA
     A line can only be in an answer if it was among the first ``limit`` of its
     day when it arrived, as arrivals never bring it forward. So each task keeps
     just those lines, few of them per day however many arrive, and the
-    searches of a machine and shift are answered from them together.
+    searches of a machine and shift are answered from them together. ``parts``
+    is the number of partitions for the lines kept; it should grow with the
+    table, as each task sorts its own. By default it is that of the session's shuffles.
     """
+    deal = lambda df, *by: df.repartition(*([parts] if parts else []), *by)
     valid, _ = parse_search_requests(requests, keep=["requested_at"])
     asked = valid.select(
         "request_id", "requested_at", "d0", "d1", F.col("m").isNotNull().alias("has_m"), F.col("s").isNotNull().alias("has_s"),
@@ -50,11 +53,11 @@ def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEA
     wanted = stored(asked.groupBy(*KEY).agg(F.ceil(F.count("*") / SEARCHES).cast("int").alias("parts")), "searched-keys")
     rows = lines.select(F.inline(kinds), S.RECEIVED_AT, *S.ENRICHED_COLUMNS).join(F.broadcast(wanted.select(KEY)), KEY, "left_semi")
     group = [*KEY, S.DATE]
-    seen = first_on_arrival(first_on_arrival(rows, group, limit).repartition(*group), group, limit)
+    seen = first_on_arrival(deal(first_on_arrival(rows, group, limit), *group), group, limit)
     # Many searches of one kind are dealt to several tasks, each with all lines kept for it.
     lines_of = seen.join(F.broadcast(wanted), KEY).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     dealt = asked.join(F.broadcast(wanted), KEY).withColumn("part", F.pmod(F.xxhash64("request_id"), "parts").cast("int")).drop("parts")
-    answers = dealt.groupBy(*KEY, "part").cogroup(lines_of.groupBy(*KEY, "part"))
+    answers = deal(dealt, *KEY, "part").groupBy(*KEY, "part").cogroup(deal(lines_of, *KEY, "part").groupBy(*KEY, "part"))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.select(*S.ENRICHED_COLUMNS).schema)
     return answers.applyInArrow(partial(_answer, limit=limit), f"request_id {requests.schema['request_id'].dataType.simpleString()}, rank int, {fields}")
 

@@ -15,7 +15,7 @@ from shopfloor.operators.normalize import normalize_types
 from shopfloor.operators.streaks import request_sessions
 from shopfloor.plans.exports import refresh_dashboard
 from shopfloor.sources.json_export import read_json_lines
-from shopfloor.sources.tables import API_REQUESTS, PRODUCTION_RAW, dealt, read_enriched_log, read_log, read_table
+from shopfloor.sources.tables import API_REQUESTS, PRODUCTION_RAW, parts_for, read_enriched_log, read_log, read_table
 from shopfloor.sources.workspace import new_run_dir
 
 
@@ -68,9 +68,11 @@ def replay_api_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_as_of_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every logged search could show when it was made, from the delivered lines."""
-    raw = dealt(read_table(spark, data_dir, PRODUCTION_RAW), LINES_AT_ONCE, S.SOURCE_FILE, S.LINE_NO)
-    lines = enrich(normalize_types(raw, keep=[S.RECEIVED_AT]))
-    return search_as_of_request(read_table(spark, data_dir, API_REQUESTS), lines)
+    raw = read_table(spark, data_dir, PRODUCTION_RAW)
+    parts = parts_for(raw, LINES_AT_ONCE)
+    # Dealt by a hash: to deal lines out in turn, Spark would sort every input split first.
+    lines = enrich(normalize_types(raw.repartition(parts, S.SOURCE_FILE, S.LINE_NO), keep=[S.RECEIVED_AT]))
+    return search_as_of_request(read_table(spark, data_dir, API_REQUESTS), lines, parts=parts)
 
 
 def request_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

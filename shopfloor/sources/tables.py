@@ -44,17 +44,6 @@ def parts_for(df: DataFrame, most_rows: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // most_rows))
 
 
-def dealt(df: DataFrame, most_rows: int, *by: str) -> DataFrame:
-    """``df`` in partitions of about ``most_rows`` rows at most, and no fewer of them than cores.
-
-    For steps that sort or hold a whole partition, so that a task needs no
-    more memory for a larger table. Rows go by a hash of the columns ``by``;
-    to deal them out in turn, Spark would sort every input split first.
-    """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // most_rows))
-    return df.repartition(parts, *by)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -158,3 +158,13 @@ def test_words_of_notes_against_plain_counting(spark, data_root):
 
 def test_words_ignore_case_accents_and_symbols():
     assert words_of("Arrêt-MOTEUR n°3, arrêt\tcourroie2x") == ["arret", "courroie", "moteur", "n", "x"]
+
+
+def test_past_searches_deal_their_lines_to_as_many_tasks_as_asked(spark):
+    lines = spark.createDataFrame([], ", ".join([f"{S.RECEIVED_AT} timestamp_ntz", *(f"{f.name} {f.dataType.simpleString()}" for f in S.LOG_SCHEMA), f"{S.DEFECT_RATE} double", f"{S.EFFICIENCY} double"]))
+    requests = spark.createDataFrame(
+        [(1, "/search/", "M", "", "", "", START)],
+        "request_id long, endpoint string, machine string, shift string, date_from string, date_to string, requested_at timestamp_ntz")
+    plan = asof.search_as_of_request(requests, lines, parts=97)._jdf.queryExecution().executedPlan().toString()
+    # The lines kept at first, and then searches and lines by machine and shift, with no other shuffle of them.
+    assert plan.count(", 97), REPARTITION_BY_NUM") == 3 and plan.count("Exchange hashpartitioning") == 3
