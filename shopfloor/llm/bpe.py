@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -26,11 +28,18 @@ from pyspark.sql import functions as F
 from shopfloor.llm.packing import SPLIT_PATTERN
 from shopfloor.llm.tables import whole_text
 
-# Words whose tokens a process remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 1 << 18, 64
+# Words, also with their punctuation, whose tokens a process remembers, and the longest of them in characters.
+REMEMBERED, LONGEST = 1 << 19, 64
+# Pairs of tokens of which a process remembers whether they can stand side by side.
+REMEMBERED_PAIRS = 1 << 20
+# No word of the split pattern reaches over a space that a visible character follows, unless it begins there.
+WORD_SPACE = re.compile(r" (?=\S)")
 # Bytes of token ids and text handed on at once.
 BATCH_BYTES = 8 << 20
 
+# Stands for the token before a single byte, which was there from the start.
+NO_TOKEN = (-1, -1)
+
 _codecs: dict[int, Codec] = {}
 
 
@@ -45,15 +54,23 @@ def byte_characters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """The results of ``make`` for short texts, worked out when first asked for."""
+    """The results of ``make`` for short texts, worked out when first asked for.
+
+    At most ``size`` are kept. Once half as many are new, those not asked for
+    since the last such time are forgotten, so common texts stay.
+    """
 
     def __init__(self, make: Callable[[str], bytes], size: int = REMEMBERED) -> None:
         self.make, self.size = make, size
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        found = self.make(word)
+        found = self.older.get(word)
+        if found is None:
+            found = self.make(word)
         if len(word) <= LONGEST:
-            if len(self) >= self.size:
+            if len(self) >= self.size // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -94,7 +111,7 @@ class Codec:
             self.suffixes.add_word(self.bytes_of[token].decode("latin-1"), (len(self.bytes_of[token]), token))
         self.suffixes.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.words = Remembered(lambda word: self.encode_word(word).tobytes())
+        self.words = Remembered(self._encode_part)
         self.split = regex.compile(SPLIT_PATTERN)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -102,50 +119,68 @@ class Codec:
         """The turn at which some merge joins the two tokens across their border; infinite if none does.
 
         ``ends`` and ``starts`` list the tokens at a token's border while it was
-        merged, each with the turn at which the next merge took it. Of two merges
-        at the same turn, the one further left comes first.
+        merged, each with the turn at which the next merge took it. They are
+        gone through from the last turn to the first, so that only tokens that
+        stood side by side are looked at. Of two merges at the same turn, the
+        one further left comes first.
         """
         first, turns = float("inf"), self.turns
-        for a, a_until in self.ends[left]:
-            for b, b_until in self.starts[right]:
-                turn = turns.get((a, b))
-                if turn is not None and turn < a_until and turn <= b_until and turn < first:
-                    first = turn
-        return first
-
-    def encode_word(self, word: str) -> np.ndarray:
+        ends, starts = iter(self.ends[left]), iter(self.starts[right])
+        (a, a_until), (b, b_until) = next(ends), next(starts)
+        a_before, b_before = next(ends, NO_TOKEN), next(starts, NO_TOKEN)
+        while True:
+            turn = turns.get((a, b))
+            if turn is not None and turn < a_until and turn <= b_until:
+                first = turn
+            if a_before[1] > b_before[1]:
+                (a, a_until), a_before = a_before, next(ends, NO_TOKEN)
+            elif b_before is not NO_TOKEN:
+                (b, b_until), b_before = b_before, next(starts, NO_TOKEN)
+            else:
+                return first
+
+    def encode_word(self, word: str) -> array:
         """The tokens of one word, as the split pattern cuts them."""
         data = word.encode().decode("latin-1")
-        last, length = np.zeros(len(data) + 1, np.uint32), np.zeros(len(data) + 1, np.uint32)
-        done = -1
+        last, compatible, done = array("I", bytes(4 * len(data) + 4)), self.compatible, -1
         for end, (size, token) in self.suffixes.iter(data):
             # Longer tokens are reported first; once one fits, the others ending here cannot.
             if end == done:
                 continue
             start = end + 1 - size
             if start:
-                pair = int(last[start]), token
-                fits = self.compatible.get(pair)
+                pair = last[start], token
+                fits = compatible.get(pair)
                 if fits is None:
-                    fits = self.compatible[pair] = self._first_meeting(*pair) == float("inf")
+                    fits = compatible[pair] = self._first_meeting(*pair) == float("inf")
                 if not fits:
                     continue
-            last[end + 1], length[end + 1], done = token, size, end
-        found, at = [], len(data)
+            last[end + 1], done = token, end
+        found, at = array("I"), len(data)
         while at:
             found.append(last[at])
-            at -= int(length[at])
-        return np.array(found[::-1], "<u4")
+            at -= len(self.bytes_of[last[at]])
+        found.reverse()
+        return found
+
+    def _encode_part(self, text: str) -> bytes:
+        """The token ids of some words; letters after a space are one word, which the split pattern need not cut."""
+        words = [text] if text[:1] == " " and text[1:].isalpha() else self.split.findall(text)
+        return self.encode_word(text).tobytes() if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text as little-endian unsigned 32-bit numbers; special tokens in it keep their own ids."""
         parts = self.marks.split(text) if self.marks else [text]
-        if len(self.compatible) > 16 * REMEMBERED:
+        if len(self.compatible) > REMEMBERED_PAIRS:
             self.compatible.clear()
-        return b"".join(
-            np.array([self.special[part]], "<u4").tobytes() if k % 2 else b"".join(map(self.words.__getitem__, self.split.findall(part)))
-            for k, part in enumerate(parts)
-        )
+        found = []
+        for k, part in enumerate(parts):
+            if k % 2:
+                found.append(np.array([self.special[part]], "<u4").tobytes())
+            else:
+                start, *others = WORD_SPACE.split(part)
+                found += [self._encode_part(start), *map(self.words.__getitem__, map(" ".__add__, others))]
+        return b"".join(found)
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""

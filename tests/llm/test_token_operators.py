@@ -71,6 +71,23 @@ def test_bytes_that_are_no_text_become_replacement_characters(tokenizer_dir):
     assert codec.decode(np.array(ids, "<u4").tobytes()) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_common_words_are_worked_out_once():
+    made = []
+    words = bpe.Remembered(lambda word: made.append(word) or word.encode(), size=8)
+    for k in range(100):
+        assert words["the"] == b"the" and words[f"rare{k}"] == f"rare{k}".encode()
+        assert len(words) + len(words.older) <= 8
+    assert made.count("the") == 1
+
+
+def test_words_between_odd_spaces_equal_the_tokenizer(tokenizer_dir):
+    codec, tokenizer = bpe.codec_of(bpe.read_vocabulary(tokenizer_dir)), Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    draw = random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choices([" ", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "a", "the", "é", "1", ".", "'s"], k=draw.randint(1, 12)))
+        assert codec.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def tokens_of(text: str | None, tokenizer: Tokenizer, a: bpe.Codec, b: token_alignment.Pieces) -> list[list[tuple[int, int, int]]]:
     """Each side's tokens as start, end and id; none where a side does not give back the text."""
     sides = []
