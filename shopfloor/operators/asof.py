search_as_of_request: past searches by shift share the lines of their machine

Symptom: answering past searches shuffled 537 MB for 33 MB of input.
Evidence: each line was copied, sorted and sent once per kind of filter, up to four times; the first exchange wrote 3.76 million rows for 1.01 million lines.
Fix: a line is sent at most twice, to the searches of its machine and to those of all machines; marks on it say whether searches of any shift or of its own can still need it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1735 -> 1200 s, shuffle 5.67 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7977 -> 5949 s, shuffle 36.26 -> 28.52 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1344 -> 1200 s, shuffle 5.35 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import insort
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from bisect import insort
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from shopfloor.sources.workspace import stored
 
 # Searches that one task answers at once, and lines it looks through at a time for one of them.
 SEARCHES, STEP = 5000, 1024
-# Lines that a partition of the input should have at most: each task sorts its own, once per kind of filter.
+# Lines that a partition of the input should have at most: each task sorts its own, once for searches of a machine and once for others.
 LINES_AT_ONCE = 100_000
 
 
@@ -43,19 +45,27 @@ def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEA
         "request_id", "requested_at", "d0", "d1", F.col("m").isNotNull().alias("has_m"), F.col("s").isNotNull().alias("has_s"),
         F.coalesce("m", F.lit("")).alias("km"), F.coalesce("s", F.lit("")).alias("ks"),
     )
-    # At most four kinds of filter: with or without a machine and a shift.
-    kinds = F.array(*(
-        F.struct(F.lit(r["has_m"]).alias("has_m"), F.lit(r["has_s"]).alias("has_s"),
-                 (F.col(S.MACHINE) if r["has_m"] else F.lit("")).alias("km"), (F.col(S.SHIFT) if r["has_s"] else F.lit("")).alias("ks"))
-        for r in asked.select("has_m", "has_s").distinct().collect() or [{"has_m": False, "has_s": False}]
+    # A line is sent at most twice, whatever the shifts asked for: to searches that name its machine and to those that name none.
+    scopes = F.array(*(
+        F.struct(F.lit(r["has_m"]).alias("has_m"), (F.col(S.MACHINE) if r["has_m"] else F.lit("")).alias("km"))
+        for r in asked.select("has_m").distinct().collect() or [{"has_m": False}]
     ))
-    # One small row per machine and shift asked for. Joined by a shuffle, all lines would meet in the task of the searches that name neither.
-    wanted = stored(asked.groupBy(*KEY).agg(F.ceil(F.count("*") / SEARCHES).cast("int").alias("parts")), "searched-keys")
-    rows = lines.select(F.inline(kinds), S.RECEIVED_AT, *S.ENRICHED_COLUMNS).join(F.broadcast(wanted.select(KEY)), KEY, "left_semi")
-    group = [*KEY, S.DATE]
+    # One small row per machine asked for. Joined by a shuffle, all lines would meet in the task of the searches that name none.
+    shifts = asked.groupBy(*KEY).agg(F.ceil(F.count("*") / SEARCHES).cast("int").alias("parts"))
+    by_machine = stored(shifts.groupBy("has_m", "km").agg(F.collect_list(F.struct("has_s", "ks", "parts")).alias("shifts")), "searched-keys")
+    wanted = by_machine.select("has_m", "km", F.inline("shifts"))
+    # A search without a shift has an empty one in its key.
+    rows = lines.select(F.inline(scopes), S.RECEIVED_AT, *S.ENRICHED_COLUMNS).join(F.broadcast(by_machine), ["has_m", "km"]).withColumns({
+        "for_any": F.array_contains("shifts.ks", F.lit("")),
+        "for_shift": F.coalesce((F.col(S.SHIFT) != "") & F.array_contains("shifts.ks", F.col(S.SHIFT)), F.lit(False)),
+    }).drop("shifts").where("for_any or for_shift")
+    group = ["has_m", "km", S.DATE]
     seen = first_on_arrival(deal(first_on_arrival(rows, group, limit), *group), group, limit)
+    kinds = F.array(F.struct(F.lit(False).alias("has_s"), F.lit("").alias("ks"), F.col("for_any").alias("kept")),
+                    F.struct(F.lit(True).alias("has_s"), F.col(S.SHIFT).alias("ks"), F.col("for_shift").alias("kept")))
+    kept = seen.select("has_m", "km", F.inline(kinds), "place", S.RECEIVED_AT, *S.ENRICHED_COLUMNS).where("kept").drop("kept")
     # Many searches of one kind are dealt to several tasks, each with all lines kept for it.
-    lines_of = seen.join(F.broadcast(wanted), KEY).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    lines_of = kept.join(F.broadcast(wanted), KEY).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     dealt = asked.join(F.broadcast(wanted), KEY).withColumn("part", F.pmod(F.xxhash64("request_id"), "parts").cast("int")).drop("parts")
     answers = deal(dealt, *KEY, "part").groupBy(*KEY, "part").cogroup(deal(lines_of, *KEY, "part").groupBy(*KEY, "part"))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.select(*S.ENRICHED_COLUMNS).schema)
@@ -63,9 +73,10 @@ def search_as_of_request(requests: DataFrame, lines: DataFrame, limit: int = SEA
 
 
 def first_on_arrival(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
-    """The rows that were among the first ``limit`` of their ``group``, in search order, when they arrived.
+    """The rows that were among the first ``limit`` of their ``group``, or of their shift in it, in search order, when they arrived.
 
-    Looks at each partition by itself, so rows of a group that lies in several
+    ``for_any`` says whether searches of any shift can still need a row, and
+    ``for_shift`` whether searches of its own shift can. Looks at each partition by itself, so rows of a group that lies in several
     partitions may be kept needlessly, but none is missed. ``place`` numbers
     the rows of a partition in search order.
     """
@@ -75,23 +86,33 @@ def first_on_arrival(rows: DataFrame, group: list[str], limit: int) -> DataFrame
 
 
 def _keep_first(batches: Iterator[pa.RecordBatch], group: list[str], limit: int) -> Iterator[pa.RecordBatch]:
-    current, first = None, []
+    current, first = None, defaultdict(list)
     for batch in batches:
         if not batch.num_rows:
             continue
         codes = [batch.column(c).dictionary_encode("encode").indices.to_numpy() for c in group]
         starts = np.flatnonzero(np.any([np.diff(c, prepend=-1) != 0 for c in codes], axis=0)).tolist()
-        places, keep = batch.column("place").to_pylist(), np.zeros(batch.num_rows, bool)
+        places, shifts, for_any, for_shift = (batch.column(c).to_pylist() for c in ("place", S.SHIFT, "for_any", "for_shift"))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             key = [batch.column(c)[start].as_py() for c in group]
             if key != current:
-                current, first = key, []
+                current, first = key, defaultdict(list)
             for k in range(start, end):
-                if len(first) < limit or places[k] < first[-1]:
-                    keep[k] = True
-                    insort(first, places[k])
-                    del first[limit:]
-        yield batch.filter(pa.array(keep))
+                # No search names an empty shift, so that stands for any.
+                for_any[k] = for_any[k] and _is_early(places[k], first[""], limit)
+                for_shift[k] = for_shift[k] and _is_early(places[k], first[shifts[k]], limit)
+        flags = {"for_any": pa.array(for_any, pa.bool_()), "for_shift": pa.array(for_shift, pa.bool_())}
+        found = pa.RecordBatch.from_arrays([flags.get(c, batch.column(c)) for c in batch.schema.names], schema=batch.schema)
+        yield found.filter(pc.or_(*flags.values()))
+
+
+def _is_early(place: int, first: list[int], limit: int) -> bool:
+    """Whether ``place`` is among the ``limit`` lowest so far, which ``first`` keeps in order."""
+    if len(first) >= limit and place > first[-1]:
+        return False
+    insort(first, place)
+    del first[limit:]
+    return True
 
 
 def _answer(searches: pa.Table, lines: pa.Table, limit: int) -> pa.Table:

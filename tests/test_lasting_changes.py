@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -168,3 +169,25 @@ def test_past_searches_deal_their_lines_to_as_many_tasks_as_asked(spark):
     plan = asof.search_as_of_request(requests, lines, parts=97)._jdf.queryExecution().executedPlan().toString()
     # The lines kept at first, and then searches and lines by machine and shift, with no other shuffle of them.
     assert plan.count(", 97), REPARTITION_BY_NUM") == 3 and plan.count("Exchange hashpartitioning") == 3
+
+
+def test_past_searches_by_shift_share_the_lines_of_their_machine(spark):
+    # Made-up lines: busy days, few arrival times, and empty or missing machines, shifts and dates.
+    random, names, shifts = np.random.default_rng(8), ["M", "N", "", None], ["Nuit", "Matin", "", None]
+    pick = lambda values: values[int(random.integers(0, len(values)))]
+    lines = [(START + dt.timedelta(hours=int(random.integers(0, 20))), pick([None, day(0), day(1)]), pick(names), pick(shifts), None, int(random.integers(0, 40)), *[None] * 6)
+             for _ in range(600)]
+    lines += lines[:100]
+    fields = ", ".join([f"{S.RECEIVED_AT} timestamp_ntz", *(f"{f.name} {f.dataType.simpleString()}" for f in S.LOG_SCHEMA), f"{S.DEFECT_RATE} double", f"{S.EFFICIENCY} double"])
+    table = spark.createDataFrame([(*r, None) for r in lines], fields).repartition(3)
+    asked = [(k, "/search/", pick([*names, "x"]), pick([*shifts, "x"]), pick([None, str(day(1))]), None, START + dt.timedelta(hours=int(random.integers(0, 21)))) for k in range(80)]
+    requests = spark.createDataFrame(asked, "request_id long, endpoint string, machine string, shift string, date_from string, date_to string, requested_at timestamp_ntz")
+    found, got = asof.search_as_of_request(requests, table, limit=5), {}
+    for r in found.orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append((r.date, r.machine, r.shift, r.quantite_produite))
+    for k, _, machine, shift, low, _, at in asked:
+        rows = [(d, m, s, q) for t, d, m, s, _, q, *_ in lines if t <= at and (not machine or m == machine) and (not shift or s == shift) and (not low or d and str(d) >= low)]
+        rows.sort(key=lambda r: tuple((v is not None, v if v is not None else 0) for v in r))
+        assert got.get(k, []) == rows[:5]
+    # Lines are first dealt by machine and day alone, not once more for each way to name a shift.
+    assert re.search(r"hashpartitioning\(has_m#\d+, km#\d+, date#\d+, ", found._jdf.queryExecution().executedPlan().toString())
