@@ -113,16 +113,16 @@ def _keyed_by_shape(rows: DataFrame, shapes: list[tuple[bool, bool]], *columns:
 def _days_by_key(placed: DataFrame, shapes: list[tuple[bool, bool]], limit: int) -> DataFrame:
     """Per key the ``days`` that have rows, in order, each with the number of rows ``before`` it and the ``shares`` they are dealt in.
 
-    For keys without a machine, ``upto`` is the place of the machine with
-    which a day's first ``limit`` rows are complete. It is NULL where all rows
-    of the day may be needed.
+    ``upto`` is the machine and shift with which a day's first ``limit`` rows
+    are complete. It is NULL where all rows of the day may be needed, as for
+    keys that name both.
     """
-    counts = placed.groupBy(S.MACHINE, S.SHIFT, "day", "machine_at").agg(F.count("*").alias("n"))
-    so_far = F.sum("n").over(Window.partitionBy(*KEY, "day").orderBy("machine_at"))
+    counts = placed.groupBy(S.MACHINE, S.SHIFT, "day").agg(F.count("*").alias("n")).withColumn("at", F.struct(S.MACHINE, S.SHIFT))
+    so_far = F.sum("n").over(Window.partitionBy(*KEY, "day").orderBy("at"))
     per_day = (
-        _keyed_by_shape(counts, shapes, "day", "machine_at", "n")
-        .withColumn("enough", ~F.col("has_m") & (so_far >= limit))
-        .groupBy(*KEY, "day").agg(F.sum("n").alias("n"), F.min(F.when(F.col("enough"), F.col("machine_at"))).alias("upto"))
+        _keyed_by_shape(counts, shapes, "day", "at", "n")
+        .withColumn("enough", ~(F.col("has_m") & F.col("has_s")) & (so_far >= limit))
+        .groupBy(*KEY, "day").agg(F.sum("n").alias("n"), F.min(F.when(F.col("enough"), F.col("at"))).alias("upto"))
     )
     before = F.sum("n").over(Window.partitionBy(*KEY).orderBy("day")) - F.col("n")
     shares = F.ceil(F.col("n") / SHARE_ROWS).cast("int").alias("shares")
@@ -152,11 +152,7 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
     )
     # Only the shapes that some filter has are computed (at most four, read on the driver).
     shapes = [(r["has_m"], r["has_s"]) for r in asked.select("has_m", "has_s").distinct().collect()] or [(False, False)]
-    # Machines in search order: NULL comes first, before an empty name.
-    placed = log.withColumns({
-        "day": F.coalesce(F.unix_date(S.DATE), F.lit(NO_DATE)),
-        "machine_at": F.coalesce(F.concat(F.lit(" "), S.MACHINE), F.lit("")),
-    })
+    placed = log.withColumn("day", F.coalesce(F.unix_date(S.DATE), F.lit(NO_DATE)))
 
     matching = F.filter("days", lambda d: (d["day"] >= F.col("first")) & (d["day"] <= F.col("last")))
     skipped = F.col("matching")[0]["before"]
@@ -167,10 +163,11 @@ def search_many(filters: DataFrame, log: DataFrame, limit: int = SEARCH_LIMIT) -
 
     # One small row per machine and shift asked for, whatever the number of searches and log rows.
     wanted = needed.groupBy(*KEY).agg(F.collect_set(F.struct("day", "upto", "shares")).alias("wanted")).select(
-        *KEY, F.col("wanted.day").alias("days"), F.col("wanted.shares").alias("shares"), F.when(~F.col("has_m"), F.col("wanted.upto")).alias("upto"))
+        *KEY, F.col("wanted.day").alias("days"), F.col("wanted.shares").alias("shares"), F.col("wanted.upto").alias("upto"))
     at = F.array_position("days", F.col("day")).cast("int")
-    early = F.coalesce(F.col("machine_at") <= F.get("upto", at - 1), F.lit(True))
-    rows = _keyed_by_shape(placed, shapes, "day", "machine_at", *S.ENRICHED_COLUMNS).join(F.broadcast(wanted), KEY).where((at > 0) & early)
+    # Structs compare in search order: NULL comes first, before an empty name.
+    early = F.coalesce(F.struct(S.MACHINE, S.SHIFT) <= F.get("upto", at - 1), F.lit(True))
+    rows = _keyed_by_shape(placed, shapes, "day", *S.ENRICHED_COLUMNS).join(F.broadcast(wanted), KEY).where((at > 0) & early)
     place = F.row_number().over(Window.partitionBy(*KEY, "day").orderBy(*search_order()))
     share = F.pmod(F.xxhash64(*S.LOG_COLUMNS), F.get("shares", at - 1)).cast("int").alias("share")
     small = rows.select(*KEY, "day", *S.ENRICHED_COLUMNS, share).repartition(parts_for(log, ROWS_AT_ONCE), *KEY, "day", "share")

@@ -99,3 +99,24 @@ def test_bulk_search_sorts_small_parts_of_a_busy_day(spark, monkeypatch):
     # The rows are dealt out before each task sorts its own and keeps the first.
     assert "share" in plan and plan.index("WindowGroupLimit") < plan.index("share") and "Partial" in plan
     assert [r["quantite_produite"] for r in found.orderBy("rank").collect()] == list(range(7))
+
+
+def test_bulk_search_stops_a_busy_day_at_the_shift_that_fills_the_answer(spark):
+    # Invented cycles of one day: of M1 and without a machine, 20 in each of three shifts and 20 without a shift.
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.LOG_SCHEMA.fields if f.name not in ("date", "machine", "shift", "quantite_produite")]
+    shifts = F.array(F.lit(None).cast("string"), F.lit(""), F.lit("Matin"), F.lit("Nuit"))
+    log = op.enrich(spark.range(160).select(
+        F.lit("2025-01-01").cast("date").alias("date"), F.when(F.col("id") % 2 == 0, "M1").alias("machine"),
+        F.get(shifts, (F.col("id") / 2).cast("int") % 4).alias("shift"), F.col("id").cast("int").alias("quantite_produite"), *fields))
+    asked = [("all", None, None), ("machine", "M1", None), ("shift", None, "Nuit"), ("both", "M1", "Nuit")]
+    filters = spark.createDataFrame([(*a, None, None) for a in asked], "fkey string, m string, s string, d0 date, d1 date")
+    got = {name: [] for name, *_ in asked}
+    for r in search_many(filters, log, limit=25).orderBy("fkey", "rank").collect():
+        got[r["fkey"]].append(tuple(r[c] for c in S.LOG_COLUMNS))
+    for name, machine, shift in asked:
+        assert got[name] == [tuple(r[c] for c in S.LOG_COLUMNS) for r in op.search(log, machine, shift, limit=25).orderBy("rank").collect()]
+    # No row after these is sent to be sorted.
+    days = rq._days_by_key(log.withColumn("day", F.unix_date("date")), [(False, False), (True, False), (False, True), (True, True)], 25)
+    upto = {tuple(r[c] for c in rq.KEY): r["days"][0]["upto"] for r in days.collect()}
+    assert upto[False, False, "", ""] == (None, "") and upto[True, False, "M1", ""] == ("M1", "")
+    assert upto[False, True, "", "Nuit"] == ("M1", "Nuit") and upto[True, True, "M1", "Nuit"] is None
